@@ -1,0 +1,34 @@
+"""Where jobs write: a folder per run under the cluster's shared checkpoint folder.
+
+Written output must live on storage every executor can reach, so the root is
+the session's ``spark.checkpoint.dir`` (or the folder set with
+``SparkContext.setCheckpointDir``).  Only a session running in local mode with
+neither set gets a fresh private folder, as tests do.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder for written tables, from the session's checkpoint setting."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir must name a folder shared by the cluster; "
+                "written tables go there"
+            )
+        root = tempfile.mkdtemp(prefix="marquee-")
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job``; it outlives the DataFrames read from it."""
+    return f"{shared_root(spark)}/marquee/{job}/{uuid.uuid4().hex}"
