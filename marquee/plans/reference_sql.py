@@ -1,0 +1,422 @@
+"""DuckDB statements stating what each query in ``marquee.plans.queries`` returns.
+
+They run over views named after the input tables (``ratings``, ``movies``,
+``tags``, ``csv_lines``) and serve as independent checks of the Spark plans.
+Means are rounded half up on the exact mean with
+``floor((2 * K * sum + n) / (2 * n)) / K``, which does not depend on how either
+engine rounds a double.
+"""
+
+from __future__ import annotations
+
+from marquee.plans.queries import DEFAULT_STATS_YEARS
+
+
+def _mean(k: int, total: str = "sum(CAST(rating AS DOUBLE))", n: str = "count(*)") -> str:
+    return f"floor((2 * {k} * {total} + {n}) / (2 * {n})) / {k}"
+
+
+CLEAN_RATINGS_SQL = """
+SELECT user_id, movie_id, rating,
+       CASE WHEN ts IS NOT NULL
+            THEN DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER) END AS rating_date,
+       CAST(year(CASE WHEN ts IS NOT NULL
+            THEN DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER) END) AS INTEGER) AS rating_year
+FROM (SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings) AS d
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
+  AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
+"""
+
+_TITLE_PARTS = r"""
+       CAST(NULLIF(regexp_extract(title, '\(([0-9]{4})\)', 1), '') AS INTEGER) AS release_year,
+       regexp_replace(title, '[ \t]*\([0-9]{4}\)[ \t]*$', '') AS title_clean
+"""
+
+MOVIE_TITLE_PARTS_SQL = f"SELECT movie_id, title, {_TITLE_PARTS} FROM movies"
+
+CHOSEN_MOVIE_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id
+           ORDER BY is_valid DESC, title ASC NULLS LAST, genres ASC NULLS LAST) AS rn
+  FROM (
+    SELECT *, (title IS NOT NULL AND (release_year IS NULL
+              OR release_year BETWEEN 1888 AND 2024)) AS is_valid
+    FROM (SELECT movie_id, title, genres, {_TITLE_PARTS} FROM movies WHERE movie_id IS NOT NULL)
+  )
+) WHERE rn = 1
+"""
+
+CLEAN_MOVIES_SQL = f"""
+SELECT movie_id, title, genres, release_year, title_clean
+FROM ({CHOSEN_MOVIE_ROWS_SQL}) WHERE is_valid
+"""
+
+_SILVER = f"clean_ratings AS ({CLEAN_RATINGS_SQL}), clean_movies AS ({CLEAN_MOVIES_SQL})"
+
+RATINGS_BY_GENRE_SQL = f"""
+WITH {_SILVER}
+SELECT movie_id, user_id, rating, rating_date, rating_year, genres, genre FROM (
+  SELECT r.movie_id, r.user_id, r.rating, r.rating_date, r.rating_year, m.genres,
+         unnest(string_split(m.genres, '|')) AS genre
+  FROM clean_ratings r JOIN clean_movies m USING (movie_id)
+  WHERE m.genres IS NOT NULL
+) WHERE genre <> '(no genres listed)'
+"""
+
+_BY_GENRE = f"by_genre AS ({RATINGS_BY_GENRE_SQL})"
+
+
+def _stats(min_votes: int) -> str:
+    return f"""
+SELECT movie_id, count(*) AS n_ratings, {_mean(100)} AS avg_rating
+FROM clean_ratings GROUP BY movie_id HAVING count(*) >= {min_votes}
+"""
+
+
+MOVIE_RATING_STATS_SQL = f"WITH {_SILVER} {_stats(20)}"
+
+TOP_MOVIES_SQL = f"""
+WITH {_SILVER}, stats AS ({_stats(50)})
+SELECT m.title_clean, m.genres, s.n_ratings, s.avg_rating
+FROM stats s LEFT JOIN clean_movies m USING (movie_id)
+ORDER BY s.avg_rating DESC, s.n_ratings DESC
+"""
+
+TOP_MOVIES_FIRST_N_SQL = f"""
+WITH {_SILVER}, stats AS ({_stats(50)})
+SELECT CAST(row_number() OVER (ORDER BY s.avg_rating DESC, s.n_ratings DESC, s.movie_id) AS INTEGER)
+         AS position,
+       s.movie_id, m.title_clean, m.genres, s.n_ratings, s.avg_rating
+FROM stats s LEFT JOIN clean_movies m USING (movie_id)
+ORDER BY position LIMIT 10
+"""
+
+MOVIE_STATS_ENRICHED_SQL = f"""
+WITH {_SILVER}, stats AS ({_stats(1)})
+SELECT s.movie_id, s.n_ratings, s.avg_rating, m.title_clean, m.genres, m.release_year
+FROM stats s LEFT JOIN clean_movies m USING (movie_id)
+"""
+
+RATINGS_WITH_MOVIES_SQL = f"""
+WITH {_SILVER}
+SELECT r.movie_id, r.user_id, r.rating, r.rating_date, r.rating_year,
+       m.title_clean, m.genres, m.release_year
+FROM clean_ratings r JOIN clean_movies m USING (movie_id)
+"""
+
+GENRE_POPULARITY_SQL = f"""
+WITH {_BY_GENRE}
+SELECT genre, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies,
+       {_mean(100)} AS avg_rating
+FROM by_genre GROUP BY genre ORDER BY n_ratings DESC, genre
+"""
+
+GENRE_POPULARITY_FIRST_N_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, genre) AS INTEGER) AS position,
+       genre, n_ratings, n_movies, avg_rating
+FROM ({GENRE_POPULARITY_SQL}) ORDER BY position LIMIT 20
+"""
+
+GENRE_POPULARITY_BY_YEAR_SQL = f"""
+WITH {_BY_GENRE}
+SELECT genre, rating_year, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies,
+       {_mean(100)} AS avg_rating
+FROM by_genre GROUP BY genre, rating_year
+"""
+
+GENRE_SUMMARY_SQL = f"""
+WITH {_BY_GENRE}
+SELECT genre, {_mean(1000)} AS avg_rating, count(*) AS n_ratings
+FROM by_genre GROUP BY genre ORDER BY genre
+"""
+
+SHARED_GENRE_AGGREGATES_SQL = f"""
+WITH {_BY_GENRE}
+SELECT genre, avg(CAST(rating AS DOUBLE)) AS avg_rating, count(*) AS n_ratings
+FROM by_genre GROUP BY genre
+"""
+
+GENRE_EXPANSION_COUNT_SQL = f"WITH {_BY_GENRE} SELECT count(*) AS n_rows FROM by_genre"
+
+FORMAT_ROUNDTRIP_SQL = f"""
+SELECT f.format, s.genre, s.avg_rating, s.n_ratings
+FROM ({GENRE_SUMMARY_SQL}) s
+JOIN (VALUES ('csv'), ('parquet_snappy'), ('parquet_gzip'), ('parquet_zstd')) AS f(format) ON true
+"""
+
+FULL_EVALUATION_COUNT_SQL = f"""
+SELECT f.format, (SELECT count(*) FROM ({GENRE_SUMMARY_SQL})) AS n_rows
+FROM (VALUES ('csv'), ('parquet_snappy'), ('parquet_gzip'), ('parquet_zstd')) AS f(format)
+"""
+
+GENRE_COMBINATION_COUNTS_SQL = f"""
+WITH {_SILVER}
+SELECT m.genres, count(*) AS n_ratings
+FROM clean_ratings r JOIN clean_movies m USING (movie_id) GROUP BY m.genres
+"""
+
+_RANKED_BY_GENRE = f"""
+ranked AS (
+  SELECT genre, movie_id, title_clean, avg_rating, n_ratings,
+         CAST(rank() OVER (PARTITION BY genre ORDER BY avg_rating DESC) AS INTEGER) AS rank_in_genre
+  FROM (
+    SELECT s.movie_id, s.n_ratings, s.avg_rating, m.title_clean,
+           unnest(string_split(m.genres, '|')) AS genre
+    FROM ({_stats(20)}) s JOIN clean_movies m USING (movie_id)
+    WHERE m.genres IS NOT NULL
+  ) WHERE genre <> '(no genres listed)'
+)
+"""
+
+MOVIE_RANK_IN_GENRE_SQL = f"""
+WITH {_SILVER}, {_RANKED_BY_GENRE}
+SELECT genre, movie_id, rank_in_genre, avg_rating, n_ratings FROM ranked
+"""
+
+TOP_MOVIES_BY_GENRE_SQL = f"""
+WITH {_SILVER}, {_RANKED_BY_GENRE}
+SELECT genre, rank_in_genre, title_clean, avg_rating, n_ratings FROM ranked
+WHERE rank_in_genre <= 3 ORDER BY genre, rank_in_genre
+"""
+
+TOP_BY_GENRE_FIRST_N_SQL = f"""
+WITH {_SILVER}, {_RANKED_BY_GENRE}
+SELECT CAST(row_number() OVER (ORDER BY genre, rank_in_genre, movie_id) AS INTEGER) AS position,
+       genre, rank_in_genre, movie_id, title_clean, avg_rating, n_ratings
+FROM ranked WHERE rank_in_genre <= 3 ORDER BY position LIMIT 30
+"""
+
+RATINGS_PER_YEAR_SQL = f"""
+WITH {_SILVER}
+SELECT rating_year, count(*) AS n_ratings, {_mean(100)} AS avg_rating
+FROM clean_ratings GROUP BY rating_year ORDER BY rating_year NULLS LAST
+"""
+
+_YEARS = ", ".join(str(y) for y in DEFAULT_STATS_YEARS)
+
+MOVIE_STATS_FOR_YEARS_SQL = f"""
+WITH {_SILVER}
+SELECT movie_id, count(*) AS n_ratings, {_mean(100)} AS avg_rating
+FROM clean_ratings WHERE rating_year IN ({_YEARS})
+GROUP BY movie_id HAVING count(*) >= 20
+"""
+
+TOP_MOVIES_BY_YEAR_SQL = f"""
+WITH {_SILVER},
+per_year AS (
+  SELECT rating_year, movie_id, count(*) AS n_ratings, {_mean(100)} AS avg_rating
+  FROM clean_ratings WHERE rating_year IS NOT NULL
+  GROUP BY rating_year, movie_id HAVING count(*) >= 20
+),
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY rating_year ORDER BY avg_rating DESC) AS INTEGER)
+              AS rank_in_year
+  FROM per_year
+)
+SELECT r.rating_year, r.rank_in_year, r.movie_id, m.title_clean, r.avg_rating, r.n_ratings
+FROM ranked r LEFT JOIN clean_movies m USING (movie_id)
+WHERE r.rank_in_year <= 3 ORDER BY r.rating_year, r.rank_in_year, r.movie_id
+"""
+
+CLEANING_AUDIT_SQL = f"""
+WITH {_SILVER}
+SELECT 'ratings' AS table_name, (SELECT count(*) FROM ratings) AS n_raw,
+       (SELECT count(*) FROM clean_ratings) AS n_clean,
+       (SELECT count(*) FROM ratings) - (SELECT count(*) FROM clean_ratings) AS n_dropped
+UNION ALL
+SELECT 'movies', (SELECT count(*) FROM movies), (SELECT count(*) FROM clean_movies),
+       (SELECT count(*) FROM movies) - (SELECT count(*) FROM clean_movies)
+"""
+
+RAW_ROW_COUNTS_SQL = """
+SELECT 'ratings' AS table_name, count(*) AS n_rows FROM ratings
+UNION ALL SELECT 'movies', count(*) FROM movies
+UNION ALL SELECT 'tags', count(*) FROM tags
+"""
+
+DESCRIBE_RAW_RATINGS_SQL = """
+SELECT count(rating) AS n, avg(CAST(rating AS DOUBLE)) AS mean,
+       stddev_samp(CAST(rating AS DOUBLE)) AS stddev, min(rating) AS min, max(rating) AS max
+FROM ratings
+"""
+
+RATING_DAYS_SQL = """
+SELECT user_id, movie_id, ts,
+       CASE WHEN ts IS NOT NULL
+            THEN DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER) END AS rating_date,
+       CAST(year(CASE WHEN ts IS NOT NULL
+            THEN DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER) END) AS INTEGER) AS rating_year
+FROM ratings
+"""
+
+MOVIE_GENRE_TOKENS_SQL = """
+SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies WHERE genres IS NOT NULL
+"""
+
+DISTINCT_RAW_RATINGS_SQL = "SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings"
+
+REJECTED_RATINGS_SQL = f"""
+SELECT user_id, movie_id, rating, ts,
+       CASE WHEN user_id IS NULL OR movie_id IS NULL OR rating IS NULL THEN 'missing_field'
+            ELSE 'out_of_range' END AS reason
+FROM ({DISTINCT_RAW_RATINGS_SQL})
+WHERE user_id IS NULL OR movie_id IS NULL OR rating IS NULL
+   OR isnan(rating) OR rating < 0.5 OR rating > 5.0
+"""
+
+REJECTED_MOVIE_IDS_SQL = f"""
+SELECT movie_id,
+       CASE WHEN title IS NULL THEN 'missing_title' ELSE 'year_out_of_range' END AS reason,
+       title, release_year
+FROM ({CHOSEN_MOVIE_ROWS_SQL}) WHERE NOT is_valid
+"""
+
+_LAYERED_COUNTS = f"""
+SELECT 'silver_ratings' AS table_name, (SELECT count(*) FROM clean_ratings) AS n_rows
+UNION ALL SELECT 'silver_movies', (SELECT count(*) FROM clean_movies)
+UNION ALL SELECT 'top_movies', (SELECT count(*) FROM ({_stats(50)}))
+UNION ALL SELECT 'genre_stats', (SELECT count(DISTINCT genre) FROM by_genre)
+UNION ALL SELECT 'top_by_genre', (SELECT count(*) FROM ranked WHERE rank_in_genre <= 3)
+"""
+
+LAYERED_JOB_FROM_TABLES_SQL = f"""
+WITH {_SILVER}, {_BY_GENRE}, {_RANKED_BY_GENRE}
+{_LAYERED_COUNTS}
+UNION ALL SELECT 'bronze_tags', (SELECT count(*) FROM tags)
+"""
+
+# Delivered CSV lines: one field (with its opening comma), a quoted field's content,
+# integer and decimal field shapes.
+_FIELD = r"""(?:^|,)("(?:[^"]|"")*"?|[^,]*)"""
+_QUOTED = r"""^"((?:[^"]|"")*)"?$"""
+_INTEGER = r"^-?[0-9]+$"
+_DECIMAL = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+
+
+def _csv_fields(file: str) -> str:
+    return f"""
+SELECT line_id, file, line_no, len(f) AS n_fields,
+       list_transform(f, lambda x: CASE WHEN starts_with(x, '"')
+                                   THEN replace(regexp_extract(x, '{_QUOTED}', 1), '""', '"')
+                                   WHEN x = '' THEN NULL ELSE x END) AS v
+FROM (
+  SELECT line_id, file, line_no, regexp_extract_all(body, '{_FIELD}', 1) AS f
+  FROM (SELECT line_id, file, line_no, regexp_replace(text, '\\r$', '') AS body FROM csv_lines
+        WHERE file = '{file}' AND line_no > 1)
+  WHERE body <> ''
+)
+"""
+
+
+def _id(v: str) -> str:
+    return f"CASE WHEN regexp_full_match({v}, '{_INTEGER}') THEN TRY_CAST({v} AS BIGINT) END"
+
+
+def _rating(v: str) -> str:
+    return (
+        f"CASE WHEN {v} = 'NaN' THEN CAST('NaN' AS FLOAT) "
+        f"WHEN regexp_full_match({v}, '{_DECIMAL}') "
+        f"THEN TRY_CAST(replace(replace({v}, ' ', ''), chr(9), '') AS FLOAT) END"
+    )
+
+
+PARSE_RATINGS_CSV_SQL = f"""
+SELECT line_id, {_id('v[1]')} AS user_id, {_id('v[2]')} AS movie_id,
+       {_rating('v[3]')} AS rating, {_id('v[4]')} AS ts
+FROM ({_csv_fields('ratings.csv')})
+"""
+
+PARSE_MOVIES_CSV_SQL = f"""
+SELECT line_id, {_id('v[1]')} AS movie_id, v[2] AS title, v[3] AS genres
+FROM ({_csv_fields('movies.csv')})
+"""
+
+PARSE_TAGS_CSV_SQL = f"""
+SELECT line_id, {_id('v[1]')} AS user_id, {_id('v[2]')} AS movie_id, v[3] AS tag,
+       {_id('v[4]')} AS ts
+FROM ({_csv_fields('tags.csv')})
+"""
+
+
+def _bad(v: str, kind: str) -> str:
+    conv = _id(v) if kind == "id" else _rating(v)
+    bad = f"({v} IS NOT NULL AND {v} <> '' AND ({conv}) IS NULL)"
+    if kind == "rating":
+        bad = f"({bad} OR coalesce(isnan({conv}), false))"
+    return bad
+
+
+def _rejects(file: str, n: int, kinds: dict[int, str]) -> str:
+    bad = " OR ".join(_bad(f"v[{i}]", k) for i, k in kinds.items())
+    return f"""
+SELECT line_id, file, line_no,
+       CASE WHEN n_fields <> {n} THEN 'field_count' WHEN {bad} THEN 'bad_value' END AS reason
+FROM ({_csv_fields(file)})
+"""
+
+
+CSV_REJECTS_SQL = f"""
+SELECT * FROM (
+  {_rejects('ratings.csv', 4, {1: 'id', 2: 'id', 3: 'rating', 4: 'id'})}
+  UNION ALL {_rejects('movies.csv', 3, {1: 'id'})}
+  UNION ALL {_rejects('tags.csv', 4, {1: 'id', 2: 'id', 4: 'id'})}
+) WHERE reason IS NOT NULL
+"""
+
+
+def _from_csv_lines(sql: str) -> str:
+    """Rewrite a statement over the raw tables to run over the parsed CSV lines."""
+    return f"""
+WITH ratings AS (SELECT user_id, movie_id, rating, ts FROM ({PARSE_RATINGS_CSV_SQL})),
+     movies AS (SELECT movie_id, title, genres FROM ({PARSE_MOVIES_CSV_SQL})),
+     tags AS (SELECT user_id, movie_id, tag, ts FROM ({PARSE_TAGS_CSV_SQL}))
+SELECT * FROM ({sql})
+"""
+
+
+LAYERED_RATINGS_JOB_SQL = _from_csv_lines(LAYERED_JOB_FROM_TABLES_SQL)
+
+# Oracles by query name.
+ORACLES = {
+    "clean_ratings": CLEAN_RATINGS_SQL,
+    "clean_movies": CLEAN_MOVIES_SQL,
+    "cleaning_audit": CLEANING_AUDIT_SQL,
+    "movie_rating_stats": MOVIE_RATING_STATS_SQL,
+    "top_movies": TOP_MOVIES_SQL,
+    "ratings_by_genre": RATINGS_BY_GENRE_SQL,
+    "genre_popularity": GENRE_POPULARITY_SQL,
+    "top_movies_by_genre": TOP_MOVIES_BY_GENRE_SQL,
+    "genre_combination_counts": GENRE_COMBINATION_COUNTS_SQL,
+    "genre_summary": GENRE_SUMMARY_SQL,
+    "export_csv": RATINGS_BY_GENRE_SQL,
+    "export_parquet_codec": RATINGS_BY_GENRE_SQL,
+    "format_roundtrip": FORMAT_ROUNDTRIP_SQL,
+    "shared_genre_aggregates": SHARED_GENRE_AGGREGATES_SQL,
+    "genre_expansion_count": GENRE_EXPANSION_COUNT_SQL,
+    "full_evaluation_count": FULL_EVALUATION_COUNT_SQL,
+    "top_movies_first_n": TOP_MOVIES_FIRST_N_SQL,
+    "genre_popularity_first_n": GENRE_POPULARITY_FIRST_N_SQL,
+    "top_by_genre_first_n": TOP_BY_GENRE_FIRST_N_SQL,
+    "parse_ratings_csv": PARSE_RATINGS_CSV_SQL,
+    "parse_movies_csv": PARSE_MOVIES_CSV_SQL,
+    "parse_tags_csv": PARSE_TAGS_CSV_SQL,
+    "csv_rejects": CSV_REJECTS_SQL,
+    "layered_ratings_job": LAYERED_RATINGS_JOB_SQL,
+    "layered_job_from_tables": LAYERED_JOB_FROM_TABLES_SQL,
+    "read_silver_ratings_years": CLEAN_RATINGS_SQL,
+    "raw_row_counts": RAW_ROW_COUNTS_SQL,
+    "describe_raw_ratings": DESCRIBE_RAW_RATINGS_SQL,
+    "movie_title_parts": MOVIE_TITLE_PARTS_SQL,
+    "rating_days": RATING_DAYS_SQL,
+    "movie_genre_tokens": MOVIE_GENRE_TOKENS_SQL,
+    "distinct_raw_ratings": DISTINCT_RAW_RATINGS_SQL,
+    "rejected_ratings": REJECTED_RATINGS_SQL,
+    "rejected_movie_ids": REJECTED_MOVIE_IDS_SQL,
+    "movie_rank_in_genre": MOVIE_RANK_IN_GENRE_SQL,
+    "ratings_with_movies": RATINGS_WITH_MOVIES_SQL,
+    "movie_stats_enriched": MOVIE_STATS_ENRICHED_SQL,
+    "ratings_per_year": RATINGS_PER_YEAR_SQL,
+    "genre_popularity_by_year": GENRE_POPULARITY_BY_YEAR_SQL,
+    "movie_stats_for_years": MOVIE_STATS_FOR_YEARS_SQL,
+    "top_movies_by_year": TOP_MOVIES_BY_YEAR_SQL,
+}
