@@ -57,7 +57,7 @@ def movie_genre_totals(
     return explode_genres(joined).select("genre", "movie_id", *keys, "n_ratings", "rating_sum")
 
 
-def _genre_aggregate(per_movie: DataFrame, keys: list[str]) -> DataFrame:
+def genre_aggregate(per_movie: DataFrame, keys: list[str]) -> DataFrame:
     """Sum per-movie genre rows, one row per movie first so that ``n_movies`` is distinct."""
     by_movie = per_movie.groupBy(*keys, "movie_id").agg(
         F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum")
@@ -71,7 +71,7 @@ def _genre_aggregate(per_movie: DataFrame, keys: list[str]) -> DataFrame:
 
 def genre_popularity(clean: DataFrame, movies: DataFrame, strategy: str = "auto") -> DataFrame:
     """Ratings, distinct rated movies and two-decimal mean per genre, most rated first."""
-    agg = _genre_aggregate(movie_genre_totals(clean, movies, strategy=strategy), ["genre"])
+    agg = genre_aggregate(movie_genre_totals(clean, movies, strategy=strategy), ["genre"])
     return agg.select(
         "genre",
         "n_ratings",
@@ -115,7 +115,7 @@ def genre_popularity_by_year(
 ) -> DataFrame:
     """Genre popularity split by rating year; the null year is its own group."""
     per_movie = movie_genre_totals(clean, movies, keys=("rating_year",), strategy=strategy)
-    agg = _genre_aggregate(per_movie, ["genre", "rating_year"])
+    agg = genre_aggregate(per_movie, ["genre", "rating_year"])
     return agg.select(
         "genre",
         "rating_year",

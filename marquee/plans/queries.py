@@ -18,7 +18,10 @@ from marquee.plans import exports
 from marquee.plans.layered_job import LayeredPaths, run_layered_job, run_layered_job_from_csv_lines
 from marquee.plans.storage import new_run_folder
 from marquee.sources import csv_lines as csv
+from marquee.streaming import ratings_stream as rs
 from marquee.sources.tables import (
+    CSV_LINES,
+    RATINGS_BY_GENRE,
     GENRE_STATS,
     SILVER_MOVIES,
     SILVER_RATINGS,
@@ -30,6 +33,7 @@ from marquee.sources.tables import (
     read_raw_ratings,
     read_raw_tags,
     read_table,
+    table_path,
     write_partitioned,
     write_table,
 )
@@ -361,3 +365,63 @@ def layered_job_from_tables(spark: SparkSession, folder: str) -> DataFrame:
         out,
     )
 
+
+
+# Streams -------------------------------------------------------------------
+#
+# Each runs its stream over everything delivered so far (an available-now
+# trigger) into a fresh run folder, then returns the published result.
+
+
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = new_run_folder(spark, job)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def stream_clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_clean_ratings")
+    rs.stream_clean_ratings(spark, table_path(folder, "ratings"), output, checkpoint)
+    return read_partitioned(spark, output, SILVER_RATINGS)
+
+
+def stream_parse_ratings_csv(spark: SparkSession, folder: str) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_parse_ratings_csv")
+    rs.stream_parse_ratings_csv(
+        spark,
+        table_path(folder, "csv_lines"),
+        f"{output}/bronze",
+        f"{output}/quarantine",
+        checkpoint,
+        CSV_LINES,
+    )
+    return spark.read.schema(csv.RATINGS_CSV.schema).parquet(f"{output}/bronze")
+
+
+def _stream_totals(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, job)
+    rs.stream_movie_totals(spark, table_path(folder, "ratings"), output, checkpoint)
+    return rs.latest_movie_totals(spark, output)
+
+
+def stream_movie_rating_stats(spark: SparkSession, folder: str, min_votes: int = 20) -> DataFrame:
+    totals = _stream_totals(spark, folder, "stream_movie_rating_stats")
+    return rs.movie_stats_from_totals(totals, min_votes)
+
+
+def stream_genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    totals = _stream_totals(spark, folder, "stream_genre_popularity")
+    movies = cleaning.clean_movies(read_raw_movies(spark, folder))
+    return rs.genre_popularity_from_totals(totals, movies)
+
+
+def stream_top_movies(spark: SparkSession, folder: str, min_votes: int = 50) -> DataFrame:
+    totals = _stream_totals(spark, folder, "stream_top_movies")
+    movies = cleaning.clean_movies(read_raw_movies(spark, folder))
+    return rs.top_movies_from_totals(totals, movies, min_votes)
+
+
+def stream_ratings_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_ratings_by_genre")
+    movies = cleaning.clean_movies(read_raw_movies(spark, folder))
+    rs.stream_ratings_by_genre(spark, table_path(folder, "ratings"), movies, output, checkpoint)
+    return spark.read.schema(RATINGS_BY_GENRE).parquet(output)

@@ -82,6 +82,12 @@ FROM stats s LEFT JOIN clean_movies m USING (movie_id)
 ORDER BY s.avg_rating DESC, s.n_ratings DESC
 """
 
+STREAM_TOP_MOVIES_SQL = f"""
+WITH {_SILVER}, stats AS ({_stats(50)})
+SELECT s.movie_id, m.title_clean, m.genres, s.n_ratings, s.avg_rating
+FROM stats s LEFT JOIN clean_movies m USING (movie_id)
+"""
+
 TOP_MOVIES_FIRST_N_SQL = f"""
 WITH {_SILVER}, stats AS ({_stats(50)})
 SELECT CAST(row_number() OVER (ORDER BY s.avg_rating DESC, s.n_ratings DESC, s.movie_id) AS INTEGER)
@@ -419,4 +425,10 @@ ORACLES = {
     "genre_popularity_by_year": GENRE_POPULARITY_BY_YEAR_SQL,
     "movie_stats_for_years": MOVIE_STATS_FOR_YEARS_SQL,
     "top_movies_by_year": TOP_MOVIES_BY_YEAR_SQL,
+    "stream_clean_ratings": CLEAN_RATINGS_SQL,
+    "stream_parse_ratings_csv": PARSE_RATINGS_CSV_SQL,
+    "stream_movie_rating_stats": MOVIE_RATING_STATS_SQL,
+    "stream_genre_popularity": GENRE_POPULARITY_SQL,
+    "stream_top_movies": STREAM_TOP_MOVIES_SQL,
+    "stream_ratings_by_genre": RATINGS_BY_GENRE_SQL,
 }

@@ -148,7 +148,8 @@ def parse_tags_csv(lines: DataFrame) -> DataFrame:
     return parse_file(lines, TAGS_CSV)
 
 
-def _rejects_of(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def rejects_of_file(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Rejected data lines of one delivered file, with their reason."""
     parsed = _with_fields(data_lines(lines, layout.file), layout)
     bad = F.lit(False)
     for i, (_, kind) in enumerate(layout.fields):
@@ -174,7 +175,7 @@ def csv_rejects(lines: DataFrame) -> DataFrame:
     """
     out = None
     for layout in LAYOUTS:
-        part = _rejects_of(lines, layout)
+        part = rejects_of_file(lines, layout)
         out = part if out is None else out.unionByName(part)
     return out
 
