@@ -18,10 +18,13 @@ RAW_RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
 def distinct_ratings(raw: DataFrame) -> DataFrame:
     """Raw ratings with rows equal in all four columns removed (nulls and NaN compare equal).
 
-    The shuffle hashes all four columns, so a movie holding a large share of the
-    rows is still spread over every task.
+    Rows are shuffled by a hash of all four columns, so a movie holding a large
+    share of the rows is still spread over every task.  Repeats are rare, so a
+    map-side partial aggregation would barely shrink the shuffle; hashing the
+    rows after the exchange keeps the scan tasks light and the work parallel.
     """
-    return raw.select(*RAW_RATING_COLUMNS).dropDuplicates()
+    cols = list(RAW_RATING_COLUMNS)
+    return raw.select(*cols).repartition(*cols).dropDuplicates(cols)
 
 
 def missing_rating_field() -> Column:

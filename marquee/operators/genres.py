@@ -16,7 +16,7 @@ from marquee.functions import NO_GENRES, genre_tokens, rounded_mean
 from marquee.operators.joins import join_catalogue
 from marquee.operators.movie_stats import (
     MEAN_DIGITS,
-    eligible_movies,
+    eligible_from_totals,
     first_rows,
     rank_by_score,
     rating_totals,
@@ -52,7 +52,13 @@ def movie_genre_totals(
     Equivalent to aggregating ``ratings_by_genre`` by ``(genre, movie_id, *keys)``
     but shuffles one row per movie instead of one per rating.
     """
-    totals = rating_totals(clean, ["movie_id", *keys])
+    return genre_rows_of_totals(rating_totals(clean, ["movie_id", *keys]), movies, keys, strategy)
+
+
+def genre_rows_of_totals(
+    totals: DataFrame, movies: DataFrame, keys: tuple[str, ...] = (), strategy: str = "auto"
+) -> DataFrame:
+    """Per-movie totals of catalogued movies, one row per genre token."""
     joined = join_catalogue(totals, movies.select("movie_id", "genres"), strategy=strategy)
     return explode_genres(joined).select("genre", "movie_id", *keys, "n_ratings", "rating_sum")
 
@@ -69,15 +75,25 @@ def genre_aggregate(per_movie: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def genre_popularity(clean: DataFrame, movies: DataFrame, strategy: str = "auto") -> DataFrame:
+def genre_popularity(
+    clean: DataFrame, movies: DataFrame, strategy: str = "auto", ordered: bool = True
+) -> DataFrame:
     """Ratings, distinct rated movies and two-decimal mean per genre, most rated first."""
-    agg = genre_aggregate(movie_genre_totals(clean, movies, strategy=strategy), ["genre"])
-    return agg.select(
+    return genre_popularity_from_totals(rating_totals(clean), movies, strategy, ordered)
+
+
+def genre_popularity_from_totals(
+    totals: DataFrame, movies: DataFrame, strategy: str = "auto", ordered: bool = True
+) -> DataFrame:
+    """``genre_popularity`` from per-movie totals already computed."""
+    agg = genre_aggregate(genre_rows_of_totals(totals, movies, strategy=strategy), ["genre"])
+    out = agg.select(
         "genre",
         "n_ratings",
         "n_movies",
         rounded_mean("rating_sum", "n_ratings", MEAN_DIGITS).alias("avg_rating"),
-    ).orderBy(F.desc("n_ratings"), F.asc("genre"))
+    )
+    return out.orderBy(F.desc("n_ratings"), F.asc("genre")) if ordered else out
 
 
 def genre_popularity_first_n(clean: DataFrame, movies: DataFrame, n: int = 20) -> DataFrame:
@@ -168,7 +184,13 @@ def eligible_by_genre(
     clean: DataFrame, movies: DataFrame, min_votes: int = 20, strategy: str = "auto"
 ) -> DataFrame:
     """Movies with ``min_votes`` that the catalogue holds, once per genre token."""
-    stats = eligible_movies(clean, min_votes)
+    return eligible_by_genre_from_totals(rating_totals(clean), movies, min_votes, strategy)
+
+
+def eligible_by_genre_from_totals(
+    totals: DataFrame, movies: DataFrame, min_votes: int = 20, strategy: str = "auto"
+) -> DataFrame:
+    stats = eligible_from_totals(totals, min_votes)
     attrs = movies.select("movie_id", "genres", "title_clean")
     return explode_genres(join_catalogue(stats, attrs, strategy=strategy))
 
@@ -190,7 +212,14 @@ def movie_rank_in_genre(
 def _top_by_genre_ranked(
     clean: DataFrame, movies: DataFrame, min_votes: int, k: int, strategy: str
 ) -> DataFrame:
-    ranked = rank_by_score(eligible_by_genre(clean, movies, min_votes, strategy), "genre")
+    return _top_by_genre_ranked_from_totals(rating_totals(clean), movies, min_votes, k, strategy)
+
+
+def _top_by_genre_ranked_from_totals(
+    totals: DataFrame, movies: DataFrame, min_votes: int, k: int, strategy: str
+) -> DataFrame:
+    eligible = eligible_by_genre_from_totals(totals, movies, min_votes, strategy)
+    ranked = rank_by_score(eligible, "genre")
     return ranked.where(F.col("rank") <= k).withColumnRenamed("rank", "rank_in_genre")
 
 
@@ -200,15 +229,29 @@ def top_movies_by_genre(
     min_votes: int = 20,
     k: int = 3,
     strategy: str = "auto",
+    ordered: bool = True,
 ) -> DataFrame:
     """The ``k`` best-rated movies of each genre; ties share a rank, so a genre may have more."""
-    return (
-        _top_by_genre_ranked(clean, movies, min_votes, k, strategy)
-        .orderBy("genre", "rank_in_genre", "movie_id")
-        .select("genre", "rank_in_genre", "title_clean", "avg_rating", "n_ratings")
+    return top_movies_by_genre_from_totals(
+        rating_totals(clean), movies, min_votes, k, strategy, ordered
     )
 
 
+def top_movies_by_genre_from_totals(
+    totals: DataFrame,
+    movies: DataFrame,
+    min_votes: int = 20,
+    k: int = 3,
+    strategy: str = "auto",
+    ordered: bool = True,
+) -> DataFrame:
+    """``top_movies_by_genre`` from per-movie totals already computed."""
+    ranked = _top_by_genre_ranked_from_totals(totals, movies, min_votes, k, strategy)
+    if ordered:
+        ranked = ranked.orderBy("genre", "rank_in_genre", "movie_id")
+    return ranked.select("genre", "rank_in_genre", "title_clean", "avg_rating", "n_ratings")
+
+
 def top_by_genre_first_n(
     clean: DataFrame, movies: DataFrame, n: int = 30, min_votes: int = 20, k: int = 3
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import rounded_mean, rounded_mean_units
 from marquee.operators.joins import join_catalogue
+from marquee.sources.storage import materialised
 
 MEAN_DIGITS = 2
 
@@ -38,10 +39,14 @@ def with_rounded_mean(totals: DataFrame, digits: int = MEAN_DIGITS) -> DataFrame
     )
 
 
+def eligible_from_totals(totals: DataFrame, min_votes: int) -> DataFrame:
+    """Per-movie totals with at least ``min_votes`` ratings, with their rounded mean."""
+    return with_rounded_mean(totals.where(F.col("n_ratings") >= min_votes))
+
+
 def eligible_movies(clean: DataFrame, min_votes: int) -> DataFrame:
     """Movies with at least ``min_votes`` clean ratings, with totals and rounded mean."""
-    totals = rating_totals(clean).where(F.col("n_ratings") >= min_votes)
-    return with_rounded_mean(totals)
+    return eligible_from_totals(rating_totals(clean), min_votes)
 
 
 def movie_rating_stats(clean: DataFrame, min_votes: int = 20) -> DataFrame:
@@ -64,24 +69,45 @@ def top_movies_ranked(
     clean: DataFrame, movies: DataFrame, min_votes: int = 50, strategy: str = "auto"
 ) -> DataFrame:
     """Eligible movies left-joined to their clean title and genres, with ``movie_id``."""
-    stats = eligible_movies(clean, min_votes)
+    return top_movies_ranked_from_totals(rating_totals(clean), movies, min_votes, strategy)
+
+
+def top_movies_ranked_from_totals(
+    totals: DataFrame, movies: DataFrame, min_votes: int = 50, strategy: str = "auto"
+) -> DataFrame:
+    stats = eligible_from_totals(totals, min_votes)
     attrs = movies.select("movie_id", "title_clean", "genres")
     return join_catalogue(stats, attrs, how="left", strategy=strategy)
 
 
 def top_movies(
-    clean: DataFrame, movies: DataFrame, min_votes: int = 50, strategy: str = "auto"
+    clean: DataFrame,
+    movies: DataFrame,
+    min_votes: int = 50,
+    strategy: str = "auto",
+    ordered: bool = True,
 ) -> DataFrame:
     """Best-rated movies: rounded mean descending, then votes descending.
 
     Ties are finally broken by movie id so that the order is reproducible; the
-    id itself is not output.
+    id itself is not output.  ``ordered=False`` skips the global sort, for
+    writers whose readers sort anyway.
     """
-    return (
-        top_movies_ranked(clean, movies, min_votes, strategy)
-        .orderBy(F.desc("avg_rating"), F.desc("n_ratings"), F.asc("movie_id"))
-        .select("title_clean", "genres", "n_ratings", "avg_rating")
-    )
+    return top_movies_from_totals(rating_totals(clean), movies, min_votes, strategy, ordered)
+
+
+def top_movies_from_totals(
+    totals: DataFrame,
+    movies: DataFrame,
+    min_votes: int = 50,
+    strategy: str = "auto",
+    ordered: bool = True,
+) -> DataFrame:
+    """``top_movies`` from per-movie totals already computed."""
+    ranked = top_movies_ranked_from_totals(totals, movies, min_votes, strategy)
+    if ordered:
+        ranked = ranked.orderBy(F.desc("avg_rating"), F.desc("n_ratings"), F.asc("movie_id"))
+    return ranked.select("title_clean", "genres", "n_ratings", "avg_rating")
 
 
 def first_rows(df: DataFrame, order: Sequence, n: int) -> DataFrame:
@@ -110,8 +136,10 @@ def rank_by_score(rows: DataFrame, group: str, score: str = "score") -> DataFram
     Ties share a rank and leave gaps.  Rather than sorting every row of a group
     in one task, the rows are first counted per ``(group, score)``: a rounded
     mean takes only a few hundred values, so the ranking window runs over a
-    small table and the ranks are joined back on ``(group, score)``.
+    small table and the ranks are joined back on ``(group, score)``.  The rows
+    are materialised first so that both sides of that join read one copy.
     """
+    rows = materialised(rows)
     levels = rows.groupBy(group, score).agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.partitionBy(group).orderBy(F.desc(score)).rowsBetween(
         Window.unboundedPreceding, -1

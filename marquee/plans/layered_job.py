@@ -19,8 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.cleaning import clean_movies, clean_ratings
-from marquee.operators.genres import genre_popularity, top_movies_by_genre
-from marquee.operators.movie_stats import top_movies
+from marquee.operators.genres import (
+    genre_popularity_from_totals,
+    top_movies_by_genre_from_totals,
+)
+from marquee.operators.movie_stats import rating_totals, top_movies_from_totals
 from marquee.operators.profiling import row_count, row_counts
 from marquee.sources.csv_lines import (
     bronze_without_line_id,
@@ -28,6 +31,7 @@ from marquee.sources.csv_lines import (
     parse_ratings_csv,
     parse_tags_csv,
 )
+from marquee.sources.storage import materialised
 from marquee.sources.tables import (
     GENRE_STATS,
     SILVER_MOVIES,
@@ -95,9 +99,15 @@ def run_layered_job(
     silver_ratings = read_partitioned(spark, paths.silver_ratings, SILVER_RATINGS)
     silver_movies = read_table(spark, paths.silver_movies, SILVER_MOVIES)
 
-    write_table(top_movies(silver_ratings, silver_movies), paths.top_movies)
-    write_table(genre_popularity(silver_ratings, silver_movies), paths.genre_stats)
-    write_table(top_movies_by_genre(silver_ratings, silver_movies), paths.top_by_genre)
+    # The fact table is reduced once; the three gold tables share the per-movie totals.
+    totals = materialised(rating_totals(silver_ratings))
+    write_table(top_movies_from_totals(totals, silver_movies, ordered=False), paths.top_movies)
+    write_table(
+        genre_popularity_from_totals(totals, silver_movies, ordered=False), paths.genre_stats
+    )
+    write_table(
+        top_movies_by_genre_from_totals(totals, silver_movies, ordered=False), paths.top_by_genre
+    )
 
     stored = row_counts(
         {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee.operators import cleaning, genres, movie_stats, profiling
 from marquee.plans import exports
 from marquee.plans.layered_job import LayeredPaths, run_layered_job, run_layered_job_from_csv_lines
-from marquee.plans.storage import new_run_folder
+from marquee.sources.storage import new_run_folder
 from marquee.sources import csv_lines as csv
 from marquee.streaming import ratings_stream as rs
 from marquee.sources.tables import (
@@ -148,7 +148,7 @@ def top_movies(spark: SparkSession, folder: str, min_votes: int = 50) -> DataFra
     """Gold best-rated movies, stored and read back in rank order."""
     ratings, movies = _silver(spark, folder)
     path = LayeredPaths(new_run_folder(spark, "gold")).top_movies
-    write_table(movie_stats.top_movies(ratings, movies, min_votes), path)
+    write_table(movie_stats.top_movies(ratings, movies, min_votes, ordered=False), path)
     return read_table(spark, path, TOP_MOVIES).orderBy(F.desc("avg_rating"), F.desc("n_ratings"))
 
 
@@ -201,7 +201,7 @@ def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Gold genre statistics, stored and read back most rated first."""
     ratings, movies = _silver(spark, folder)
     path = LayeredPaths(new_run_folder(spark, "gold")).genre_stats
-    write_table(genres.genre_popularity(ratings, movies), path)
+    write_table(genres.genre_popularity(ratings, movies, ordered=False), path)
     return read_table(spark, path, GENRE_STATS).orderBy(F.desc("n_ratings"), F.asc("genre"))
 
 
@@ -224,7 +224,7 @@ def top_movies_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """Gold best movies per genre, stored and read back in genre then rank order."""
     ratings, movies = _silver(spark, folder)
     path = LayeredPaths(new_run_folder(spark, "gold")).top_by_genre
-    write_table(genres.top_movies_by_genre(ratings, movies), path)
+    write_table(genres.top_movies_by_genre(ratings, movies, ordered=False), path)
     return read_table(spark, path, TOP_BY_GENRE).orderBy("genre", "rank_in_genre")
 
 

@@ -159,7 +159,8 @@ def rejects_of_file(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         converted = _CONVERT[kind](value)
         failed = value.isNotNull() & (value != "") & converted.isNull()
         if kind == "rating":
-            failed = failed | F.isnan(F.coalesce(converted, F.lit(0.0).cast("float")))
+            # Only the exact text NaN converts to NaN; any other number is finite or infinite.
+            failed = failed | (value == "NaN")
         bad = bad | failed
     reason = F.when(F.col("_n") != layout.n_fields, "field_count").when(bad, "bad_value")
     return parsed.select("line_id", "file", "line_no", reason.alias("reason")).where(

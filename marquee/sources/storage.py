@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,6 +29,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder.
+
+    The copy cuts the lineage, so plans that read ``df`` twice (a table joined
+    with an aggregate of itself) scan and shuffle the upstream data once, and a
+    lost executor does not trigger recomputation from the raw input.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; it outlives the DataFrames read from it."""
     return f"{shared_root(spark)}/marquee/{job}/{uuid.uuid4().hex}"

@@ -25,10 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marquee.operators.cleaning import RATING_HI, RATING_LO, valid_rating, with_rating_day
-from marquee.operators.genres import genre_aggregate, explode_genres
-from marquee.operators.joins import join_catalogue
-from marquee.operators.movie_stats import with_rounded_mean
-from marquee.functions import rounded_mean
+from marquee.operators import genres
+from marquee.operators.genres import explode_genres
+from marquee.operators.movie_stats import eligible_from_totals, top_movies_ranked_from_totals
 from marquee.sources.csv_lines import RATINGS_CSV, parse_ratings_csv, rejects_of_file
 from marquee.sources.tables import RAW_RATINGS, SILVER_RATINGS, YEAR_PARTITION
 
@@ -177,29 +176,17 @@ def latest_movie_totals(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def movie_stats_from_totals(totals: DataFrame, min_votes: int = 20) -> DataFrame:
-    return with_rounded_mean(totals.where(F.col("n_ratings") >= min_votes)).select(
-        "movie_id", "n_ratings", "avg_rating"
-    )
+    return eligible_from_totals(totals, min_votes).select("movie_id", "n_ratings", "avg_rating")
 
 
 def top_movies_from_totals(totals: DataFrame, movies: DataFrame, min_votes: int = 50) -> DataFrame:
-    stats = movie_stats_from_totals(totals, min_votes)
-    attrs = movies.select("movie_id", "title_clean", "genres")
-    return join_catalogue(stats, attrs, how="left").select(
+    return top_movies_ranked_from_totals(totals, movies, min_votes).select(
         "movie_id", "title_clean", "genres", "n_ratings", "avg_rating"
     )
 
 
 def genre_popularity_from_totals(totals: DataFrame, movies: DataFrame) -> DataFrame:
-    joined = join_catalogue(totals, movies.select("movie_id", "genres"))
-    per_movie = explode_genres(joined).select("genre", "movie_id", "n_ratings", "rating_sum")
-    agg = genre_aggregate(per_movie, ["genre"])
-    return agg.select(
-        "genre",
-        "n_ratings",
-        "n_movies",
-        rounded_mean("rating_sum", "n_ratings", 2).alias("avg_rating"),
-    )
+    return genres.genre_popularity_from_totals(totals, movies, ordered=False)
 
 
 def stream_ratings_by_genre(

@@ -17,6 +17,7 @@ def spark():
         .appName("marquee-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
