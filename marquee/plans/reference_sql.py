@@ -293,8 +293,8 @@ UNION ALL SELECT 'bronze_tags', (SELECT count(*) FROM tags)
 
 # Delivered CSV lines: one field (with its opening comma), a quoted field's content,
 # integer and decimal field shapes.
-_FIELD = r"""(?:^|,)("(?:[^"]|"")*"?|[^,]*)"""
-_QUOTED = r"""^"((?:[^"]|"")*)"?$"""
+_FIELD = r"""(?:^|,)("[^"]*(?:""[^"]*)*"?|[^,]*)"""
+_QUOTED = r"""^"([^"]*(?:""[^"]*)*)"?$"""
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
 

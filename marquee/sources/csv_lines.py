@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, LongType, StringType, StructField, StructType
 
 # One field, with the comma that opens it: quoted (closing quote optional) or plain.
-FIELD = r'(?:^|,)("(?:[^"]|"")*"?|[^,]*)'
+# Quoted runs are written as [^"]*(?:""[^"]*)* so that long fields need no deep
+# regex recursion.
+FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"?|[^,]*)'
 
 # Content of a quoted field without its enclosing quotes.
-QUOTED = r'^"((?:[^"]|"")*)"?\z'
+QUOTED = r'^"([^"]*(?:""[^"]*)*)"?\z'
 
 # An integer field: optional minus and ASCII digits only.
 INTEGER = r"^-?[0-9]+\z"
@@ -148,23 +150,34 @@ def parse_tags_csv(lines: DataFrame) -> DataFrame:
     return parse_file(lines, TAGS_CSV)
 
 
+def _field_is_bad(value: Column, kind: Column) -> Column:
+    """A non-empty numeric field that does not convert, or a rating that is NaN."""
+    filled = value.isNotNull() & (value != "")
+    # Only the exact text NaN converts to NaN; any other number is finite or infinite.
+    return (
+        F.when(kind == "id", filled & to_id(value).isNull())
+        .when(kind == "rating", filled & (to_rating(value).isNull() | (value == "NaN")))
+        .otherwise(F.lit(False))
+    )
+
+
 def rejects_of_file(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Rejected data lines of one delivered file, with their reason."""
-    parsed = _with_fields(data_lines(lines, layout.file), layout)
-    bad = F.lit(False)
-    for i, (_, kind) in enumerate(layout.fields):
-        value = F.col(f"_v{i}")
-        if kind == "text":
-            continue
-        converted = _CONVERT[kind](value)
-        failed = value.isNotNull() & (value != "") & converted.isNull()
-        if kind == "rating":
-            # Only the exact text NaN converts to NaN; any other number is finite or infinite.
-            failed = failed | (value == "NaN")
-        bad = bad | failed
-    reason = F.when(F.col("_n") != layout.n_fields, "field_count").when(bad, "bad_value")
-    return parsed.select("line_id", "file", "line_no", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    """Rejected data lines of one delivered file, with their reason.
+
+    The test is written over arrays (``transform``, ``zip_with``, ``exists``) so
+    that the filter, which the optimizer pushes below the projection, splits
+    each line a fixed number of times whatever the number of fields.
+    """
+    values = F.transform(split_fields(F.col("text")), field_value)
+    kinds = F.array(*[F.lit(kind) for _, kind in layout.fields])
+    checks = F.zip_with(F.slice(values, 1, layout.n_fields), kinds, _field_is_bad)
+    reason = F.when(F.size(values) != layout.n_fields, "field_count").when(
+        F.exists(checks, lambda bad: bad), "bad_value"
+    )
+    return (
+        data_lines(lines, layout.file)
+        .select("line_id", "file", "line_no", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
 
 
