@@ -19,12 +19,13 @@ def distinct_ratings(raw: DataFrame) -> DataFrame:
     """Raw ratings with rows equal in all four columns removed (nulls and NaN compare equal).
 
     Rows are shuffled by a hash of all four columns, so a movie holding a large
-    share of the rows is still spread over every task.  Repeats are rare, so a
-    map-side partial aggregation would barely shrink the shuffle; hashing the
-    rows after the exchange keeps the scan tasks light and the work parallel.
+    share of the rows is still spread over every task.  The map-side partial
+    aggregation collapses copies inside each task before the shuffle, so even a
+    single row repeated across a large share of the input reaches its reducer
+    as one row per task.
     """
     cols = list(RAW_RATING_COLUMNS)
-    return raw.select(*cols).repartition(*cols).dropDuplicates(cols)
+    return raw.select(*cols).dropDuplicates(cols)
 
 
 def missing_rating_field() -> Column:
