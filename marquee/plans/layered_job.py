@@ -8,7 +8,11 @@ input without data rows writes empty tables with their full schemas.
 
 Run from the command line::
 
-    spark-submit -m marquee.plans.layered_job --input IN --output OUT [--from csv|tables]
+    spark-submit -m marquee.plans.layered_job --input IN --output OUT [--from tables|lines|files]
+
+``tables`` reads Parquet ``ratings``, ``movies`` and ``tags`` tables, ``lines`` a
+``csv_lines`` table of delivered lines, and ``files`` the delivered
+``ratings.csv``, ``movies.csv`` and ``tags.csv`` files themselves.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from marquee.sources.csv_lines import (
     parse_ratings_csv,
     parse_tags_csv,
 )
+from marquee.sources.csv_files import read_movies_csv, read_ratings_csv, read_tags_csv
 from marquee.sources.storage import materialised
 from marquee.sources.tables import (
     GENRE_STATS,
@@ -138,13 +143,23 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder holding the input tables")
     parser.add_argument("--output", required=True, help="output root for silver and gold")
-    parser.add_argument("--from", dest="source", choices=("csv", "tables"), default="tables")
+    parser.add_argument(
+        "--from", dest="source", choices=("tables", "lines", "files"), default="tables"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("marquee-layered-job").getOrCreate()
-    if args.source == "csv":
+    if args.source == "lines":
         counts = run_layered_job_from_csv_lines(
             spark, read_csv_lines(spark, args.input), args.output
         )
+    elif args.source == "files":
+        counts = run_layered_job(
+            spark,
+            read_ratings_csv(spark, f"{args.input}/ratings.csv"),
+            read_movies_csv(spark, f"{args.input}/movies.csv"),
+            read_tags_csv(spark, f"{args.input}/tags.csv"),
+            args.output,
+        )
     else:
         counts = run_layered_job(
             spark,

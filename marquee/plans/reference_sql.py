@@ -293,7 +293,7 @@ UNION ALL SELECT 'bronze_tags', (SELECT count(*) FROM tags)
 
 # Delivered CSV lines: one field (with its opening comma), a quoted field's content,
 # integer and decimal field shapes.
-_FIELD = r"""(?:^|,)("[^"]*(?:""[^"]*)*"?|[^,]*)"""
+_FIELD = r""",("[^"]*(?:""[^"]*)*"?|[^,]*)"""
 _QUOTED = r"""^"([^"]*(?:""[^"]*)*)"?$"""
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
@@ -306,7 +306,7 @@ SELECT line_id, file, line_no, len(f) AS n_fields,
                                    THEN replace(regexp_extract(x, '{_QUOTED}', 1), '""', '"')
                                    WHEN x = '' THEN NULL ELSE x END) AS v
 FROM (
-  SELECT line_id, file, line_no, regexp_extract_all(body, '{_FIELD}', 1) AS f
+  SELECT line_id, file, line_no, regexp_extract_all(',' || body, '{_FIELD}', 1) AS f
   FROM (SELECT line_id, file, line_no, regexp_replace(text, '\\r$', '') AS body FROM csv_lines
         WHERE file = '{file}' AND line_no > 1)
   WHERE body <> ''

@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, LongType, StringType, StructField, StructType
 
-# One field, with the comma that opens it: quoted (closing quote optional) or plain.
-# Quoted runs are written as [^"]*(?:""[^"]*)* so that long fields need no deep
-# regex recursion.
-FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"?|[^,]*)'
+# One field with the comma that opens it: quoted (closing quote optional) or plain.
+# Lines are matched with a comma put in front, so every match is at least one
+# character long and an empty first field is not lost.  Quoted runs are written
+# as [^"]*(?:""[^"]*)* so that long fields need no deep regex recursion.
+FIELD = r',("[^"]*(?:""[^"]*)*"?|[^,]*)'
 
 # Content of a quoted field without its enclosing quotes.
 QUOTED = r'^"([^"]*(?:""[^"]*)*)"?\z'
@@ -85,7 +86,7 @@ def data_lines(lines: DataFrame, file: str | None = None) -> DataFrame:
 
 def split_fields(text: Column) -> Column:
     """Array of raw field texts, quotes still in place."""
-    return F.regexp_extract_all(text, F.lit(FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), 1)
 
 
 def field_value(raw: Column) -> Column:

@@ -41,6 +41,7 @@ def test_quoted_title_with_commas_and_doubled_quotes(spark):
             '9,"",',
             '10,"unclosed, title',
             "abc,Plain,Comedy\r",
+            ',"Lead, The (1999)",Drama',
             "",
             "\r",
         ],
@@ -51,7 +52,8 @@ def test_quoted_title_with_commas_and_doubled_quotes(spark):
     assert (rows[4].title, rows[4].genres) == ("", None)
     assert (rows[5].title, rows[5].genres) == ("unclosed, title", None)
     assert (rows[6].movie_id, rows[6].title, rows[6].genres) == (None, "Plain", "Comedy")
-    assert sorted(rows) == [2, 3, 4, 5, 6]
+    assert (rows[7].movie_id, rows[7].title, rows[7].genres) == (None, "Lead, The (1999)", "Drama")
+    assert sorted(rows) == [2, 3, 4, 5, 6, 7]
 
 
 def test_numeric_fields_convert_strictly(spark):
