@@ -25,6 +25,8 @@ def shared_root(spark: SparkSession) -> str:
                 "written tables go there"
             )
         root = tempfile.mkdtemp(prefix="marquee-")
+    if sc.getCheckpointDir() is None:
+        # A setting made after the context started is not yet used by checkpoint().
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
