@@ -31,17 +31,8 @@ from marquee.operators.movie_stats import eligible_from_totals, top_movies_ranke
 from marquee.sources.csv_lines import RATINGS_CSV, parse_ratings_csv, rejects_of_file
 from marquee.sources.tables import RAW_RATINGS, SILVER_RATINGS, YEAR_PARTITION
 
-CHANGELOG = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "movie_id", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "n_ratings", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "rating_sum", "type": "double", "nullable": True, "metadata": {}},
-            {"name": "batch_id", "type": "long", "nullable": True, "metadata": {}},
-        ],
-    }
-)
+# Rows published by the per-movie totals stream, one folder per micro-batch id.
+CHANGELOG = "movie_id bigint, n_ratings bigint, rating_sum double, batch_id bigint"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
