@@ -1,4 +1,4 @@
-"""Every query with a reference statement returns exactly the rows DuckDB computes."""
+"""Every query with an expected-result statement returns exactly the rows DuckDB computes."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from marquee.plans import queries
-from marquee.plans.reference_sql import ORACLES
+from marquee.plans.expected_sql import ORACLES
 from tests.compare import assert_same_rows, duckdb_over
 
 FOLDERS = ("sf0.01", "odd")
@@ -22,7 +22,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_query_matches_reference(spark, folder, name):
+def test_query_matches_expected_rows(spark, folder, name):
     df = getattr(queries, name)(spark, folder)
     n = assert_same_rows(df, duckdb_over(folder), ORACLES[name])
     if not folder.endswith("odd"):
