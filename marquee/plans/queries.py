@@ -409,9 +409,10 @@ def stream_movie_rating_stats(spark: SparkSession, folder: str, min_votes: int =
 
 
 def stream_genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
-    totals = _stream_totals(spark, folder, "stream_genre_popularity")
+    output, checkpoint = _stream_folders(spark, "stream_genre_popularity")
     movies = cleaning.clean_movies(read_raw_movies(spark, folder))
-    return rs.genre_popularity_from_totals(totals, movies)
+    rs.stream_genre_totals(spark, table_path(folder, "ratings"), movies, output, checkpoint)
+    return rs.genre_popularity_from_genre_totals(rs.latest_genre_totals(spark, output))
 
 
 def stream_top_movies(spark: SparkSession, folder: str, min_votes: int = 50) -> DataFrame:

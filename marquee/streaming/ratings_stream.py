@@ -12,9 +12,9 @@ dropped for arriving late, so no watermark is used.  For large streams set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
 the state lives off the JVM heap.
 
-Per-movie totals are the only aggregate state: each batch publishes the
-updated ``(movie_id, n_ratings, rating_sum)`` rows, and the per-movie, top and
-per-genre tables are read from the latest published row of each movie.
+Aggregates keep totals per movie, or per genre and movie for genre
+popularity: each batch publishes its updated ``(key, n_ratings, rating_sum)``
+rows, and the published tables are read from the latest row of each key.
 """
 
 from __future__ import annotations
@@ -28,11 +28,16 @@ from marquee.operators.cleaning import RATING_HI, RATING_LO, valid_rating, with_
 from marquee.operators import genres
 from marquee.operators.genres import explode_genres
 from marquee.operators.movie_stats import eligible_from_totals, top_movies_ranked_from_totals
+from marquee.functions import rounded_mean
+from marquee.sources.storage import materialised
 from marquee.sources.csv_lines import RATINGS_CSV, parse_ratings_csv, rejects_of_file
 from marquee.sources.tables import RAW_RATINGS, SILVER_RATINGS, YEAR_PARTITION
 
 # Rows published by the per-movie totals stream, one folder per micro-batch id.
 CHANGELOG = "movie_id bigint, n_ratings bigint, rating_sum double, batch_id bigint"
+GENRE_CHANGELOG = (
+    "genre string, movie_id bigint, n_ratings bigint, rating_sum double, batch_id bigint"
+)
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -123,23 +128,13 @@ def stream_parse_ratings_csv(
     return parsed, rejected
 
 
-def stream_movie_totals(
-    spark: SparkSession,
-    source: str,
-    changelog: str,
-    checkpoint: str,
-    available_now: bool = True,
+def publish_updates(
+    totals: DataFrame, changelog: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep per-movie totals of clean ratings, publishing each batch's updated rows.
+    """Run an update-mode aggregate, writing each batch's updated rows to ``changelog/batch_id=N``.
 
-    Every batch writes its updated rows to ``changelog/batch_id=N``, replacing
-    that folder, so a batch replayed after a failure leaves one copy.
+    A batch replayed after a failure replaces its own folder, so it leaves one copy.
     """
-    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
-    totals = cleaned.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.sum(F.col("rating").cast("double")).alias("rating_sum"),
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
@@ -157,6 +152,69 @@ def stream_movie_totals(
     return query
 
 
+def _totals_of(stream: DataFrame, keys: list[str]) -> DataFrame:
+    return stream.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.sum(F.col("rating").cast("double")).alias("rating_sum"),
+    )
+
+
+def stream_movie_totals(
+    spark: SparkSession,
+    source: str,
+    changelog: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep per-movie totals of clean ratings, publishing each batch's updated rows."""
+    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
+    return publish_updates(_totals_of(cleaned, ["movie_id"]), changelog, checkpoint, available_now)
+
+
+def stream_genre_totals(
+    spark: SparkSession,
+    source: str,
+    movies: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep totals per genre and movie against a fixed clean catalogue, publishing updates.
+
+    The catalogue is materialised once, so micro-batches join to a stored copy
+    instead of recomputing it.  The state holds one row per genre and movie.
+    """
+    catalogue = materialised(movies.select("movie_id", "genres"))
+    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
+    expanded = explode_genres(cleaned.join(catalogue, "movie_id", "inner"))
+    totals = _totals_of(expanded, ["genre", "movie_id"])
+    return publish_updates(totals, changelog, checkpoint, available_now)
+
+
+def latest_genre_totals(spark: SparkSession, changelog: str) -> DataFrame:
+    """The most recently published totals of every genre and movie."""
+    log = spark.read.schema(GENRE_CHANGELOG).parquet(changelog)
+    latest = log.groupBy("genre", "movie_id").agg(
+        F.max_by(F.struct("n_ratings", "rating_sum"), F.col("batch_id")).alias("t")
+    )
+    return latest.select("genre", "movie_id", "t.n_ratings", "t.rating_sum")
+
+
+def genre_popularity_from_genre_totals(latest: DataFrame) -> DataFrame:
+    """Genre popularity from the latest per-genre-and-movie totals."""
+    agg = latest.groupBy("genre").agg(
+        F.sum("n_ratings").alias("n_ratings"),
+        F.count(F.lit(1)).alias("n_movies"),
+        F.sum("rating_sum").alias("rating_sum"),
+    )
+    return agg.select(
+        "genre",
+        "n_ratings",
+        "n_movies",
+        rounded_mean("rating_sum", "n_ratings", 2).alias("avg_rating"),
+    )
+
+
 def latest_movie_totals(spark: SparkSession, changelog: str) -> DataFrame:
     """The most recently published totals of every movie."""
     log = spark.read.schema(CHANGELOG).parquet(changelog)
@@ -188,9 +246,13 @@ def stream_ratings_by_genre(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Expand arriving clean ratings by the genres of a fixed clean catalogue."""
+    """Expand arriving clean ratings by the genres of a fixed clean catalogue.
+
+    The catalogue is materialised once, so micro-batches join to a stored copy.
+    """
+    catalogue = materialised(movies.select("movie_id", "genres"))
     cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
-    joined = cleaned.join(movies.select("movie_id", "genres"), "movie_id", "inner")
+    joined = cleaned.join(catalogue, "movie_id", "inner")
     expanded = explode_genres(joined).select(
         "movie_id", "user_id", "rating", "rating_date", "rating_year", "genres", "genre"
     )
