@@ -149,17 +149,20 @@ def genre_totals(clean: DataFrame, movies: DataFrame, strategy: str = "auto") ->
     )
 
 
-def genre_summary_of(expanded: DataFrame, digits: int = SUMMARY_DIGITS) -> DataFrame:
+def genre_summary_of(
+    expanded: DataFrame, digits: int = SUMMARY_DIGITS, ordered: bool = True
+) -> DataFrame:
     """Three-decimal mean and row count per genre of an expanded-ratings table, by genre."""
     agg = expanded.groupBy("genre").agg(
         F.sum(F.col("rating").cast("double")).alias("rating_sum"),
         F.count(F.lit(1)).alias("n_ratings"),
     )
-    return agg.select(
+    out = agg.select(
         "genre",
         rounded_mean("rating_sum", "n_ratings", digits).alias("avg_rating"),
         "n_ratings",
-    ).orderBy("genre")
+    )
+    return out.orderBy("genre") if ordered else out
 
 
 def genre_summary(clean: DataFrame, movies: DataFrame, digits: int = SUMMARY_DIGITS) -> DataFrame:
