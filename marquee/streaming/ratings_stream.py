@@ -15,6 +15,8 @@ the state lives off the JVM heap.
 Aggregates keep totals per movie, or per genre and movie for genre
 popularity: each batch publishes its updated ``(key, n_ratings, rating_sum)``
 rows, and the published tables are read from the latest row of each key.
+A compaction call writes the latest rows as a snapshot, so reads of a
+long-running stream scan the newest snapshot and the batches after it only.
 """
 
 from __future__ import annotations
@@ -193,11 +195,11 @@ def stream_genre_totals(
 
 def latest_genre_totals(spark: SparkSession, changelog: str) -> DataFrame:
     """The most recently published totals of every genre and movie."""
-    log = spark.read.schema(GENRE_CHANGELOG).parquet(changelog)
-    latest = log.groupBy("genre", "movie_id").agg(
-        F.max_by(F.struct("n_ratings", "rating_sum"), F.col("batch_id")).alias("t")
-    )
-    return latest.select("genre", "movie_id", "t.n_ratings", "t.rating_sum")
+    return _latest(spark, changelog, GENRE_CHANGELOG, ["genre", "movie_id"]).drop("batch_id")
+
+
+def compact_genre_totals(spark: SparkSession, changelog: str) -> int:
+    return compact_changelog(spark, changelog, GENRE_CHANGELOG, ["genre", "movie_id"])
 
 
 def genre_popularity_from_genre_totals(latest: DataFrame) -> DataFrame:
@@ -215,13 +217,57 @@ def genre_popularity_from_genre_totals(latest: DataFrame) -> DataFrame:
     )
 
 
+def _subfolder_values(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return sorted(int(n[len(prefix) :]) for n in names if n.startswith(prefix))
+
+
+def _snapshots(changelog: str) -> str:
+    return f"{changelog.rstrip('/')}_snapshots"
+
+
+def _latest(spark: SparkSession, changelog: str, schema: str, keys: list[str]) -> DataFrame:
+    """Latest published row per key: newest snapshot plus the batches published after it."""
+    log = spark.read.schema(schema).parquet(changelog)
+    done = _subfolder_values(spark, _snapshots(changelog), "upto=")
+    if done:
+        upto = done[-1]
+        snapshot = spark.read.schema(schema).parquet(f"{_snapshots(changelog)}/upto={upto}")
+        log = snapshot.unionByName(log.where(F.col("batch_id") > upto))
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct("n_ratings", "rating_sum", "batch_id"), F.col("batch_id")).alias("t")
+    )
+    return latest.select(*keys, "t.n_ratings", "t.rating_sum", "t.batch_id")
+
+
+def compact_changelog(spark: SparkSession, changelog: str, schema: str, keys: list[str]) -> int:
+    """Write the latest row of every key as a snapshot ``<changelog>_snapshots/upto=B``.
+
+    ``B`` is the newest published batch.  Later reads start from the newest
+    snapshot and only scan the batches published after it.  Nothing is
+    deleted; published batch folders stay readable.  Returns ``B``, or -1 when
+    nothing has been published yet.
+    """
+    batches = _subfolder_values(spark, changelog, "batch_id=")
+    if not batches:
+        return -1
+    upto = batches[-1]
+    latest = _latest(spark, changelog, schema, keys).where(F.col("batch_id") <= upto)
+    latest.write.mode("overwrite").parquet(f"{_snapshots(changelog)}/upto={upto}")
+    return upto
+
+
 def latest_movie_totals(spark: SparkSession, changelog: str) -> DataFrame:
     """The most recently published totals of every movie."""
-    log = spark.read.schema(CHANGELOG).parquet(changelog)
-    latest = log.groupBy("movie_id").agg(
-        F.max_by(F.struct("n_ratings", "rating_sum"), F.col("batch_id")).alias("t")
-    )
-    return latest.select("movie_id", "t.n_ratings", "t.rating_sum")
+    return _latest(spark, changelog, CHANGELOG, ["movie_id"]).drop("batch_id")
+
+
+def compact_movie_totals(spark: SparkSession, changelog: str) -> int:
+    return compact_changelog(spark, changelog, CHANGELOG, ["movie_id"])
 
 
 def movie_stats_from_totals(totals: DataFrame, min_votes: int = 20) -> DataFrame:
