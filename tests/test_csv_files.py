@@ -58,3 +58,22 @@ def test_layered_job_over_csv_files(spark, scratch):
         "top_by_genre": 2,
         "bronze_tags": 1,
     }
+
+
+def test_command_line_runs_each_input_kind(spark, scratch, data_root, capsys):
+    from marquee.plans.layered_job import LayeredPaths, main
+
+    folder = os.path.join(scratch, uuid.uuid4().hex)
+    _write(folder, "ratings.csv", "userId,movieId,rating,timestamp\n1,1,4.0,946684800\n")
+    _write(folder, "movies.csv", "movieId,title,genres\n1,Harbour (1995),Drama\n")
+    _write(folder, "tags.csv", "userId,movieId,tag,timestamp\n1,1,calm,5\n")
+    runs = {
+        "files": folder,
+        "tables": f"{data_root}/sf0.001",
+        "lines": f"{data_root}/sf0.001",
+    }
+    for kind, source in runs.items():
+        out = os.path.join(scratch, uuid.uuid4().hex)
+        main(["--input", source, "--output", out, "--from", kind])
+        assert "silver_ratings" in capsys.readouterr().out
+        assert spark.read.parquet(LayeredPaths(out).silver_movies).count() > 0
