@@ -139,3 +139,26 @@ def test_approximate_distinct_movies_within_five_percent(spark, data_root):
         assert (est.n_ratings, est.avg_rating) == (row.n_ratings, row.avg_rating)
         assert est.n_movies >= 1
         assert abs(est.n_movies - row.n_movies) <= 0.05 * row.n_movies, genre
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_root):
+    from marquee.sources.tables import read_raw_movies, read_raw_ratings
+
+    folder = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            clean = cleaning.clean_ratings(read_raw_ratings(spark, folder).repartition(int(n)))
+            items = cleaning.clean_movies(read_raw_movies(spark, folder))
+            results.append(
+                (
+                    genres.genre_popularity(clean, items).collect(),
+                    sorted(genres.movie_rank_in_genre(clean, items).collect()),
+                    movie_stats.top_movies_first_n(clean, items).collect(),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
