@@ -8,7 +8,10 @@ rows.
 
 Exact repeats are removed across the whole stream however far apart they
 arrive, which needs every distinct raw row in the streaming state; no row is
-dropped for arriving late, so no watermark is used.  For large streams set
+dropped for arriving late, so no watermark is used.  Streaming repeat removal
+has no partial step of its own, so each reading task first collapses repeats
+inside its Arrow batches; a row repeated across a large share of a batch then
+reaches its state partition once per batch, not once per copy.  For large streams set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
 the state lives off the JVM heap.
 
@@ -21,6 +24,9 @@ long-running stream scan the newest snapshot and the batches after it only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,9 +69,19 @@ def read_stream(
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct rows of each Arrow batch; nulls equal nulls and NaN equals NaN, as in Spark."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        names = table.column_names
+        yield from table.group_by(names, use_threads=False).aggregate([]).select(names).to_batches()
+
+
 def clean_rating_stream(raw: DataFrame, lo: float = RATING_LO, hi: float = RATING_HI) -> DataFrame:
     """Streaming silver ratings: invalid rows dropped, repeats removed across the stream."""
-    kept = raw.where(valid_rating(lo, hi)).dropDuplicates(list(RAW_RATINGS.fieldNames()))
+    valid = raw.where(valid_rating(lo, hi)).select(*RAW_RATINGS.fieldNames())
+    collapsed = valid.mapInArrow(distinct_within_batches, RAW_RATINGS)
+    kept = collapsed.dropDuplicates(list(RAW_RATINGS.fieldNames()))
     return with_rating_day(kept).select(*SILVER_RATINGS.fieldNames())
 
 
