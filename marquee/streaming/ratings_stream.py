@@ -35,6 +35,7 @@ from pyspark.sql.types import StructType
 from marquee.operators.cleaning import RATING_HI, RATING_LO, valid_rating, with_rating_day
 from marquee.operators import genres
 from marquee.operators.genres import explode_genres
+from marquee.operators.joins import join_catalogue
 from marquee.operators.movie_stats import eligible_from_totals, top_movies_ranked_from_totals
 from marquee.functions import rounded_mean
 from marquee.sources.storage import materialised
@@ -189,6 +190,17 @@ def stream_movie_totals(
     return publish_updates(_totals_of(cleaned, ["movie_id"]), changelog, checkpoint, available_now)
 
 
+def _join_to_catalogue(cleaned: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Stream-to-catalogue join, broadcast when the stored catalogue is within the row bound.
+
+    Adaptive execution does not re-plan micro-batches, so a shuffle join would
+    send every rating of a heavily rated movie to one task in each batch; the
+    row-checked broadcast avoids the shuffle, and a larger catalogue keeps the
+    shuffle join.
+    """
+    return join_catalogue(cleaned, catalogue, "movie_id", "inner", strategy="broadcast")
+
+
 def stream_genre_totals(
     spark: SparkSession,
     source: str,
@@ -204,7 +216,7 @@ def stream_genre_totals(
     """
     catalogue = materialised(movies.select("movie_id", "genres"))
     cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
-    expanded = explode_genres(cleaned.join(catalogue, "movie_id", "inner"))
+    expanded = explode_genres(_join_to_catalogue(cleaned, catalogue))
     totals = _totals_of(expanded, ["genre", "movie_id"])
     return publish_updates(totals, changelog, checkpoint, available_now)
 
@@ -314,7 +326,7 @@ def stream_ratings_by_genre(
     """
     catalogue = materialised(movies.select("movie_id", "genres"))
     cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
-    joined = cleaned.join(catalogue, "movie_id", "inner")
+    joined = _join_to_catalogue(cleaned, catalogue)
     expanded = explode_genres(joined).select(
         "movie_id", "user_id", "rating", "rating_date", "rating_year", "genres", "genre"
     )
