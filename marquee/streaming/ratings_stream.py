@@ -24,7 +24,7 @@ long-running stream scan the newest snapshot and the batches after it only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -148,15 +148,25 @@ def stream_parse_ratings_csv(
 
 
 def publish_updates(
-    totals: DataFrame, changelog: str, checkpoint: str, available_now: bool = True
+    totals: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact: Callable[[SparkSession, str], int] | None = None,
+    compact_every: int = 0,
 ) -> StreamingQuery:
     """Run an update-mode aggregate, writing each batch's updated rows to ``changelog/batch_id=N``.
 
     A batch replayed after a failure replaces its own folder, so it leaves one copy.
+    With ``compact`` and a positive ``compact_every``, every ``compact_every``-th
+    batch also writes a snapshot after publishing, so reads of a long-running
+    stream stay bounded by the keys and the batches since the last snapshot.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+        if compact is not None and compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, changelog)
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -184,10 +194,14 @@ def stream_movie_totals(
     changelog: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int = 0,
 ) -> StreamingQuery:
     """Keep per-movie totals of clean ratings, publishing each batch's updated rows."""
     cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
-    return publish_updates(_totals_of(cleaned, ["movie_id"]), changelog, checkpoint, available_now)
+    totals = _totals_of(cleaned, ["movie_id"])
+    return publish_updates(
+        totals, changelog, checkpoint, available_now, compact_movie_totals, compact_every
+    )
 
 
 def _join_to_catalogue(cleaned: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -208,6 +222,7 @@ def stream_genre_totals(
     changelog: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int = 0,
 ) -> StreamingQuery:
     """Keep totals per genre and movie against a fixed clean catalogue, publishing updates.
 
@@ -218,7 +233,9 @@ def stream_genre_totals(
     cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
     expanded = explode_genres(_join_to_catalogue(cleaned, catalogue))
     totals = _totals_of(expanded, ["genre", "movie_id"])
-    return publish_updates(totals, changelog, checkpoint, available_now)
+    return publish_updates(
+        totals, changelog, checkpoint, available_now, compact_genre_totals, compact_every
+    )
 
 
 def latest_genre_totals(spark: SparkSession, changelog: str) -> DataFrame:
@@ -245,12 +262,19 @@ def genre_popularity_from_genre_totals(latest: DataFrame) -> DataFrame:
     )
 
 
-def _subfolder_values(spark: SparkSession, path: str, prefix: str) -> list[int]:
+def _subfolder_values(
+    spark: SparkSession, path: str, prefix: str, committed_only: bool = False
+) -> list[int]:
+    """Sorted ``N`` of the ``<prefix>N`` subfolders; with ``committed_only``, those holding ``_SUCCESS``."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
         return []
-    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    folders = [status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()]
+    if committed_only:
+        Path = spark._jvm.org.apache.hadoop.fs.Path
+        folders = [f for f in folders if fs.exists(Path(f, "_SUCCESS"))]
+    names = [f.getName() for f in folders]
     return sorted(int(n[len(prefix) :]) for n in names if n.startswith(prefix))
 
 
@@ -261,7 +285,8 @@ def _snapshots(changelog: str) -> str:
 def _latest(spark: SparkSession, changelog: str, schema: str, keys: list[str]) -> DataFrame:
     """Latest published row per key: newest snapshot plus the batches published after it."""
     log = spark.read.schema(schema).parquet(changelog)
-    done = _subfolder_values(spark, _snapshots(changelog), "upto=")
+    # A snapshot whose write did not commit is passed over for an older one or the full log.
+    done = _subfolder_values(spark, _snapshots(changelog), "upto=", committed_only=True)
     if done:
         upto = done[-1]
         snapshot = spark.read.schema(schema).parquet(f"{_snapshots(changelog)}/upto={upto}")
