@@ -45,3 +45,27 @@ def join_catalogue(
 ) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``on``, emitting the key once."""
     return fact.join(hinted_side(dim, strategy, max_broadcast_rows), on=on, how=how)
+
+
+def salted_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    spread: Sequence[str],
+    on: str = "movie_id",
+    how: str = "inner",
+    salts: int = 16,
+) -> DataFrame:
+    """Shuffle join that spreads every key of ``fact`` over ``salts`` tasks.
+
+    Each fact row takes a salt from a hash of its ``spread`` columns, so a
+    replayed row gets the same salt, and each ``dim`` row is copied once per
+    salt.  A key holding a large share of the fact rows then lands in
+    ``salts`` partitions instead of one, at the cost of ``salts`` copies of
+    ``dim`` in the shuffle.  The rows are those of the plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be inner or left, got {how!r}")
+    salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)))
+    copies = F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")
+    salted_dim = dim.withColumn("_salt", F.explode(copies))
+    return salted_fact.join(salted_dim, on=[on, "_salt"], how=how).drop("_salt")

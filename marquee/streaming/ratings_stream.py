@@ -35,7 +35,7 @@ from pyspark.sql.types import StructType
 from marquee.operators.cleaning import RATING_HI, RATING_LO, valid_rating, with_rating_day
 from marquee.operators import genres
 from marquee.operators.genres import explode_genres
-from marquee.operators.joins import join_catalogue
+from marquee.operators.joins import MAX_BROADCAST_ROWS, salted_join
 from marquee.operators.movie_stats import eligible_from_totals, top_movies_ranked_from_totals
 from marquee.functions import rounded_mean
 from marquee.sources.storage import materialised
@@ -204,15 +204,19 @@ def stream_movie_totals(
     )
 
 
-def _join_to_catalogue(cleaned: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _join_to_catalogue(
+    cleaned: DataFrame, catalogue: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Stream-to-catalogue join, broadcast when the stored catalogue is within the row bound.
 
-    Adaptive execution does not re-plan micro-batches, so a shuffle join would
-    send every rating of a heavily rated movie to one task in each batch; the
-    row-checked broadcast avoids the shuffle, and a larger catalogue keeps the
-    shuffle join.
+    Adaptive execution does not re-plan micro-batches, so a plain shuffle join
+    would send every rating of a heavily rated movie to one task in each batch.
+    The row-checked broadcast avoids the shuffle; a larger catalogue is joined
+    by a salted shuffle join, which spreads each movie's ratings over several tasks.
     """
-    return join_catalogue(cleaned, catalogue, "movie_id", "inner", strategy="broadcast")
+    if catalogue.count() <= max_broadcast_rows:
+        return cleaned.join(F.broadcast(catalogue), "movie_id", "inner")
+    return salted_join(cleaned, catalogue, ("user_id", "rating_date", "rating"), "movie_id", "inner")
 
 
 def stream_genre_totals(
@@ -223,6 +227,7 @@ def stream_genre_totals(
     checkpoint: str,
     available_now: bool = True,
     compact_every: int = 0,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Keep totals per genre and movie against a fixed clean catalogue, publishing updates.
 
@@ -231,7 +236,7 @@ def stream_genre_totals(
     """
     catalogue = materialised(movies.select("movie_id", "genres"))
     cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
-    expanded = explode_genres(_join_to_catalogue(cleaned, catalogue))
+    expanded = explode_genres(_join_to_catalogue(cleaned, catalogue, max_broadcast_rows))
     totals = _totals_of(expanded, ["genre", "movie_id"])
     return publish_updates(
         totals, changelog, checkpoint, available_now, compact_genre_totals, compact_every
@@ -344,6 +349,7 @@ def stream_ratings_by_genre(
     output: str,
     checkpoint: str,
     available_now: bool = True,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Expand arriving clean ratings by the genres of a fixed clean catalogue.
 
@@ -351,7 +357,7 @@ def stream_ratings_by_genre(
     """
     catalogue = materialised(movies.select("movie_id", "genres"))
     cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
-    joined = _join_to_catalogue(cleaned, catalogue)
+    joined = _join_to_catalogue(cleaned, catalogue, max_broadcast_rows)
     expanded = explode_genres(joined).select(
         "movie_id", "user_id", "rating", "rating_date", "rating_year", "genres", "genre"
     )

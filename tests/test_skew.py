@@ -8,7 +8,7 @@ import io
 from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, genres, movie_stats
-from marquee.operators.joins import join_catalogue
+from marquee.operators.joins import join_catalogue, salted_join
 from marquee.sources.tables import RAW_MOVIES, RAW_RATINGS
 
 
@@ -61,3 +61,26 @@ def test_requested_broadcast_falls_back_beyond_its_bound(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_salted_join_gives_the_rows_of_the_plain_join(spark):
+    n = 6_000
+    # Movie 1 holds a third of the rows; movie 0 has no catalogue entry; some spread values are null.
+    fact = spark.range(n).select(
+        F.when(F.col("id") % 50 == 0, F.lit(None)).otherwise(F.col("id")).alias("user_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 11).alias("movie_id"),
+        (F.col("id") % 10 / 2 + 0.5).cast("float").alias("rating"),
+        F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id") * 13).alias("ts"),
+    )
+    dim = spark.createDataFrame(
+        [(m, f"M{m}", "A|B") for m in range(1, 11)] + [(5, "again", "C")],
+        "movie_id bigint, title string, genres string",
+    )
+    for how in ("inner", "left"):
+        salted = salted_join(fact, dim, ("user_id", "ts"), "movie_id", how, salts=4)
+        plain = fact.join(dim, "movie_id", how)
+        assert salted.columns == plain.columns
+        assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
+    hot = salted_join(fact, dim, ("user_id", "ts"), "movie_id", "inner", salts=4).where("movie_id = 1")
+    salts_used = hot.select(F.pmod(F.xxhash64("user_id", "ts"), F.lit(4)).alias("s")).distinct()
+    assert salts_used.count() == 4
