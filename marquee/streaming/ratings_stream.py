@@ -116,12 +116,27 @@ def append_to_files(
     return query
 
 
+def grouped_for_year_files(stream: DataFrame, spread: int = 4) -> DataFrame:
+    """Rows of each micro-batch grouped by year and one of ``spread`` hash buckets.
+
+    A partitioned file sink writes one file per task and year.  Straight after
+    repeat removal every state partition holds rows of every year, so a batch
+    would write a file per state partition and year; grouped, it writes about
+    ``spread`` files per year, and a year holding a large share of the rows is
+    still written by ``spread`` tasks.
+    """
+    bucket = F.pmod(F.xxhash64("user_id", "movie_id", "rating", "rating_date"), F.lit(spread))
+    return stream.repartition(YEAR_PARTITION, bucket)
+
+
 def stream_clean_ratings(
     spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Clean arriving raw ratings into a year-partitioned silver folder."""
     cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
-    return append_to_files(cleaned, output, checkpoint, YEAR_PARTITION, available_now)
+    return append_to_files(
+        grouped_for_year_files(cleaned), output, checkpoint, YEAR_PARTITION, available_now
+    )
 
 
 def stream_parse_ratings_csv(
