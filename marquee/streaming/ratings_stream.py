@@ -231,7 +231,8 @@ def _join_to_catalogue(
     """
     if catalogue.count() <= max_broadcast_rows:
         return cleaned.join(F.broadcast(catalogue), "movie_id", "inner")
-    return salted_join(cleaned, catalogue, ("user_id", "rating_date", "rating"), "movie_id", "inner")
+    spread = ("user_id", "rating_date", "rating")
+    return salted_join(cleaned, catalogue, spread, "movie_id", "inner")
 
 
 def stream_genre_totals(
@@ -285,7 +286,10 @@ def genre_popularity_from_genre_totals(latest: DataFrame) -> DataFrame:
 def _subfolder_values(
     spark: SparkSession, path: str, prefix: str, committed_only: bool = False
 ) -> list[int]:
-    """Sorted ``N`` of the ``<prefix>N`` subfolders; with ``committed_only``, those holding ``_SUCCESS``."""
+    """Sorted ``N`` of the ``<prefix>N`` subfolders.
+
+    With ``committed_only``, only folders holding the ``_SUCCESS`` commit marker count.
+    """
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
