@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, exact_dedup, mixing, near_dedup, substring_dedup
+from marquee.llm import (
+    chat_format,
+    decontamination,
+    exact_dedup,
+    language_model,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality_ranking,
+    substring_dedup,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(parts: int) -> Column:
+    """One of ``parts`` folds for each document, by its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+
+
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays for its text."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
@@ -46,3 +62,67 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id of its group of near copies."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fold."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    network = toxicity.fit_toxicity(docs, labels.filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(docs, network).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels to learn quality from, without those of the held-out fold."""
+    return _table(spark, folder, "labels").filter(~F.coalesce(_fold(5) == 0, F.lit(False)))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out fold."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    ranking = quality_ranking.fit_quality(docs, quality_labels(spark, folder))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_ranking.quality_score("text", ranking).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality_ranking.ACCEPTED).cast("int"))
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model of the documents outside the held-out fold."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    model = language_model.train(docs.filter(~held_out))
+    scored = language_model.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: lines, lines removed as runs that occur earlier, digest of the rest."""
+    cut = line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Per conversation: digests of its turns and learned texts, read back from the training windows.
+
+    A digest covers a whole conversation, so one conversation must fit into a task here.
+    """
+    windows = chat_format.training_windows(conversations)
+    turns = F.slice(chat_format.read_turns(F.col("formatted")), F.col("n_repeated") + 1, F.length("formatted"))
+    learned = F.transform("loss", lambda part: chat_format.unescaped(F.substr("formatted", part["begin"] + 1, part["length"])))
+    pieces = windows.select("conv_id", "window", turns.alias("turns"), F.array_join(learned, "").alias("loss"), F.length("formatted").alias("chars"))
+    piece = F.struct(
+        "window", F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").alias("turns"), "loss"
+    )
+    whole = pieces.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"), F.array_sort(F.collect_list(piece)).alias("pieces"), F.sum("chars").alias("formatted_chars")
+    )
+    loss = F.array_join("pieces.loss", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("pieces.turns", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

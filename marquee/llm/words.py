@@ -99,8 +99,14 @@ def _span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
 
 def word_hashes(words: Packed) -> np.ndarray:
     """A 64-bit hash of each word."""
+    return stem_hashes(words, (None,))[0]
+
+
+def stem_hashes(words: Packed, lengths: tuple[int | None, ...]) -> list[np.ndarray]:
+    """For each length, a 64-bit hash of the first bytes of each word; None takes the whole word."""
     data = np.frombuffer(words.buffer, np.uint8).astype(np.uint64) + np.uint64(1)
-    return _span_hashes(data, words.start, words.end)
+    ends = (words.end if n is None else np.minimum(words.end, words.start + n) for n in lengths)
+    return [_span_hashes(data, words.start, end) for end in ends]
 
 
 def window_starts(words: Packed, n: int) -> np.ndarray:
