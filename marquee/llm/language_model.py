@@ -28,6 +28,8 @@ ENTRY_BITS = 8  # of the filter for each pair and level
 PROBES = 4  # bits set for each pair and level; about one in forty absent pairs seems present
 PAIR_WEIGHT = 0.2  # of the pair's own frequency against that of its word alone
 
+PIECE_BYTES = 1 << 20  # of texts scored at a time, beside a part
+
 _END = np.uint64(0x5DEECE66D1234567)  # stands after the last word of a text, and before the first
 _SENT = "bucket long, words binary, word_counts binary, pairs binary, pair_counts binary"
 _MERGED = "bucket long, n_tokens long, n_words long, words binary, word_counts binary, filter binary"
@@ -150,6 +152,16 @@ def train(docs: DataFrame) -> LanguageModel:
     return LanguageModel(buckets, bits, n_tokens or 0, n_words or 0)
 
 
+def _collected(buckets: DataFrame, first: int) -> Part:
+    """One column at a time, so that the driver holds little beside the part itself."""
+    parts = {}
+    for name, kind in (("words", "<u8"), ("word_counts", "<u4"), ("filter", "u1")):
+        blobs = [r[name] for r in sorted(buckets.select("bucket", name).collect())]
+        begin = np.cumsum([0, *map(len, blobs)])
+        parts[name] = np.frombuffer(b"".join(blobs), kind)
+    return Part(first, parts["words"], parts["word_counts"], begin, parts["filter"])
+
+
 def _parts(model: LanguageModel) -> Iterator[Part]:
     """The model's counts, as many buckets at a time as ``PART_BYTES`` allows."""
     size = sum(F.octet_length(c) for c in ("words", "word_counts", "filter"))
@@ -161,10 +173,7 @@ def _parts(model: LanguageModel) -> Iterator[Part]:
         groups[-1].append(bucket)
     for group in groups:
         chosen = F.col("bucket").between(group[0], group[-1]) if group else F.lit(False)
-        rows = sorted(model.buckets.filter(chosen).select("bucket", "words", "word_counts", "filter").collect())
-        words, counts, filled = (b"".join(r[c] for r in rows) for c in ("words", "word_counts", "filter"))
-        begin = np.cumsum([0, *(len(r["filter"]) for r in rows)])
-        yield Part(group[0] if group else 0, np.frombuffer(words, "<u8"), np.frombuffer(counts, "<u4"), begin, np.frombuffer(filled, np.uint8))
+        yield _collected(model.buckets.filter(chosen), group[0] if group else 0)
 
 
 def _probabilities(model: tuple[int, int], counts: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +193,7 @@ def _scorer(shared: Broadcast, bits: int, totals: tuple[int, int], last: bool):
         part = shared.value
         for texts, found in columns:
             out = []
-            for piece in chunks([pa.RecordBatch.from_arrays([texts, found], names=["text", "found"])], "text"):
+            for piece in chunks([pa.RecordBatch.from_arrays([texts, found], names=["text", "found"])], "text", PIECE_BYTES):
                 tokens, pairs, begin = _tokens(as_bytes(piece.column("text")))
                 distinct, at = np.unique(tokens, return_inverse=True)
                 place = np.minimum(np.searchsorted(part.words, distinct), max(len(part.words) - 1, 0))
@@ -220,12 +229,12 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     names = ("n_tokens", "n_known", "base_score", "score")
     out = docs.drop(*names).withColumn("_found", F.lit(None).cast("binary"))
-    waiting = None
-    for part in _parts(model):
-        if waiting is not None:
-            found = _scorer(docs.sparkSession.sparkContext.broadcast(waiting), model.bits, (model.n_tokens, model.n_words), False)
+    shared = None
+    for part in map(docs.sparkSession.sparkContext.broadcast, _parts(model)):
+        if shared is not None:
+            found = _scorer(shared, model.bits, (model.n_tokens, model.n_words), False)
             out = materialised(out.withColumn("_found", found("text", "_found")))
-        waiting = part
-    final = _scorer(docs.sparkSession.sparkContext.broadcast(waiting), model.bits, (model.n_tokens, model.n_words), True)
+        shared = part
+    final = _scorer(shared, model.bits, (model.n_tokens, model.n_words), True)
     out = out.withColumn("_found", final("text", "_found"))
     return out.withColumns({name: F.col(f"_found.{name}") for name in names}).drop("_found")

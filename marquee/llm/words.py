@@ -37,13 +37,13 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that the texts of each piece stay near ``CHUNK_BYTES``."""
+def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts of each piece stay within ``size`` bytes, or are one text."""
     for batch in batches:
         texts = batch.column(column)
         first, held = 0, 0
         for i, length in enumerate(pc.binary_length(texts).fill_null(0).to_pylist()):
-            if held and held + length > CHUNK_BYTES:
+            if held and held + length > size:
                 yield batch.slice(first, i - first)
                 first, held = i, 0
             held += length + 1
