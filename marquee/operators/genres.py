@@ -19,6 +19,7 @@ from marquee.operators.movie_stats import (
     eligible_from_totals,
     first_rows,
     rank_by_score,
+    top_by_score,
     rating_totals,
 )
 
@@ -109,8 +110,8 @@ def approx_genre_popularity(
 ) -> DataFrame:
     """Genre popularity with ``n_movies`` from a HyperLogLog++ sketch.
 
-    Counts and means stay exact; the distinct count skips the per-movie
-    grouping, and with ``rsd=0.01`` stays well within 5% of the exact count.
+    Counts and means stay exact; the sketch keeps the distinct count small in
+    memory, and with ``rsd=0.01`` stays well within 5% of the exact count.
     """
     per_movie = movie_genre_totals(clean, movies, strategy=strategy)
     agg = per_movie.groupBy("genre").agg(
@@ -222,8 +223,7 @@ def _top_by_genre_ranked_from_totals(
     totals: DataFrame, movies: DataFrame, min_votes: int, k: int, strategy: str
 ) -> DataFrame:
     eligible = eligible_by_genre_from_totals(totals, movies, min_votes, strategy)
-    ranked = rank_by_score(eligible, "genre")
-    return ranked.where(F.col("rank") <= k).withColumnRenamed("rank", "rank_in_genre")
+    return top_by_score(eligible, "genre", k).withColumnRenamed("rank", "rank_in_genre")
 
 
 def top_movies_by_genre(

@@ -152,6 +152,15 @@ def rank_by_score(rows: DataFrame, group: str, score: str = "score") -> DataFram
     return rows.join(levels, on=[group, score], how="inner")
 
 
+def top_by_score(rows: DataFrame, group: str, k: int, score: str = "score") -> DataFrame:
+    """The rows of each ``group`` whose ``rank``, as in ``rank_by_score``, is at most ``k``.
+
+    Spark trims every group inside each task before the shuffle.
+    """
+    order = Window.partitionBy(group).orderBy(F.desc(score))
+    return rows.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= k)
+
+
 def ratings_per_year(clean: DataFrame, digits: int = MEAN_DIGITS) -> DataFrame:
     """Clean ratings and their rounded mean per rating year, null year last."""
     totals = rating_totals(clean, ["rating_year"])
@@ -177,7 +186,7 @@ def top_movies_by_year(
     """Best-rated movies within each rating year among movies with ``min_votes`` that year."""
     totals = rating_totals(clean.where(F.col("rating_year").isNotNull()), ["rating_year", "movie_id"])
     eligible = with_rounded_mean(totals.where(F.col("n_ratings") >= min_votes))
-    ranked = rank_by_score(eligible, "rating_year").where(F.col("rank") <= k)
+    ranked = top_by_score(eligible, "rating_year", k)
     titles = movies.select("movie_id", "title_clean")
     return (
         join_catalogue(ranked, titles, how="left", strategy=strategy)

@@ -2,8 +2,9 @@
 
 Each function takes a session and the folder holding ``ratings``, ``movies``,
 ``tags`` and ``csv_lines`` and returns a DataFrame.  Functions whose job stores
-a table (silver, gold, quarantine or an export) write it to a fresh run folder
-under the session's shared checkpoint folder and return the stored rows.
+a table (silver, gold, quarantine or an export) return the stored rows.  They
+write under ``output``, replacing what an earlier run stored there, or to a fresh
+run folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -48,8 +49,8 @@ def _silver(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return cleaning.clean_ratings(raw_r), cleaning.clean_movies(raw_m)
 
 
-def _stored_silver_ratings(spark: SparkSession, folder: str) -> str:
-    path = LayeredPaths(new_run_folder(spark, "silver")).silver_ratings
+def _stored_silver_ratings(spark: SparkSession, folder: str, output: str | None = None) -> str:
+    path = LayeredPaths(output or new_run_folder(spark, "silver")).silver_ratings
     write_partitioned(cleaning.clean_ratings(read_raw_ratings(spark, folder)), path)
     return path
 
@@ -57,15 +58,15 @@ def _stored_silver_ratings(spark: SparkSession, folder: str) -> str:
 # Silver tables -------------------------------------------------------------
 
 
-def clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def clean_ratings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Silver ratings, stored partitioned by rating year and read back."""
-    path = _stored_silver_ratings(spark, folder)
+    path = _stored_silver_ratings(spark, folder, output)
     return read_partitioned(spark, path, SILVER_RATINGS)
 
 
-def clean_movies(spark: SparkSession, folder: str) -> DataFrame:
+def clean_movies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Silver movies, stored and read back."""
-    path = LayeredPaths(new_run_folder(spark, "silver")).silver_movies
+    path = LayeredPaths(output or new_run_folder(spark, "silver")).silver_movies
     write_table(cleaning.clean_movies(read_raw_movies(spark, folder)), path)
     return read_table(spark, path, SILVER_MOVIES)
 
@@ -89,9 +90,9 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rejected_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_ratings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Dropped distinct raw ratings with their reason, stored as a quarantine table."""
-    path = f"{new_run_folder(spark, 'quarantine')}/ratings"
+    path = f"{output or new_run_folder(spark, 'quarantine')}/ratings"
     write_table(cleaning.rejected_ratings(read_raw_ratings(spark, folder)), path)
     return spark.read.parquet(path)
 
@@ -144,10 +145,12 @@ def movie_rating_stats(spark: SparkSession, folder: str, min_votes: int = 20) ->
     return movie_stats.movie_rating_stats(_silver(spark, folder)[0], min_votes)
 
 
-def top_movies(spark: SparkSession, folder: str, min_votes: int = 50) -> DataFrame:
+def top_movies(
+    spark: SparkSession, folder: str, min_votes: int = 50, output: str | None = None
+) -> DataFrame:
     """Gold best-rated movies, stored and read back in rank order."""
     ratings, movies = _silver(spark, folder)
-    path = LayeredPaths(new_run_folder(spark, "gold")).top_movies
+    path = LayeredPaths(output or new_run_folder(spark, "gold")).top_movies
     write_table(movie_stats.top_movies(ratings, movies, min_votes, ordered=False), path)
     return read_table(spark, path, TOP_MOVIES).orderBy(F.desc("avg_rating"), F.desc("n_ratings"))
 
@@ -197,10 +200,10 @@ def ratings_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     return genres.ratings_by_genre(ratings, movies)
 
 
-def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
+def genre_popularity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Gold genre statistics, stored and read back most rated first."""
     ratings, movies = _silver(spark, folder)
-    path = LayeredPaths(new_run_folder(spark, "gold")).genre_stats
+    path = LayeredPaths(output or new_run_folder(spark, "gold")).genre_stats
     write_table(genres.genre_popularity(ratings, movies, ordered=False), path)
     return read_table(spark, path, GENRE_STATS).orderBy(F.desc("n_ratings"), F.asc("genre"))
 
@@ -220,10 +223,10 @@ def genre_popularity_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return genres.genre_popularity_by_year(ratings, movies)
 
 
-def top_movies_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+def top_movies_by_genre(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Gold best movies per genre, stored and read back in genre then rank order."""
     ratings, movies = _silver(spark, folder)
-    path = LayeredPaths(new_run_folder(spark, "gold")).top_by_genre
+    path = LayeredPaths(output or new_run_folder(spark, "gold")).top_by_genre
     write_table(genres.top_movies_by_genre(ratings, movies, ordered=False), path)
     return read_table(spark, path, TOP_BY_GENRE).orderBy("genre", "rank_in_genre")
 
@@ -273,11 +276,10 @@ def shared_genre_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_expansion_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the ratings expanded by genre, counted when the expansion is retained."""
+    """Rows of the ratings expanded by genre, counted from the per-movie totals."""
     ratings, movies = _silver(spark, folder)
-    with exports.retained(genres.movie_genre_totals(ratings, movies)) as expansion:
-        n_rows = expansion.agg(F.coalesce(F.sum("n_ratings"), F.lit(0))).first()[0]
-    return spark.createDataFrame([(int(n_rows),)], "n_rows bigint")
+    n_rows = F.coalesce(F.sum("n_ratings"), F.lit(0)).cast("bigint")
+    return genres.movie_genre_totals(ratings, movies).agg(n_rows.alias("n_rows"))
 
 
 # Exports -------------------------------------------------------------------
@@ -288,13 +290,15 @@ def _expansion(spark: SparkSession, folder: str) -> DataFrame:
     return genres.ratings_by_genre(ratings, movies)
 
 
-def export_csv(spark: SparkSession, folder: str) -> DataFrame:
-    path = f"{new_run_folder(spark, 'exports')}/csv"
+def export_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    path = f"{output or new_run_folder(spark, 'exports')}/csv"
     return exports.export_csv(spark, _expansion(spark, folder), path)
 
 
-def export_parquet_codec(spark: SparkSession, folder: str, codec: str = "snappy") -> DataFrame:
-    path = f"{new_run_folder(spark, 'exports')}/parquet_{codec}"
+def export_parquet_codec(
+    spark: SparkSession, folder: str, codec: str = "snappy", output: str | None = None
+) -> DataFrame:
+    path = f"{output or new_run_folder(spark, 'exports')}/parquet_{codec}"
     return exports.export_parquet(spark, _expansion(spark, folder), path, codec)
 
 
@@ -340,9 +344,9 @@ def parse_tags_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv.parse_tags_csv(read_csv_lines(spark, folder))
 
 
-def csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def csv_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rejected delivered lines, stored as a quarantine table beside the bronze data."""
-    path = f"{new_run_folder(spark, 'quarantine')}/csv_lines"
+    path = f"{output or new_run_folder(spark, 'quarantine')}/csv_lines"
     write_table(csv.csv_rejects(read_csv_lines(spark, folder)), path)
     return spark.read.parquet(path)
 
@@ -350,13 +354,13 @@ def csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
 # Layered jobs --------------------------------------------------------------
 
 
-def layered_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
-    out = new_run_folder(spark, "layered")
+def layered_ratings_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    out = output or new_run_folder(spark, "layered")
     return run_layered_job_from_csv_lines(spark, read_csv_lines(spark, folder), out)
 
 
-def layered_job_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    out = new_run_folder(spark, "layered")
+def layered_job_from_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    out = output or new_run_folder(spark, "layered")
     return run_layered_job(
         spark,
         read_raw_ratings(spark, folder),
@@ -370,22 +374,23 @@ def layered_job_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 # Streams -------------------------------------------------------------------
 #
 # Each runs its stream over everything delivered so far (an available-now
-# trigger) into a fresh run folder, then returns the published result.
+# trigger), then returns the published result.  Called again with the same
+# output, it resumes from the saved progress.
 
 
-def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    root = new_run_folder(spark, job)
+def _stream_folders(spark: SparkSession, job: str, output: str | None) -> tuple[str, str]:
+    root = output or new_run_folder(spark, job)
     return f"{root}/output", f"{root}/checkpoint"
 
 
-def stream_clean_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    output, checkpoint = _stream_folders(spark, "stream_clean_ratings")
+def stream_clean_ratings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_clean_ratings", output)
     rs.stream_clean_ratings(spark, table_path(folder, "ratings"), output, checkpoint)
     return read_partitioned(spark, output, SILVER_RATINGS)
 
 
-def stream_parse_ratings_csv(spark: SparkSession, folder: str) -> DataFrame:
-    output, checkpoint = _stream_folders(spark, "stream_parse_ratings_csv")
+def stream_parse_ratings_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_parse_ratings_csv", output)
     rs.stream_parse_ratings_csv(
         spark,
         table_path(folder, "csv_lines"),
@@ -397,32 +402,36 @@ def stream_parse_ratings_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(csv.RATINGS_CSV.schema).parquet(f"{output}/bronze")
 
 
-def _stream_totals(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    output, checkpoint = _stream_folders(spark, job)
-    rs.stream_movie_totals(spark, table_path(folder, "ratings"), output, checkpoint)
-    return rs.latest_movie_totals(spark, output)
+def _stream_totals(spark: SparkSession, folder: str, job: str, output: str | None) -> DataFrame:
+    published, checkpoint = _stream_folders(spark, job, output)
+    rs.stream_movie_totals(spark, table_path(folder, "ratings"), published, checkpoint)
+    return rs.latest_movie_totals(spark, published)
 
 
-def stream_movie_rating_stats(spark: SparkSession, folder: str, min_votes: int = 20) -> DataFrame:
-    totals = _stream_totals(spark, folder, "stream_movie_rating_stats")
+def stream_movie_rating_stats(
+    spark: SparkSession, folder: str, min_votes: int = 20, output: str | None = None
+) -> DataFrame:
+    totals = _stream_totals(spark, folder, "stream_movie_rating_stats", output)
     return rs.movie_stats_from_totals(totals, min_votes)
 
 
-def stream_genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
-    output, checkpoint = _stream_folders(spark, "stream_genre_popularity")
+def stream_genre_popularity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_genre_popularity", output)
     movies = cleaning.clean_movies(read_raw_movies(spark, folder))
     rs.stream_genre_totals(spark, table_path(folder, "ratings"), movies, output, checkpoint)
     return rs.genre_popularity_from_genre_totals(rs.latest_genre_totals(spark, output))
 
 
-def stream_top_movies(spark: SparkSession, folder: str, min_votes: int = 50) -> DataFrame:
-    totals = _stream_totals(spark, folder, "stream_top_movies")
+def stream_top_movies(
+    spark: SparkSession, folder: str, min_votes: int = 50, output: str | None = None
+) -> DataFrame:
+    totals = _stream_totals(spark, folder, "stream_top_movies", output)
     movies = cleaning.clean_movies(read_raw_movies(spark, folder))
     return rs.top_movies_from_totals(totals, movies, min_votes)
 
 
-def stream_ratings_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    output, checkpoint = _stream_folders(spark, "stream_ratings_by_genre")
+def stream_ratings_by_genre(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_ratings_by_genre", output)
     movies = cleaning.clean_movies(read_raw_movies(spark, folder))
     rs.stream_ratings_by_genre(spark, table_path(folder, "ratings"), movies, output, checkpoint)
     return spark.read.schema(RATINGS_BY_GENRE).parquet(output)

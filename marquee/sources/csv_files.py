@@ -21,6 +21,9 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "true",
+    # An empty field is null unless it is quoted.
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
 
 

@@ -22,12 +22,12 @@ from pyspark.sql.types import FloatType, LongType, StringType, StructField, Stru
 
 # One field with the comma that opens it: quoted (closing quote optional) or plain.
 # Lines are matched with a comma put in front, so every match is at least one
-# character long and an empty first field is not lost.  Quoted runs are written
-# as [^"]*(?:""[^"]*)* so that long fields need no deep regex recursion.
-FIELD = r',("[^"]*(?:""[^"]*)*"?|[^,]*)'
+# character long and an empty first field is not lost.  Possessive
+# repeats keep no positions to go back to, so long fields need no deep regex recursion.
+FIELD = r',("(?:[^"]++|"")*+"?+|[^,]*+)'
 
 # Content of a quoted field without its enclosing quotes.
-QUOTED = r'^"([^"]*(?:""[^"]*)*)"?\z'
+QUOTED = r'^"((?:[^"]++|"")*+)"?+\z'
 
 # An integer field: optional minus and ASCII digits only.
 INTEGER = r"^-?[0-9]+\z"

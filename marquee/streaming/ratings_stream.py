@@ -56,14 +56,17 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """File stream of Parquet rows at ``path`` with a declared schema.
 
     ``path`` is a folder receiving delivery files, or a single file, which is
-    then watched as the only matching name in its folder.
+    then watched as the only matching name in its folder.  A batch takes all new
+    files, or ``max_files`` of them.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_directory(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
@@ -116,26 +119,35 @@ def append_to_files(
     return query
 
 
-def grouped_for_year_files(stream: DataFrame, spread: int = 4) -> DataFrame:
+def grouped_for_year_files(stream: DataFrame, spread: int | None = None) -> DataFrame:
     """Rows of each micro-batch grouped by year and one of ``spread`` hash buckets.
 
     A partitioned file sink writes one file per task and year.  Straight after
     repeat removal every state partition holds rows of every year, so a batch
     would write a file per state partition and year; grouped, it writes about
     ``spread`` files per year, and a year holding a large share of the rows is
-    still written by ``spread`` tasks.
+    still written by ``spread`` tasks.  By default that is an eighth of the session's
+    shuffle partitions, which are sized for the batches, and at least 4.
     """
+    if spread is None:
+        spread = max(4, int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
     bucket = F.pmod(F.xxhash64("user_id", "movie_id", "rating", "rating_date"), F.lit(spread))
     return stream.repartition(YEAR_PARTITION, bucket)
 
 
 def stream_clean_ratings(
-    spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files: int | None = None,
+    year_writers: int | None = None,
 ) -> StreamingQuery:
     """Clean arriving raw ratings into a year-partitioned silver folder."""
-    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
+    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS, max_files))
     return append_to_files(
-        grouped_for_year_files(cleaned), output, checkpoint, YEAR_PARTITION, available_now
+        grouped_for_year_files(cleaned, year_writers), output, checkpoint, YEAR_PARTITION, available_now
     )
 
 
@@ -147,9 +159,10 @@ def stream_parse_ratings_csv(
     checkpoint: str,
     schema: StructType,
     available_now: bool = True,
+    max_files: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse arriving CSV lines into bronze ratings and send rejected lines to quarantine."""
-    lines = read_stream(spark, source, schema)
+    lines = read_stream(spark, source, schema, max_files)
     parsed = append_to_files(
         parse_ratings_csv(lines), bronze, f"{checkpoint}/bronze", available_now=available_now
     )
@@ -210,9 +223,10 @@ def stream_movie_totals(
     checkpoint: str,
     available_now: bool = True,
     compact_every: int = 0,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep per-movie totals of clean ratings, publishing each batch's updated rows."""
-    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
+    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS, max_files))
     totals = _totals_of(cleaned, ["movie_id"])
     return publish_updates(
         totals, changelog, checkpoint, available_now, compact_movie_totals, compact_every
@@ -244,6 +258,7 @@ def stream_genre_totals(
     available_now: bool = True,
     compact_every: int = 0,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep totals per genre and movie against a fixed clean catalogue, publishing updates.
 
@@ -251,7 +266,7 @@ def stream_genre_totals(
     instead of recomputing it.  The state holds one row per genre and movie.
     """
     catalogue = materialised(movies.select("movie_id", "genres"))
-    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
+    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS, max_files))
     expanded = explode_genres(_join_to_catalogue(cleaned, catalogue, max_broadcast_rows))
     totals = _totals_of(expanded, ["genre", "movie_id"])
     return publish_updates(
@@ -369,13 +384,14 @@ def stream_ratings_by_genre(
     checkpoint: str,
     available_now: bool = True,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Expand arriving clean ratings by the genres of a fixed clean catalogue.
 
     The catalogue is materialised once, so micro-batches join to a stored copy.
     """
     catalogue = materialised(movies.select("movie_id", "genres"))
-    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS))
+    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS, max_files))
     joined = _join_to_catalogue(cleaned, catalogue, max_broadcast_rows)
     expanded = explode_genres(joined).select(
         "movie_id", "user_id", "rating", "rating_date", "rating_year", "genres", "genre"

@@ -14,6 +14,7 @@ TABLES = ("ratings", "movies", "tags", "csv_lines")
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    con.execute("SET threads = 1")  # parallel scans of dictionary columns fail inside DuckDB now and then
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from marquee.plans.layered_job import run_layered_job
+from marquee.sources import csv_lines
 from marquee.sources.csv_files import read_movies_csv, read_ratings_csv, read_tags_csv
 
 
@@ -77,3 +79,19 @@ def test_command_line_runs_each_input_kind(spark, scratch, data_root, capsys):
         main(["--input", source, "--output", out, "--from", kind])
         assert "silver_ratings" in capsys.readouterr().out
         assert spark.read.parquet(LayeredPaths(out).silver_movies).count() > 0
+
+
+def test_files_and_lines_give_the_same_rows(spark, scratch):
+    """Made-up lines with empty, quoted empty and very long quoted fields."""
+    quotes = '""' * 20_000
+    lines = ['1,"",Drama', "2,,Drama", f'3,"{quotes}",""', '4,"a ""b"", c",', "5,plain (1999),x|y"]
+    path = tempfile.mkdtemp(dir=scratch)
+    with open(f"{path}/movies.csv", "w") as file:
+        file.write("\n".join(["movieId,title,genres", *lines]) + "\n")
+    rows = [(i, "movies.csv", i + 1, text) for i, text in enumerate(["movieId,title,genres", *lines])]
+    table = spark.createDataFrame(rows, "line_id bigint, file string, line_no bigint, text string")
+    parsed = csv_lines.parse_movies_csv(table).drop("line_id")
+    assert csv_lines.csv_rejects(table).count() == 0
+    got = sorted(map(tuple, read_movies_csv(spark, f"{path}/movies.csv").collect()))
+    assert [(i, t) for i, t, _ in got][2] == (3, '"' * 20_000)
+    assert got == sorted(map(tuple, parsed.collect()))

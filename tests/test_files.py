@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from marquee.plans import exports
+from marquee.plans import exports, queries
 from marquee.plans.layered_job import LayeredPaths, run_layered_job, run_layered_job_from_csv_lines
 from marquee.sources import csv_lines as csv
 from marquee.sources.tables import (
@@ -85,11 +85,14 @@ def test_numeric_fields_convert_strictly(spark):
 
 
 def test_exports_keep_values_in_every_format(spark, scratch):
-    # Made-up rows with accents, padding, quotes, commas and the empty genre.
+    # Made-up rows with accents, padding, quotes, commas, line breaks and the empty genre.
     rows = [
         (1, 2, 3.5, 10, 1970, "Drama| Comédie ", " Comédie "),
         (3, 4, 4.0, None, None, 'Say "hi", ok', ""),
         (5, 6, 0.5, -1, 1969, None, "\tTab\t"),
+        (7, 8, 1.0, 1, 1970, "a\nb", "\n"),
+        (7, 8, 1.0, 1, 1970, "a\r\nb\r\n", "c\rd"),
+        (7, 8, 1.0, 1, 1970, "\r", 'e "\n" f,\r\n'),
     ]
     df = spark.createDataFrame(
         rows,
@@ -166,3 +169,17 @@ def test_layered_job_rerun_gives_identical_tables(spark, scratch, data_root):
     assert first == second
     again = sorted(map(tuple, spark.read.parquet(LayeredPaths(out).top_by_genre).collect()), key=str)
     assert snapshot == again
+
+
+def test_csv_files_are_of_bounded_size(spark, scratch):
+    path = f"{_fresh(scratch)}/csv"
+    exports.write_csv(spark.range(100).coalesce(1), path, max_rows_per_file=30)
+    assert exports.storage_footprint(spark, {"csv": path}).first().n_files == 4
+
+
+def test_stored_results_replace_those_of_an_earlier_run(spark, scratch, data_root):
+    output = _fresh(scratch)
+    for folder in ("sf0.01", "sf0.001"):
+        source = os.path.join(data_root, folder)
+        for query in (queries.clean_ratings, queries.clean_movies, queries.top_movies_by_genre, queries.export_csv):
+            assert query(spark, source, output=output).count() == query(spark, source).count()

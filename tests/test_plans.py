@@ -69,3 +69,9 @@ def test_no_plan_evaluates_python(silver):
     for df in frames:
         text = plan_text(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_best_of_each_group_are_cut_before_the_shuffle(silver):
+    for top in (genres.top_movies_by_genre, movie_stats.top_movies_by_year):
+        plan = plan_text(top(*silver[2:]))
+        assert plan.count("WindowGroupLimit (") == 2
