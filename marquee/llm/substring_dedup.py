@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import (
+    CHUNK_BYTES,
     Packed,
     as_bytes,
     chunks,
@@ -31,12 +32,23 @@ from marquee.llm.words import (
 )
 
 WINDOW = 13
-SHINGLE = 5  # words of the shingles among which a window's minimiser is chosen
+SHINGLE = 4  # words of the shingles among which a window's minimiser is chosen
 BUCKETS_PER_PARTITION = 8
 _SENT = "bucket long, doc_ids binary, row_keys binary, first binary, lengths binary, words binary"
 _SPANS = "doc_id long, row_key long, first int, n int"
 
 
+_ZSTD = pa.Codec("zstd", compression_level=3)
+
+
+def _pressed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + _ZSTD.compress(data, asbytes=True)
+
+
+def _opened(data: bytes) -> bytes:
+    return _ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
 def _later(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indices of windows that a smaller owner has too, each with that owner's window."""
     order = np.lexsort((owner, hashes))
@@ -129,9 +141,7 @@ def _send(buckets: int, window: int, shingle: int):
                 strings = [buffer[i:j] for i, j in zip(words.start[at[heads]].tolist(), words.end[at[tails] + window - 1].tolist())]
                 cuts, ends = _runs(to)
                 for i, j in zip(cuts.tolist(), (ends + 1).tolist()):
-                    joined = b"\n".join(strings[i:j])
-                    packed = len(joined).to_bytes(8, "little") + pa.compress(joined, "zstd", asbytes=True)
-                    rows.append((int(to[i]), ids[t[i:j]], keys[t[i:j]], offset[i:j], None, packed))
+                    rows.append((int(to[i]), ids[t[i:j]], keys[t[i:j]], offset[i:j], None, _pressed(b"\n".join(strings[i:j]))))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(zip(*(
                     (b, _blob(d, "<i8"), _blob(k, "<i8"), _blob(o, "<i4"), None if n is None else _blob(n, "<i4"), w) for b, d, k, o, n, w in rows
@@ -153,8 +163,7 @@ def _match(window: int):
         sent = table.filter(table.column("words").is_valid())
         if sent.num_rows:
             ids, keys, offset = joined(sent, "doc_ids", "<i8"), joined(sent, "row_keys", "<i8"), joined(sent, "first", "<i4")
-            strings = (pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in sent.column("words").to_pylist())
-            words = packed_lines(b"\n".join(strings))
+            words = packed_lines(b"\n".join(map(_opened, sent.column("words").to_pylist())))
             starts = window_starts(words, window)
             owner = ids[words.text[starts]]
             later, first = _later(window_hashes(word_hashes(words), starts, window), owner)
@@ -171,14 +180,21 @@ def _match(window: int):
     return run
 
 
+def _press(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts, which take a third less room in a shuffle than Spark's own blocks."""
+    for piece in chunks(batches, "text"):
+        pressed = pa.array(map(_pressed, as_bytes(piece.column("text"))), pa.binary())
+        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("row_key"), pressed], names=["doc_id", "row_key", "pressed"])
+
+
 def _cut(window: int):
     """Texts without the words that the spans' windows cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in chunks(batches, "text"):
+        for piece in chunks(batches, "pressed", CHUNK_BYTES // 2):
             kept, counts, removed = [], [], []
-            for text, spans in zip(as_bytes(piece.column("text")), piece.column("spans").to_pylist()):
-                words = text.split()
+            for pressed, spans in zip(piece.column("pressed").to_pylist(), piece.column("spans").to_pylist()):
+                words = _opened(pressed).split()
                 counts.append(len(words))
                 if spans:
                     covered = np.zeros(len(words) + 1, np.int64)
@@ -225,8 +241,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         .groupBy(F.col("doc_id").alias("id"), F.col("row_key").alias("key"))
         .agg(F.collect_list(F.struct("first", "n")).alias("spans"))
     )
-    rows = _keyed(docs)
+    rows = _keyed(docs).mapInArrow(_press, "doc_id long, row_key long, pressed binary")
     matched = rows.join(spans, (F.col("doc_id") == F.col("id")) & (F.col("row_key") == F.col("key")), "left")
-    return matched.select("doc_id", "text", "spans").mapInArrow(
+    return matched.select("doc_id", "pressed", "spans").mapInArrow(
         _cut(window), "doc_id long, n_words long, n_removed long, kept_text string"
     )
