@@ -383,7 +383,72 @@ SELECT * FROM ({sql})
 LAYERED_RATINGS_JOB_SQL = _from_csv_lines(LAYERED_JOB_FROM_TABLES_SQL)
 
 # Oracles by query name.
+_WHITE = r"\t-\r\x{85}\p{Z}"
+
+CLEAN_TAGS_SQL = rf"""
+SELECT user_id, movie_id, tag,
+       nfc_normalize(lower(trim(regexp_replace(tag, '[{_WHITE}]+', ' ', 'g')))) AS tag_key,
+       CASE WHEN ts IS NOT NULL
+            THEN DATE '1970-01-01' + CAST(floor(ts / 86400.0) AS INTEGER) END AS tag_date
+FROM (SELECT DISTINCT user_id, movie_id, tag, ts FROM tags) AS d
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND regexp_matches(tag, '[^{_WHITE}]')
+"""
+
+_TAGGED = f"{_SILVER}, clean_tags AS ({CLEAN_TAGS_SQL})"
+
+TAG_POPULARITY_SQL = f"""
+WITH {_TAGGED}, uses AS (
+  SELECT tag_key, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies
+  FROM clean_tags GROUP BY tag_key
+), rated AS (
+  SELECT tag_key, count(*) AS n_ratings, {_mean(100)} AS avg_rating
+  FROM (SELECT DISTINCT tag_key, movie_id FROM clean_tags) JOIN clean_ratings USING (movie_id)
+  GROUP BY tag_key
+)
+SELECT tag_key, n_users, n_movies, coalesce(n_ratings, 0) AS n_ratings, avg_rating
+FROM uses LEFT JOIN rated USING (tag_key)
+"""
+
+TOP_TAGS_BY_MOVIE_SQL = f"""
+WITH {_TAGGED}, uses AS (
+  SELECT movie_id, tag_key, count(DISTINCT user_id) AS n_users FROM clean_tags GROUP BY ALL
+), ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY movie_id ORDER BY n_users DESC) AS INTEGER) AS rank_in_movie FROM uses
+)
+SELECT movie_id, title_clean, rank_in_movie, tag_key, n_users
+FROM ranked JOIN clean_movies USING (movie_id) WHERE rank_in_movie <= 3
+"""
+
+MISSING_MOVIES_SQL = f"""
+WITH {_TAGGED}, seen AS (
+  SELECT movie_id, 1 AS r, 0 AS t FROM clean_ratings UNION ALL SELECT movie_id, 0, 1 FROM clean_tags
+)
+SELECT movie_id,
+       CASE WHEN movie_id IN (SELECT movie_id FROM movies WHERE movie_id IS NOT NULL) THEN 'dropped' ELSE 'unknown' END AS reason,
+       CAST(sum(r) AS BIGINT) AS n_ratings, CAST(sum(t) AS BIGINT) AS n_tags
+FROM seen WHERE movie_id NOT IN (SELECT movie_id FROM clean_movies) GROUP BY movie_id
+"""
+
+USER_PROFILES_SQL = f"""
+WITH {_TAGGED}, by_genre AS ({RATINGS_BY_GENRE_SQL}), rated AS (
+  SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, {_mean(100)} AS avg_rating,
+         min(rating_date) AS first_date, max(rating_date) AS last_date
+  FROM clean_ratings GROUP BY user_id
+), top AS (
+  SELECT user_id, genre AS top_genre FROM (SELECT user_id, genre, count(*) AS n FROM by_genre GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, genre) = 1
+), tagged AS (SELECT user_id, count(*) AS n_tags FROM clean_tags GROUP BY user_id)
+SELECT user_id, coalesce(n_ratings, 0) AS n_ratings, coalesce(n_movies, 0) AS n_movies, avg_rating,
+       first_date, last_date, top_genre, coalesce(n_tags, 0) AS n_tags
+FROM rated FULL JOIN tagged USING (user_id) LEFT JOIN top USING (user_id)
+"""
+
 ORACLES = {
+    "clean_tags": CLEAN_TAGS_SQL,
+    "tag_popularity": TAG_POPULARITY_SQL,
+    "top_tags_by_movie": TOP_TAGS_BY_MOVIE_SQL,
+    "missing_movies": MISSING_MOVIES_SQL,
+    "user_profiles": USER_PROFILES_SQL,
     "clean_ratings": CLEAN_RATINGS_SQL,
     "clean_movies": CLEAN_MOVIES_SQL,
     "cleaning_audit": CLEANING_AUDIT_SQL,

@@ -71,6 +71,10 @@ class LayeredPaths:
     def silver_movies(self) -> str:
         return self._at("silver", "movies")
 
+    @property
+    def silver_tags(self) -> str:
+        return self._at("silver", "tags")
+
     @property
     def top_movies(self) -> str:
         return self._at("gold", "top_movies")

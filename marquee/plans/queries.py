@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import cleaning, genres, movie_stats, profiling
+from marquee.operators import cleaning, genres, movie_stats, profiling, tags, users
 from marquee.plans import exports
 from marquee.plans.layered_job import LayeredPaths, run_layered_job, run_layered_job_from_csv_lines
 from marquee.sources.storage import new_run_folder
@@ -26,6 +26,7 @@ from marquee.sources.tables import (
     GENRE_STATS,
     SILVER_MOVIES,
     SILVER_RATINGS,
+    SILVER_TAGS,
     TOP_BY_GENRE,
     TOP_MOVIES,
     read_csv_lines,
@@ -282,6 +283,48 @@ def genre_expansion_count(spark: SparkSession, folder: str) -> DataFrame:
     return genres.movie_genre_totals(ratings, movies).agg(n_rows.alias("n_rows"))
 
 
+# Tags and users ------------------------------------------------------------
+
+
+def _silver_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return tags.clean_tags(read_raw_tags(spark, folder))
+
+
+def clean_tags(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Silver tags, stored and read back."""
+    path = LayeredPaths(output or new_run_folder(spark, "silver")).silver_tags
+    write_table(_silver_tags(spark, folder), path)
+    return read_table(spark, path, SILVER_TAGS)
+
+
+def tag_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Users, movies and ratings per tag, from the stored silver tags."""
+    return tags.tag_popularity(clean_tags(spark, folder), _silver(spark, folder)[0])
+
+
+def top_tags_by_movie(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return tags.top_tags_by_movie(_silver_tags(spark, folder), _silver(spark, folder)[1], k)
+
+
+def missing_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return tags.missing_movies(_silver(spark, folder)[0], _silver_tags(spark, folder), read_raw_movies(spark, folder))
+
+
+def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    ratings, movies = _silver(spark, folder)
+    return users.user_profiles(ratings, movies, _silver_tags(spark, folder))
+
+
+def predict_ratings(spark: SparkSession, folder: str, cutoff: str = "2023-01-01") -> DataFrame:
+    """Ratings since ``cutoff`` with what the other stored silver ratings let expect."""
+    return users.predict_ratings(clean_ratings(spark, folder), cutoff)
+
+
+def recommend_movies(spark: SparkSession, folder: str, k: int = 10, min_votes: int = 20) -> DataFrame:
+    """Unrated movies for every user of the stored silver ratings."""
+    return users.recommend_movies(clean_ratings(spark, folder), cleaning.clean_movies(read_raw_movies(spark, folder)), k, min_votes)
+
+
 # Exports -------------------------------------------------------------------
 
 
@@ -302,6 +345,15 @@ def export_parquet_codec(
     return exports.export_parquet(spark, _expansion(spark, folder), path, codec)
 
 
+def scan_by_format(
+    spark: SparkSession, folder: str, fmt: str = "csv", output: str | None = None, **options: str
+) -> DataFrame:
+    """The genre expansion exported in a format and read back by the format's name, without a schema."""
+    path = f"{output or new_run_folder(spark, 'exports')}/{fmt}"
+    exports.write_by_format(_expansion(spark, folder), path, fmt, **options)
+    return exports.read_by_format(spark, path, fmt, **options)
+
+
 def format_roundtrip(
     spark: SparkSession, folder: str, formats: Iterable[str] = exports.FORMATS
 ) -> DataFrame:

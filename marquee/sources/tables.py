@@ -72,6 +72,16 @@ SILVER_MOVIES = StructType(
     ]
 )
 
+SILVER_TAGS = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("movie_id", LongType()),
+        StructField("tag", StringType()),
+        StructField("tag_key", StringType()),
+        StructField("tag_date", DateType()),
+    ]
+)
+
 RATINGS_BY_GENRE = StructType(
     [
         StructField("movie_id", LongType()),
