@@ -63,6 +63,10 @@ class LayeredPaths:
     def _at(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
+    @property
+    def movie_versions(self) -> str:
+        return self._at("bronze", "movies")
+
     @property
     def silver_ratings(self) -> str:
         return self._at("silver", "ratings")
@@ -88,6 +92,22 @@ class LayeredPaths:
         return self._at("gold", "top_by_genre")
 
 
+def store_gold(spark: SparkSession, paths: LayeredPaths) -> None:
+    """Replace the three gold tables by what the stored silver tables give."""
+    silver_ratings = read_partitioned(spark, paths.silver_ratings, SILVER_RATINGS)
+    silver_movies = read_table(spark, paths.silver_movies, SILVER_MOVIES)
+
+    # The fact table is reduced once; the three gold tables share the per-movie totals.
+    totals = materialised(rating_totals(silver_ratings))
+    write_table(top_movies_from_totals(totals, silver_movies, ordered=False), paths.top_movies)
+    write_table(
+        genre_popularity_from_totals(totals, silver_movies, ordered=False), paths.genre_stats
+    )
+    write_table(
+        top_movies_by_genre_from_totals(totals, silver_movies, ordered=False), paths.top_by_genre
+    )
+
+
 def run_layered_job(
     spark: SparkSession,
     ratings: DataFrame,
@@ -104,19 +124,7 @@ def run_layered_job(
     paths = LayeredPaths(output_root)
     write_partitioned(clean_ratings(ratings), paths.silver_ratings)
     write_table(clean_movies(movies), paths.silver_movies)
-
-    silver_ratings = read_partitioned(spark, paths.silver_ratings, SILVER_RATINGS)
-    silver_movies = read_table(spark, paths.silver_movies, SILVER_MOVIES)
-
-    # The fact table is reduced once; the three gold tables share the per-movie totals.
-    totals = materialised(rating_totals(silver_ratings))
-    write_table(top_movies_from_totals(totals, silver_movies, ordered=False), paths.top_movies)
-    write_table(
-        genre_popularity_from_totals(totals, silver_movies, ordered=False), paths.genre_stats
-    )
-    write_table(
-        top_movies_by_genre_from_totals(totals, silver_movies, ordered=False), paths.top_by_genre
-    )
+    store_gold(spark, paths)
 
     stored = row_counts(
         {

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, genres, movie_stats, profiling, tags, users
 from marquee.plans import exports
+from marquee.plans.deliveries import add_delivery
 from marquee.plans.layered_job import LayeredPaths, run_layered_job, run_layered_job_from_csv_lines
 from marquee.sources.storage import new_run_folder
 from marquee.sources import csv_lines as csv
@@ -283,6 +284,16 @@ def genre_expansion_count(spark: SparkSession, folder: str) -> DataFrame:
     return genres.movie_genre_totals(ratings, movies).agg(n_rows.alias("n_rows"))
 
 
+def apply_delivery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the ratings and movies, add the delivered CSV lines, and return all ratings with their movies."""
+    paths = LayeredPaths(output or new_run_folder(spark, "deliveries"))
+    add_delivery(spark, read_raw_ratings(spark, folder), read_raw_movies(spark, folder), paths.root)
+    lines = read_csv_lines(spark, folder)
+    add_delivery(spark, csv.parse_ratings_csv(lines), csv.parse_movies_csv(lines), paths.root)
+    stored = read_partitioned(spark, paths.silver_ratings, SILVER_RATINGS)
+    return movie_stats.ratings_with_movies(stored, read_table(spark, paths.silver_movies, SILVER_MOVIES))
+
+
 # Tags and users ------------------------------------------------------------
 
 
