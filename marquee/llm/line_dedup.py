@@ -2,9 +2,10 @@
 
 Short runs of lines are hashed, and of every few neighbouring hashes the smallest is a
 fingerprint, so that every longer run in common has a fingerprint in common.  Each fingerprint
-carries the lines around it.  Its first position is joined with all later ones, each match
-grows both ways as long as the lines agree, and the later lines go.  All steps are Spark's own
-expressions.
+carries the lines around it.  Passages of many words in fewer lines, and whole texts of fewer
+lines than a run, are fingerprints as well.  The first position of each is joined with all later
+ones, each match grows both ways as long as the lines agree, and the later lines go.  All steps
+are Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -14,16 +15,21 @@ from pyspark.sql import functions as F
 
 RUN = 3  # lines in a hashed run
 WINDOW = 3  # neighbouring runs of which one is a fingerprint; at most RUN, so that matches leave no gap
+LONG = 50  # words that make a passage long, however few lines it has
+
+
+def _run(lines: Column, at: Column, n: Column) -> Column:
+    return F.struct(F.xxhash64(F.slice(lines, at + 1, n)).alias("hash"), at.alias("at"), n.alias("n"))
+
 
 def _fingerprints(lines: Column, run: int, window: int) -> Column:
-    """Structs (hash, position) of the runs with the smallest hash of their window.
+    """Structs (hash, at, n) of the runs with the smallest hash of their window.
 
-    ``lines`` are hashes of lines.  Texts with fewer runs than a window have one fingerprint.
+    ``lines`` are hashes of lines.  Texts with fewer runs than a window have one fingerprint,
+    and a text with fewer lines than a run is one itself.
     """
-    runs = F.transform(
-        F.when(F.size(lines) >= run, F.sequence(F.lit(0), F.size(lines) - run)),
-        lambda i: F.struct(F.xxhash64(F.slice(lines, i + 1, run)).alias("hash"), i.alias("at")),
-    )
+    n = F.least(F.size(lines), F.lit(run))
+    runs = F.transform(F.when(n > 0, F.sequence(F.lit(0), F.size(lines) - n)), lambda i: _run(lines, i, n))
     # The runs are bound to a variable, else each window would hash the whole text again.
     return F.transform(
         F.array(runs),
@@ -33,6 +39,24 @@ def _fingerprints(lines: Column, run: int, window: int) -> Column:
     )[0]
 
 
+def _long_passages(lines: Column, words: Column, most: int) -> Column:
+    """Structs (hash, at, n) of runs of up to ``most`` lines that have ``LONG`` words.
+
+    Only those that would be too short without their first or without their last line.  They
+    cover every longer run of up to ``most`` lines.
+    """
+
+    def enough(at: Column, n: int) -> Column:
+        return sum((F.get(words, at + k) for k in range(n)), F.lit(0)) >= LONG
+
+    def of_length(n: int) -> Column:
+        starts = F.when(F.size(lines) >= n, F.sequence(F.lit(0), F.size(lines) - n))
+        least = F.filter(starts, lambda i: enough(i, n) & ~(enough(i, n - 1) & enough(i + 1, n - 1)))
+        return F.coalesce(F.transform(least, lambda i: _run(lines, i, F.lit(n))), F.array())
+
+    return F.concat(*map(of_length, range(1, most + 1)))
+
+
 def _agreeing(a: Column, b: Column) -> Column:
     """How many lines agree from the beginning of both arrays on."""
     both = F.least(F.size(a), F.size(b))
@@ -43,15 +67,18 @@ def _agreeing(a: Column, b: Column) -> Column:
 def repeated_runs(lines: DataFrame, run: int = RUN, window: int = WINDOW) -> DataFrame:
     """Runs of lines that occur earlier: doc_id, text_key, first and upto as line numbers.
 
-    ``lines`` has doc_id, text_key and the array ``hashes``.  Earlier means in a smaller
+    ``lines`` has doc_id, text_key and the arrays ``hashes`` and ``words`` (their number in each line).  Earlier means in a smaller
     doc_id, or further up in the same text.
     """
     reach = window - 1
-    found = lines.select("doc_id", "text_key", "hashes", F.explode(_fingerprints(F.col("hashes"), run, window)).alias("f")).filter("f is not null")
+    short = _long_passages(F.col("hashes"), F.col("words"), run + reach - 1)
+    runs = F.array_union(_fingerprints(F.col("hashes"), run, window), short)
+    found = lines.select("doc_id", "text_key", "hashes", F.explode(runs).alias("f")).filter("f is not null")
     before = F.reverse(F.slice("hashes", F.greatest(F.col("f.at") - reach, F.lit(0)) + 1, F.least(F.col("f.at"), F.lit(reach))))
     places = found.select(
         F.col("f.hash").alias("hash"),
-        F.struct("doc_id", F.col("f.at").alias("at"), "text_key", before.alias("before"), F.slice("hashes", F.col("f.at") + run + 1, reach).alias("after")).alias("place"),
+        F.struct("doc_id", F.col("f.at").alias("at"), "text_key", before.alias("before"), F.slice("hashes", F.col("f.at") + F.col("f.n") + 1, reach).alias("after")).alias("place"),
+        F.col("f.n").alias("n_lines"),
     )
     firsts = places.groupBy(F.col("hash").alias("of")).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     later = places.join(firsts, F.col("hash") == F.col("of")).filter(
@@ -62,7 +89,7 @@ def repeated_runs(lines: DataFrame, run: int = RUN, window: int = WINDOW) -> Dat
         "place.doc_id",
         "place.text_key",
         (F.col("place.at") - _agreeing(F.col("place.before"), F.col("first.before"))).alias("first"),
-        (F.col("place.at") + run + _agreeing(F.col("place.after"), F.col("first.after"))).alias("upto"),
+        (F.col("place.at") + F.col("n_lines") + _agreeing(F.col("place.after"), F.col("first.after"))).alias("upto"),
     ).distinct()
 
 
@@ -71,7 +98,8 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN, window: int = WINDOW)
 
     Returns doc_id, n_lines, n_removed and kept_text.  Lines are equal if they are so without
     outer spaces, tabs and carriage returns.  Every repeated run of ``run + window - 1`` lines
-    is found, shorter ones of at least ``run`` lines where they have a fingerprint.  If parts of
+    or ``LONG`` words is found, others of at least ``run`` lines where they have a fingerprint.
+    A text of fewer than ``run`` lines also goes if it equals an earlier text.  If parts of
     a run have their first positions in different places, up to ``window - 1`` lines at its ends
     may stay.  Runs are judged on the input, and the first of equal lines always stays.  A null text has no lines,
     an empty one a single empty line.  Rows without an id keep all lines, and rows that share
@@ -81,8 +109,9 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN, window: int = WINDOW)
         raise ValueError("window must be between 1 and run")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.split("text", "\n", -1).alias("lines"))
     hashes = F.transform("lines", lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r"))))
+    words = F.transform("lines", lambda line: F.regexp_count(line, F.lit(r"\S+")))
     spans = (
-        repeated_runs(rows.filter("doc_id is not null").select("doc_id", "text_key", hashes.alias("hashes")), run, window)
+        repeated_runs(rows.filter("doc_id is not null").select("doc_id", "text_key", hashes.alias("hashes"), words.alias("words")), run, window)
         .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
         .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", F.col("upto") - 1)))).alias("gone"))
     )

@@ -121,6 +121,20 @@ def test_a_run_shared_with_one_place_goes_entirely(spark):
     assert got == {1: rows[0][1], 2: "c\nd", 3: "e", None: "\n".join(run)}
 
 
+def test_long_passages_and_short_texts_go_however_few_lines_they_have(spark):
+    """Made-up texts: one long line, three lines that are long together, and copies of short texts."""
+    line = " ".join(f"w{i}" for i in range(50))
+    three = [" ".join(f"{k}{i}" for i in range(20)) for k in "xyz"]
+    texts = [
+        *(f"{a}\n{line}\n{b}" for a, b in ("ab", "cd")),
+        *("\n".join([a, *three, b]) for a, b in ("ef", "gh")),
+        "\n".join(["i", *three[:2], "j"]),
+        *["one line", "one line ", "two\nlines", "two\nlines", "a", "lines\ntwo"],
+    ]
+    got = {r.doc_id: r.kept_text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(texts)) | {1: "c\nd", 3: "g\nh", 6: "", 8: ""}
+
+
 def test_base_scores_are_exact_in_one_part_or_several(spark, monkeypatch):
     rows = [(i, t) for i, t, _ in brute.small_documents()]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
