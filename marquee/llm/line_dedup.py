@@ -2,10 +2,9 @@
 
 Short runs of lines are hashed, and of every few neighbouring hashes the smallest is a
 fingerprint, so that every longer run in common has a fingerprint in common.  Each fingerprint
-carries the lines around it.  Passages of many words in fewer lines, and whole texts of fewer
-lines than a run, are fingerprints as well.  The first position of each is joined with all later
-ones, each match grows both ways as long as the lines agree, and the later lines go.  All steps
-are Spark's own expressions.
+is also hashed together with the lines next to it, which covers the ends of a run.  Passages of many words in fewer lines, and whole texts of fewer
+lines than a run, are fingerprints as well.  The first position of each hash is joined with all later
+ones, and the later lines go.  All steps are Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -57,11 +56,16 @@ def _long_passages(lines: Column, words: Column, most: int) -> Column:
     return F.concat(*map(of_length, range(1, most + 1)))
 
 
-def _agreeing(a: Column, b: Column) -> Column:
-    """How many lines agree from the beginning of both arrays on."""
-    both = F.least(F.size(a), F.size(b))
-    differ = F.array_position(F.zip_with(F.slice(a, 1, both), F.slice(b, 1, both), lambda x, y: x == y), False)
-    return F.when(differ > 0, differ.cast("int") - 1).otherwise(both)
+def _with_neighbours(lines: Column, runs: Column, reach: int) -> Column:
+    """The runs, and each with up to ``reach`` lines more before it or after it."""
+    more = [(0, 0), *((k, 0) for k in range(1, reach + 1)), *((0, k) for k in range(1, reach + 1))]
+
+    def grown(r: Column) -> Column:
+        wider = F.array(*(F.struct((r["at"] - before).alias("at"), (r["n"] + before + after).alias("n")) for before, after in more))
+        return F.filter(wider, lambda w: (w["at"] >= 0) & (w["at"] + w["n"] <= F.size(lines)))
+
+    places = F.array_distinct(F.flatten(F.transform(runs, grown)))
+    return F.transform(places, lambda w: _run(lines, w["at"], w["n"]))
 
 
 def repeated_runs(lines: DataFrame, run: int = RUN, window: int = WINDOW) -> DataFrame:
@@ -70,27 +74,17 @@ def repeated_runs(lines: DataFrame, run: int = RUN, window: int = WINDOW) -> Dat
     ``lines`` has doc_id, text_key and the arrays ``hashes`` and ``words`` (their number in each line).  Earlier means in a smaller
     doc_id, or further up in the same text.
     """
-    reach = window - 1
-    short = _long_passages(F.col("hashes"), F.col("words"), run + reach - 1)
-    runs = F.array_union(_fingerprints(F.col("hashes"), run, window), short)
-    found = lines.select("doc_id", "text_key", "hashes", F.explode(runs).alias("f")).filter("f is not null")
-    before = F.reverse(F.slice("hashes", F.greatest(F.col("f.at") - reach, F.lit(0)) + 1, F.least(F.col("f.at"), F.lit(reach))))
-    places = found.select(
-        F.col("f.hash").alias("hash"),
-        F.struct("doc_id", F.col("f.at").alias("at"), "text_key", before.alias("before"), F.slice("hashes", F.col("f.at") + F.col("f.n") + 1, reach).alias("after")).alias("place"),
-        F.col("f.n").alias("n_lines"),
-    )
+    hashes = F.col("hashes")
+    fingerprints = _with_neighbours(hashes, _fingerprints(hashes, run, window), window - 1)
+    runs = F.array_union(fingerprints, _long_passages(hashes, F.col("words"), run + window - 2))
+    found = lines.select("doc_id", "text_key", F.explode(runs).alias("f"))
+    places = found.select(F.col("f.hash").alias("hash"), F.struct("doc_id", F.col("f.at").alias("at"), "text_key").alias("place"), F.col("f.n").alias("n_lines"))
     firsts = places.groupBy(F.col("hash").alias("of")).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     later = places.join(firsts, F.col("hash") == F.col("of")).filter(
         (F.col("place.doc_id") > F.col("first.doc_id"))
         | ((F.col("place.text_key") == F.col("first.text_key")) & (F.col("place.at") > F.col("first.at")))
     )
-    return later.select(
-        "place.doc_id",
-        "place.text_key",
-        (F.col("place.at") - _agreeing(F.col("place.before"), F.col("first.before"))).alias("first"),
-        (F.col("place.at") + F.col("n_lines") + _agreeing(F.col("place.after"), F.col("first.after"))).alias("upto"),
-    ).distinct()
+    return later.select("place.doc_id", "place.text_key", F.col("place.at").alias("first"), (F.col("place.at") + F.col("n_lines")).alias("upto")).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, run: int = RUN, window: int = WINDOW) -> DataFrame:
@@ -99,9 +93,7 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN, window: int = WINDOW)
     Returns doc_id, n_lines, n_removed and kept_text.  Lines are equal if they are so without
     outer spaces, tabs and carriage returns.  Every repeated run of ``run + window - 1`` lines
     or ``LONG`` words is found, others of at least ``run`` lines where they have a fingerprint.
-    A text of fewer than ``run`` lines also goes if it equals an earlier text.  If parts of
-    a run have their first positions in different places, up to ``window - 1`` lines at its ends
-    may stay.  Runs are judged on the input, and the first of equal lines always stays.  A null text has no lines,
+    A text of fewer than ``run`` lines also goes if it equals an earlier text.  Runs are judged on the input, and the first of equal lines always stays.  A null text has no lines,
     an empty one a single empty line.  Rows without an id keep all lines, and rows that share
     an id do not count as each other's repeats.
     """

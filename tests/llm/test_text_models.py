@@ -121,6 +121,17 @@ def test_a_run_shared_with_one_place_goes_entirely(spark):
     assert got == {1: rows[0][1], 2: "c\nd", 3: "e", None: "\n".join(run)}
 
 
+def test_ends_of_runs_go_if_their_parts_occur_earlier_elsewhere(spark):
+    """Every three lines of a run come first in a text of their own, then the run as a whole."""
+    texts = []
+    for k in range(10):
+        run = [f"shared {k} {i}" for i in range(5)]
+        texts += ["\n".join([f"a{k}{i}", *run[i : i + 3], f"b{k}{i}"]) for i in range(3)]
+        texts += ["\n".join([f"c{k}{i}", *run, f"d{k}{i}"]) for i in range(2)]
+    got = {r.doc_id: r.kept_text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()}
+    assert [got[5 * k + 4] for k in range(10)] == [f"c{k}1\nd{k}1" for k in range(10)]
+
+
 def test_long_passages_and_short_texts_go_however_few_lines_they_have(spark):
     """Made-up texts: one long line, three lines that are long together, and copies of short texts."""
     line = " ".join(f"w{i}" for i in range(50))
