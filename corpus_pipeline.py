@@ -14,6 +14,9 @@ from marquee.llm.queries import quality_labels
 from marquee.sources.storage import new_run_folder
 
 
+SHINGLE = 5  # words; shorter ones also link texts that merely share their phrases
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts.  Empty ones are judged as texts without words."""
     ranking = quality_ranking.fit_quality(docs, quality_labels(spark, sf_dir))
@@ -29,7 +32,7 @@ def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id; rows without an id stay."""
-    gone = near_dedup.near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("id"))
+    gone = near_dedup.near_duplicates(docs, length=SHINGLE).filter("not kept").select(F.col("doc_id").alias("id"))
     return docs.join(gone, docs["doc_id"] == F.col("id"), "left_anti")
 
 

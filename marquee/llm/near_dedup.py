@@ -1,6 +1,6 @@
 """Groups of near copies, found with SetSketch registers and confirmed on whole shingle sets.
 
-Each text becomes the set of its distinct two-word shingles, and each set a row of registers
+Each text becomes the set of its distinct shingles, and each set a row of registers
 that hold exponentially spaced, truncated minima.  Equal registers are as frequent as the sets
 are similar, so sets that agree in a whole band of registers are candidates.  Candidates that
 hang together form a cluster.  Inside a cluster the likelihood of the registers, given both set
@@ -39,17 +39,17 @@ BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 500_000
 
 
-def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of all texts, in order of text, and where each text's begin.
+def shingle_sets(texts: list[bytes], length: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of ``length`` words of all texts, in order of text, and where each text's begin.
 
-    ASCII letters count as lower case.  A single word is its own shingle.
+    ASCII letters count as lower case.  A text of fewer words is its own shingle.
     """
     words = pack([text.translate(LOWER) for text in texts])
     hashes = word_hashes(words)
-    starts = window_starts(words, 2)
-    alone = np.flatnonzero(words.counts == 1)
+    starts = window_starts(words, length)
+    alone = np.flatnonzero((words.counts > 0) & (words.counts < length))
     opening = np.concatenate(([0], np.cumsum(words.counts)))
-    values = np.concatenate((window_hashes(hashes, starts, 2), hashes[opening[alone]]))
+    values = np.concatenate((window_hashes(hashes, starts, length), window_hashes(hashes, opening[alone], words.counts[alone])))
     owner = np.concatenate((words.text[starts], alone)).astype(np.int64)
     order = np.lexsort((values, owner))
     values, owner = values[order], owner[order]
@@ -95,10 +95,10 @@ def similarity(a: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray)
     return (middle - np.sqrt(np.maximum(middle**2 - 4 * REGISTERS * same * (u * v) ** 2, 0))) / (2 * REGISTERS * u * v)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Set size, digest of the set and band hashes of every text."""
     for piece in chunks(batches, "text"):
-        values, begin = shingle_sets(as_bytes(piece.column("text")))
+        values, begin = shingle_sets(as_bytes(piece.column("text")), length)
         sizes = np.diff(begin)
         digests = []
         for salt in (1, 2):
@@ -116,13 +116,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _linked(bound: float):
+def _linked(bound: float, length: int):
     """Links between the sets of each cluster in one task: enough of them to connect all."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.select(["cluster", "doc_id", "text"]).sort_by([("cluster", "ascending"), ("doc_id", "ascending")])
         cluster, ids = table.column("cluster").to_numpy(), table.column("doc_id").to_numpy()
-        values, begin = shingle_sets(as_bytes(table.column("text").combine_chunks()))
+        values, begin = shingle_sets(as_bytes(table.column("text").combine_chunks()), length)
         registers, sizes = sketches(values, begin), np.diff(begin)
         _, local = np.unique(values, return_inverse=True)
         marked = np.zeros(local.max(initial=-1) + 1, bool)
@@ -190,18 +190,18 @@ def _meetings(block: Column, blocks: Column) -> Column:
     return F.transform(others, lambda o: F.struct(F.least(o, block).alias("i"), F.greatest(o, block).alias("j")))
 
 
-def near_duplicates(docs: DataFrame, bound: float = 0.8) -> DataFrame:
+def near_duplicates(docs: DataFrame, bound: float = 0.8, length: int = 2) -> DataFrame:
     """Groups of near copies in ``docs`` (doc_id, text).
 
     Returns doc_id, n_shingles, component_id (the smallest id reachable over links) and kept
-    (it is the row's own id).  Two texts are linked if their sets of two-word shingles have a
+    (it is the row's own id).  Two texts are linked if their sets of ``length``-word shingles have a
     similarity of at least ``bound``.  Null and blank texts have no shingles and are linked
     with nothing.  Rows that share an id are one document for linking; rows without an id
     count only for their own text and are kept if no row with an id has the same set.
     """
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = materialised(
-        narrow.mapInArrow(_describe, "doc_id long, n_shingles long, set_a long, set_b long, bands array<bigint>")
+        narrow.mapInArrow(lambda batches: _describe(batches, length), "doc_id long, n_shingles long, set_a long, set_b long, bands array<bigint>")
     )
     key = ["n_shingles", "set_a", "set_b"]
     filled = rows.filter("n_shingles > 0")
@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, bound: float = 0.8) -> DataFrame:
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), tasks)).otherwise(F.xxhash64("cluster", "meeting.i", "meeting.j"))
     compared = placed.join(blocks, "cluster").withColumn("meeting", meeting).select("node", "cluster", task.alias("task"))
     texts = narrow.join(compared, F.col("doc_id") == F.col("node")).select("task", "cluster", "doc_id", "text")
-    links = texts.groupBy("task").applyInArrow(_linked(bound), "a long, b long")
+    links = texts.groupBy("task").applyInArrow(_linked(bound, length), "a long, b long")
     components = connected_components(links)
 
     named = classes.join(components, F.col("class_id") == F.col("node"), "left").select(*key, F.coalesce("component", "class_id").alias("component_id"))

@@ -61,7 +61,7 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id of its group of near copies."""
-    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), length=2)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,6 +116,6 @@ def window_starts(words: Packed, n: int) -> np.ndarray:
     return np.flatnonzero(words.text[: len(words.text) - n + 1] == words.text[n - 1 :])
 
 
-def window_hashes(hashes: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, starts: np.ndarray, n: int | np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``n`` words from each of ``starts``."""
     return _span_hashes(hashes, starts, starts + n)

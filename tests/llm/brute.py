@@ -81,12 +81,12 @@ def exact_groups(rows: list[tuple]) -> dict:
     return {i: (max(g), len(g), i == max(g), sha(t)) for t, g in groups.items() for i in g}
 
 
-def near_components(rows: list[tuple]) -> dict:
+def near_components(rows: list[tuple], length: int = 2) -> dict:
     """doc_id -> (shingles, smallest id reachable over links of similarity 0.8 or more, kept)."""
     sets = {}
     for i, t, *_ in rows:
         w = SPACED.findall((t or "").translate(TO_LOWER))
-        sets[i] = {tuple(w[k : k + 2]) for k in range(max(1, len(w) - 1))} if w else set()
+        sets[i] = {tuple(w[k : k + length]) for k in range(max(1, len(w) - length + 1))} if w else set()
     holders, near = defaultdict(list), {i: i for i in sets}
 
     def root(i):

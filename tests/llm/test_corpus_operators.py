@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marquee.llm import decontamination, exact_dedup, mixing, near_dedup, queries, substring_dedup
 from tests.llm import brute
 
@@ -89,6 +90,19 @@ def test_near_duplicates(docs, rows):
     assert got == brute.near_components(rows)
 
 
+def test_near_duplicates_by_five_words(docs, rows):
+    got = by_id(near_dedup.near_duplicates(docs, length=5), "n_shingles", "component_id", "kept")
+    assert got == brute.near_components(rows, 5)
+
+
+def test_pipeline_keeps_texts_that_are_similar_by_two_words_only(spark):
+    words = [f"w{i}" for i in range(60)]
+    edited = [f"x{i}" if i in (15, 30, 45) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words[1:]))], "doc_id long, text string")
+    assert near_dedup.near_duplicates(docs).filter("kept").count() == 1
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()} == {1, 2}
+
+
 def test_near_duplicates_over_a_table(spark, data_root):
     got = by_id(queries.find_near_duplicates(spark, os.path.join(data_root, "sf0.01")), "n_shingles", "component_id", "kept")
     assert got == brute.near_components(whole(spark, data_root))
