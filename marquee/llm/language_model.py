@@ -136,7 +136,7 @@ def _merge(table: pa.Table) -> pa.Table:
         "n_tokens": [int(counts.sum())],
         "n_words": [len(words)],
         "words": pa.array([words.tobytes()], pa.binary()),
-        "word_counts": pa.array([counts.astype("<u4").tobytes()], pa.binary()),
+        "word_counts": pa.array([counts.astype("<u8").tobytes()], pa.binary()),
         "filter": pa.array([filled.tobytes()], pa.binary()),
     })
 
@@ -155,7 +155,7 @@ def train(docs: DataFrame) -> LanguageModel:
 def _collected(buckets: DataFrame, first: int) -> Part:
     """One column at a time, so that the driver holds little beside the part itself."""
     parts = {}
-    for name, kind in (("words", "<u8"), ("word_counts", "<u4"), ("filter", "u1")):
+    for name, kind in (("words", "<u8"), ("word_counts", "<u8"), ("filter", "u1")):
         blobs = [r[name] for r in sorted(buckets.select("bucket", name).collect())]
         begin = np.cumsum([0, *map(len, blobs)])
         parts[name] = np.frombuffer(b"".join(blobs), kind)
@@ -198,14 +198,14 @@ def _scorer(shared: Broadcast, bits: int, totals: tuple[int, int], last: bool):
                 distinct, at = np.unique(tokens, return_inverse=True)
                 place = np.minimum(np.searchsorted(part.words, distinct), max(len(part.words) - 1, 0))
                 known = part.words[place] == distinct if len(part.words) else np.zeros(len(distinct), bool)
-                counts = np.where(known, part.counts[place] if len(part.words) else 0, 0)[at].astype("<u4")
+                counts = np.where(known, part.counts[place] if len(part.words) else 0, 0)[at].astype("<u8")
                 levels = find_levels(part, bits, pairs)
                 earlier = b"".join(x or b"" for x in piece.column("found").to_pylist())
                 if earlier:
-                    past = np.frombuffer(earlier, [("count", "<u4"), ("level", "u1")])
+                    past = np.frombuffer(earlier, [("count", "<u8"), ("level", "u1")])
                     counts, levels = np.maximum(counts, past["count"]), np.maximum(levels, past["level"])
                 if not last:
-                    records = np.empty(len(counts), [("count", "<u4"), ("level", "u1")])
+                    records = np.empty(len(counts), [("count", "<u8"), ("level", "u1")])
                     records["count"], records["level"] = counts, levels
                     out += [x.tobytes() for x in np.split(records, begin[1:])]
                     continue

@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,6 +167,23 @@ def test_base_scores_are_exact_in_one_part_or_several(spark, monkeypatch):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_counts_beyond_32_bits(spark, monkeypatch):
+    """Three pieces of a corpus, with made-up counts as high as a piece can have them."""
+    most = 2**32 - 1
+    texts = pa.RecordBatch.from_pydict({"text": ["a b c d e f"]})
+    sent = pa.Table.from_batches([*language_model._count(1)(iter([texts]))]).to_pylist()
+    for row in sent:
+        row["word_counts"] = np.full(len(row["words"]) // 8, most, "<u4").tobytes()
+    merged = pa.concat_tables([language_model._merge(pa.Table.from_pylist([row] * 3)) for row in sent])
+    assert min(merged.column("n_words").to_pylist()) > 0
+    buckets = spark.createDataFrame(merged.to_pylist(), language_model._MERGED)
+    model = language_model.LanguageModel(buckets, 1, 21 * most, 7)
+    docs = spark.createDataFrame([("a b c d e f",)], "text string")
+    for size in (1 << 28, 1):
+        monkeypatch.setattr(language_model, "PART_BYTES", size)
+        assert language_model.score(docs, model).first().base_score == pytest.approx(7 * math.log10((3 * most + 1) / (21 * most + 8)))
+
+
 def test_filter_gives_levels_back():
     rng = np.random.default_rng(1)
     pairs = np.unique(rng.integers(0, 1 << 63, 60_000, dtype=np.uint64) * np.uint64(2))
