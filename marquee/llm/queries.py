@@ -9,12 +9,15 @@ from marquee.llm import (
     chat_format,
     decontamination,
     exact_dedup,
+    filter_audit,
     language_model,
+    license_scan,
     line_dedup,
     mixing,
     near_dedup,
     quality_ranking,
     substring_dedup,
+    target_resampling,
     toxicity,
 )
 
@@ -102,6 +105,41 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all documents by their likeness to the benchmark, and the ranks of the tenth drawn."""
+    drawn = target_resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+#: The notices that every scan of licences reports, whatever else is looked for.
+COMMON_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: places of common licence notices, the licences found, and how far they restrict reuse."""
+    found = license_scan.find_licenses(_table(spark, folder, "documents"))
+    common = F.filter("notices", lambda n: n["phrase"].isin(*COMMON_NOTICES))
+
+    def labels(notices: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(f"{notices}.label"))), ",")
+
+    return found.withColumn("common", common).select(
+        "doc_id",
+        "n_words",
+        F.size("common").cast("long").alias("n_base"),
+        F.array_min("common.first_word").alias("first_word"),
+        F.array_max("common.first_word").alias("last_word"),
+        labels("common").alias("base_labels"),
+        labels("notices").alias("labels"),
+        F.col("restriction").alias("score"),
+    )
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of five filters removes at each place of every order."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Per conversation: digests of its turns and learned texts, read back from the training windows.
 

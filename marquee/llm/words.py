@@ -7,6 +7,7 @@ sequences are equal bytes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 4 << 20  # of text handled at a time; one longer text is a chunk of its own
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))  # A-Z to a-z, in UTF-8
+PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER)  # and other ASCII signs to spaces
+
+_SPACE = re.compile(rb"[ \t-\r]")
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[int, np.ndarray] = {}
@@ -51,6 +55,27 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYT
             yield batch.slice(first)
 
 
+def word_lists(text: bytes, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """Words of a text in order, about ``size`` bytes of text at a time."""
+    begin = 0
+    while begin < len(text):
+        gap = _SPACE.search(text, begin + size)
+        end = gap.start() if gap else len(text)
+        yield text[begin:end].split()
+        begin = end
+
+
+def character_spans(text: bytes, table: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a UTF-8 text once ``table`` has made all other bytes spaces.
+
+    Gives the first character of each word, the one after its last, and the byte after its last.
+    """
+    inside = np.concatenate(([False], np.frombuffer(text.translate(table), np.uint8) != 32, [False]))
+    character = np.concatenate(([0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return character[edges[::2]], character[edges[1::2]], edges[1::2]
+
+
 def pack(texts: list[bytes]) -> Packed:
     """Split every text into words and lay them out in one buffer."""
     split = [text.split() for text in texts]
