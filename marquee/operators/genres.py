@@ -268,3 +268,25 @@ def top_by_genre_first_n(
     return first_rows(ranked, order, n).select(
         "position", "genre", "rank_in_genre", "movie_id", "title_clean", "avg_rating", "n_ratings"
     )
+
+
+def genre_trends(clean: DataFrame, movies: DataFrame) -> DataFrame:
+    """Genre popularity by release decade and rating year, with the subtotals over either and both.
+
+    ``all_decades`` and ``all_years`` mark the subtotals, since both columns can be null: movies may lack
+    a year, and ratings a time.  Each movie counts once per row.
+    """
+    per_year = join_catalogue(rating_totals(clean, ["movie_id", "rating_year"]), movies.select("movie_id", "genres", "release_year"))
+    decade = (F.floor(F.col("release_year") / 10) * 10).cast("int")
+    rows = explode_genres(per_year).withColumn("release_decade", decade)
+    sets = [["genre", "release_decade", "rating_year"], ["genre", "release_decade"], ["genre", "rating_year"], ["genre"]]
+    totals = rows.groupingSets(sets, *sets[0]).agg(
+        (F.grouping("release_decade") == 1).alias("all_decades"),
+        (F.grouping("rating_year") == 1).alias("all_years"),
+        F.sum("n_ratings").alias("n"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.sum("rating_sum").alias("rating_sum"),
+    )
+    return totals.select(
+        *sets[0], "all_decades", "all_years", F.col("n").alias("n_ratings"), "n_movies", rounded_mean("rating_sum", "n", MEAN_DIGITS).alias("avg_rating")
+    )

@@ -443,6 +443,81 @@ SELECT user_id, coalesce(n_ratings, 0) AS n_ratings, coalesce(n_movies, 0) AS n_
 FROM rated FULL JOIN tagged USING (user_id) LEFT JOIN top USING (user_id)
 """
 
+_TIMED = """
+SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0
+"""
+
+RATING_HISTORY_SQL = f"""
+SELECT user_id, movie_id, rating, ts AS valid_from, lead(ts) OVER held AS valid_to, lag(rating) OVER held AS previous_rating
+FROM (SELECT user_id, movie_id, ts, max(rating) AS rating FROM ({_TIMED}) GROUP BY ALL)
+WINDOW held AS (PARTITION BY user_id, movie_id ORDER BY ts NULLS FIRST)
+"""
+
+RATING_SESSIONS_SQL = f"""
+WITH starts AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= 1800, true) AS is_start
+  FROM ({_TIMED}) WHERE ts IS NOT NULL
+), numbered AS (SELECT *, sum(CAST(is_start AS INTEGER)) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM starts)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies
+FROM numbered GROUP BY user_id, session
+"""
+
+RATING_SHIFTS_SQL = f"""
+WITH {_SILVER}, days AS (
+  SELECT movie_id, rating_date, count(*) AS n, sum(CAST(rating AS DOUBLE)) AS total
+  FROM clean_ratings WHERE rating_date IS NOT NULL GROUP BY ALL
+), splits AS (
+  SELECT b.movie_id, b.rating_date AS change_date,
+         sum(a.n) FILTER (a.rating_date < b.rating_date) AS n_before, sum(a.total) FILTER (a.rating_date < b.rating_date) AS t_before,
+         sum(a.n) FILTER (a.rating_date >= b.rating_date) AS n_after, sum(a.total) FILTER (a.rating_date >= b.rating_date) AS t_after
+  FROM days a JOIN days b USING (movie_id) GROUP BY ALL
+), shifts AS (
+  SELECT movie_id, change_date, CAST(n_before AS BIGINT) AS n_before, t_before / n_before AS avg_before,
+         CAST(n_after AS BIGINT) AS n_after, t_after / n_after AS avg_after,
+         abs(t_after / n_after - t_before / n_before) * sqrt(n_before * n_after / (n_before + n_after)) AS shift
+  FROM splits WHERE n_before IS NOT NULL AND n_before + n_after >= 50
+)
+SELECT s.* FROM shifts s JOIN (SELECT movie_id, max(shift) AS most FROM shifts GROUP BY movie_id) USING (movie_id)
+WHERE shift > most - 1e-9 QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY change_date) = 1
+"""
+
+RATINGS_WITH_LATEST_TAG_SQL = rf"""
+SELECT r.user_id, r.movie_id, r.rating, r.ts, t.tag, t.ts AS tagged_at
+FROM ({_TIMED}) r LEFT JOIN (SELECT * FROM tags WHERE regexp_matches(tag, '[^{_WHITE}]')) t
+  ON t.user_id = r.user_id AND t.movie_id = r.movie_id AND t.ts <= r.ts
+QUALIFY row_number() OVER (PARTITION BY r.user_id, r.movie_id, r.rating, r.ts ORDER BY t.ts DESC NULLS LAST, t.tag DESC) = 1
+"""
+
+MATCH_DUPLICATE_MOVIES_SQL = rf"""
+WITH {_SILVER}, keyed AS (
+  SELECT movie_id, release_year, regexp_replace(
+           nfc_normalize(trim(regexp_replace(lower(title_clean), '[{_WHITE}]+', ' ', 'g'))), '^(.*), (the|an|a)$', '\2 \1', 's') AS key,
+         (SELECT count(*) FROM clean_ratings r WHERE r.movie_id = m.movie_id) AS n
+  FROM clean_movies m
+)
+SELECT a.movie_id, arg_min(b.movie_id, (-b.n, b.movie_id)) AS main_movie_id, count(*) AS n_ids, CAST(sum(b.n) AS BIGINT) AS n_ratings
+FROM keyed a JOIN keyed b ON a.movie_id = b.movie_id OR (a.release_year = b.release_year AND a.key = b.key AND a.key <> '')
+GROUP BY a.movie_id
+"""
+
+GENRE_TRENDS_SQL = f"""
+WITH {_SILVER}, {_BY_GENRE}, rows AS (
+  SELECT b.*, CAST(release_year // 10 * 10 AS INTEGER) AS release_decade FROM by_genre b JOIN clean_movies m USING (movie_id)
+)
+SELECT genre, release_decade, rating_year, grouping(release_decade) = 1 AS all_decades, grouping(rating_year) = 1 AS all_years,
+       count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, {_mean(100)} AS avg_rating
+FROM rows GROUP BY GROUPING SETS ((genre, release_decade, rating_year), (genre, release_decade), (genre, rating_year), (genre))
+"""
+
+STREAM_TRENDING_MOVIES_SQL = f"""
+WITH {_SILVER}, spans AS (
+  SELECT CAST(rating_date + CAST(i AS INTEGER) AS DATE) AS span_end, movie_id, count(*) AS n_ratings
+  FROM clean_ratings, range(7) AS days(i) WHERE rating_date IS NOT NULL GROUP BY ALL
+), ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY span_end ORDER BY n_ratings DESC, movie_id) AS INTEGER) AS rank FROM spans)
+SELECT span_end, rank, movie_id, title_clean, n_ratings FROM ranked LEFT JOIN clean_movies USING (movie_id) WHERE rank <= 10
+"""
+
 ORACLES = {
     "clean_tags": CLEAN_TAGS_SQL,
     "tag_popularity": TAG_POPULARITY_SQL,
@@ -496,4 +571,11 @@ ORACLES = {
     "stream_genre_popularity": GENRE_POPULARITY_SQL,
     "stream_top_movies": STREAM_TOP_MOVIES_SQL,
     "stream_ratings_by_genre": RATINGS_BY_GENRE_SQL,
+    "rating_history": RATING_HISTORY_SQL,
+    "rating_sessions": RATING_SESSIONS_SQL,
+    "rating_shifts": RATING_SHIFTS_SQL,
+    "ratings_with_latest_tag": RATINGS_WITH_LATEST_TAG_SQL,
+    "match_duplicate_movies": MATCH_DUPLICATE_MOVIES_SQL,
+    "genre_trends": GENRE_TRENDS_SQL,
+    "stream_trending_movies": STREAM_TRENDING_MOVIES_SQL,
 }

@@ -79,6 +79,10 @@ class LayeredPaths:
     def silver_tags(self) -> str:
         return self._at("silver", "tags")
 
+    @property
+    def rejected_ratings(self) -> str:
+        return self._at("quarantine", "ratings")
+
     @property
     def top_movies(self) -> str:
         return self._at("gold", "top_movies")

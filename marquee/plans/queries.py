@@ -14,10 +14,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import cleaning, genres, movie_stats, profiling, tags, users
+from marquee.operators import cleaning, genres, history, movie_stats, profiling, similar, spans, tags, taste, users
 from marquee.plans import exports
 from marquee.plans.deliveries import add_delivery
-from marquee.plans.layered_job import LayeredPaths, run_layered_job, run_layered_job_from_csv_lines
+from marquee.plans.erasure import erase_users
+from marquee.plans.layered_job import LayeredPaths, run_layered_job, run_layered_job_from_csv_lines, store_gold
 from marquee.sources.storage import new_run_folder
 from marquee.sources import csv_lines as csv
 from marquee.streaming import ratings_stream as rs
@@ -294,6 +295,70 @@ def apply_delivery(spark: SparkSession, folder: str, output: str | None = None)
     return movie_stats.ratings_with_movies(stored, read_table(spark, paths.silver_movies, SILVER_MOVIES))
 
 
+def forget_users(spark: SparkSession, folder: str, users: Iterable[int] = (1, 2, 3), output: str | None = None) -> DataFrame:
+    """Store silver, quarantine and gold tables, erase ``users`` from them, and return the row counts."""
+    root = output or new_run_folder(spark, "erasure")
+    paths = LayeredPaths(root)
+    clean_ratings(spark, folder, root)
+    clean_movies(spark, folder, root)
+    clean_tags(spark, folder, root)
+    write_table(cleaning.rejected_ratings(read_raw_ratings(spark, folder)), paths.rejected_ratings)
+    store_gold(spark, paths)
+    return erase_users(spark, root, users)
+
+
+# Ratings in the order of time ----------------------------------------------
+
+
+def rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rating_history(read_raw_ratings(spark, folder))
+
+
+def rating_sessions(spark: SparkSession, folder: str, gap: int = history.GAP_SECONDS) -> DataFrame:
+    return history.rating_sessions(read_raw_ratings(spark, folder), gap)
+
+
+def rating_shifts(spark: SparkSession, folder: str, min_votes: int = 50) -> DataFrame:
+    return history.rating_shifts(_silver(spark, folder)[0], min_votes)
+
+
+def ratings_with_latest_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating with the tag that its user had last given the movie by then."""
+    return history.latest_tags(read_raw_ratings(spark, folder), read_raw_tags(spark, folder))
+
+
+def ratings_over_years(
+    spark: SparkSession, folder: str, years: Iterable[int] = DEFAULT_STATS_YEARS, output: str | None = None
+) -> DataFrame:
+    """Users and rating quantiles of every movie over ``years``, from stored yearly sketches."""
+    path = f"{output or new_run_folder(spark, 'sketches')}/yearly"
+    write_partitioned(spans.yearly_sketches(_silver(spark, folder)[0]), path)
+    return spans.span_statistics(read_partitioned(spark, path, spans.YEARLY_SKETCHES, years))
+
+
+# Movies that belong together -----------------------------------------------
+
+
+def similar_movies(spark: SparkSession, folder: str, k: int = 10, min_votes: int = 20) -> DataFrame:
+    return similar.similar_movies(*_silver(spark, folder), k, min_votes)
+
+
+def match_duplicate_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return similar.match_duplicate_movies(*_silver(spark, folder))
+
+
+def genre_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre popularity by release decade and rating year, with subtotals."""
+    return genres.genre_trends(*_silver(spark, folder))
+
+
+def taste_factors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Vectors of all users and movies, stored and read back."""
+    path = f"{output or new_run_folder(spark, 'taste')}/taste_factors"
+    write_table(taste.taste_factors(_silver(spark, folder)[0]), path)
+    return spark.read.parquet(path)
+
+
 # Tags and users ------------------------------------------------------------
 
 
@@ -498,3 +563,10 @@ def stream_ratings_by_genre(spark: SparkSession, folder: str, output: str | None
     movies = cleaning.clean_movies(read_raw_movies(spark, folder))
     rs.stream_ratings_by_genre(spark, table_path(folder, "ratings"), movies, output, checkpoint)
     return spark.read.schema(RATINGS_BY_GENRE).parquet(output)
+
+
+def stream_trending_movies(spark: SparkSession, folder: str, days: int = 7, k: int = 10, output: str | None = None) -> DataFrame:
+    output, checkpoint = _stream_folders(spark, "stream_trending_movies", output)
+    movies = cleaning.clean_movies(read_raw_movies(spark, folder))
+    rs.stream_trending_movies(spark, table_path(folder, "ratings"), movies, output, checkpoint, days, k)
+    return rs.latest_trending_movies(spark, output)

@@ -45,3 +45,9 @@ def materialised(df: DataFrame) -> DataFrame:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; it outlives the DataFrames read from it."""
     return f"{shared_root(spark)}/marquee/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the storage that ``path`` names."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)

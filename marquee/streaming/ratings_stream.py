@@ -27,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -47,6 +47,8 @@ CHANGELOG = "movie_id bigint, n_ratings bigint, rating_sum double, batch_id bigi
 GENRE_CHANGELOG = (
     "genre string, movie_id bigint, n_ratings bigint, rating_sum double, batch_id bigint"
 )
+DAY_CHANGELOG = "rating_date date, movie_id bigint, n_ratings bigint, rating_sum double, batch_id bigint"
+TRENDING = "span_end date, rank int, movie_id bigint, title_clean string, n_ratings bigint, batch_id bigint"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -182,6 +184,7 @@ def publish_updates(
     available_now: bool = True,
     compact: Callable[[SparkSession, str], int] | None = None,
     compact_every: int = 0,
+    then: Callable[[SparkSession, int], None] | None = None,
 ) -> StreamingQuery:
     """Run an update-mode aggregate, writing each batch's updated rows to ``changelog/batch_id=N``.
 
@@ -189,10 +192,13 @@ def publish_updates(
     With ``compact`` and a positive ``compact_every``, every ``compact_every``-th
     batch also writes a snapshot after publishing, so reads of a long-running
     stream stay bounded by the keys and the batches since the last snapshot.
+    ``then`` runs after each published batch, to derive tables from it.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+        if then is not None:
+            then(batch.sparkSession, batch_id)
         if compact is not None and compact_every > 0 and (batch_id + 1) % compact_every == 0:
             compact(batch.sparkSession, changelog)
 
@@ -397,3 +403,69 @@ def stream_ratings_by_genre(
         "movie_id", "user_id", "rating", "rating_date", "rating_year", "genres", "genre"
     )
     return append_to_files(expanded, output, checkpoint, available_now=available_now)
+
+
+def _span_ends(days: int):
+    """One row for each span of ``days`` days that holds ``rating_date``, by its last day."""
+    return F.explode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda i: F.date_add("rating_date", i)))
+
+
+def trending_movies(daily: DataFrame, movies: DataFrame, days: int = 7, k: int = 10, spans: DataFrame | None = None) -> DataFrame:
+    """The ``k`` most rated movies of every span of ``days`` days, or only of ``spans`` (span_end).
+
+    ``daily`` has one row per day and movie.  Ties go to the smaller id.
+    """
+    counted = daily.select(_span_ends(days).alias("span_end"), "movie_id", "n_ratings")
+    if spans is not None:
+        counted = counted.join(spans, "span_end", "left_semi")
+    totals = counted.groupBy("span_end", "movie_id").agg(F.sum("n_ratings").alias("n_ratings"))
+    order = Window.partitionBy("span_end").orderBy(F.desc("n_ratings"), "movie_id")
+    top = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.join(movies.select("movie_id", "title_clean"), "movie_id", "left").select(
+        "span_end", "rank", "movie_id", "title_clean", "n_ratings"
+    )
+
+
+def stream_trending_movies(
+    spark: SparkSession,
+    source: str,
+    movies: DataFrame,
+    output: str,
+    checkpoint: str,
+    days: int = 7,
+    k: int = 10,
+    available_now: bool = True,
+    compact_every: int = 0,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Keep the most rated movies of every span of ``days`` days current while ratings arrive.
+
+    The state counts ratings by day and movie.  Each batch then publishes the lists of the spans that it
+    changed, however old they are, under ``output/spans``.
+    """
+    catalogue = materialised(movies.select("movie_id", "title_clean"))
+    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS, max_files))
+    keys, changelog = ["rating_date", "movie_id"], f"{output}/days"
+
+    def publish_spans(session: SparkSession, batch_id: int) -> None:
+        changed = session.read.parquet(f"{changelog}/batch_id={batch_id}").select(_span_ends(days).alias("span_end")).distinct()
+        daily = _latest(session, changelog, DAY_CHANGELOG, keys)
+        top = trending_movies(daily, catalogue, days, k, changed)
+        top.write.mode("overwrite").parquet(f"{output}/spans/batch_id={batch_id}")
+
+    return publish_updates(
+        _totals_of(cleaned.where(F.col("rating_date").isNotNull()), keys),
+        changelog,
+        checkpoint,
+        available_now,
+        lambda session, path: compact_changelog(session, path, DAY_CHANGELOG, keys),
+        compact_every,
+        publish_spans,
+    )
+
+
+def latest_trending_movies(spark: SparkSession, output: str) -> DataFrame:
+    """The most recently published list of every span."""
+    lists = spark.read.schema(TRENDING).parquet(f"{output}/spans")
+    newest = F.max("batch_id").over(Window.partitionBy("span_end"))
+    return lists.withColumn("newest", newest).where(F.col("batch_id") == F.col("newest")).drop("batch_id", "newest")

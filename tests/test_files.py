@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import exports, queries
@@ -183,3 +184,26 @@ def test_stored_results_replace_those_of_an_earlier_run(spark, scratch, data_roo
         source = os.path.join(data_root, folder)
         for query in (queries.clean_ratings, queries.clean_movies, queries.top_movies_by_genre, queries.export_csv):
             assert query(spark, source, output=output).count() == query(spark, source).count()
+
+
+def test_footprint_gives_the_sizes_of_the_data_files(spark, scratch):
+    root = _fresh(scratch)
+    for name, n in (("some", 5000), ("none", 0)):
+        spark.range(n).repartition(3).write.partitionBy().parquet(f"{root}/{name}")
+    spark.range(10).withColumn("part", F.col("id") % 2).write.partitionBy("part").parquet(f"{root}/parted")
+    got = {r.table_name: r for r in exports.storage_footprint(spark, {n: f"{root}/{n}" for n in ("some", "none", "parted")}).collect()}
+    for name, found in got.items():
+        files = [os.path.join(d, f) for d, _, names in os.walk(f"{root}/{name}") for f in names if f.startswith("part-")]
+        size = sum(map(os.path.getsize, files))
+        assert (found.n_files, found.size_bytes) == (len(files), size) and size > 0
+        assert found.size_mib == round(size / 2**20, 3)
+
+
+def test_retained_rows_are_released_after_a_failure(spark):
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before = held().size()
+    with pytest.raises(ValueError, match="made up"):
+        with exports.retained(spark.range(100).selectExpr("id * 7 AS seven")) as rows:
+            assert rows.count() == 100 and rows.is_cached and held().size() == before + 1
+            raise ValueError("made up for this test")
+    assert not rows.is_cached and held().size() == before

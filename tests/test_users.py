@@ -55,6 +55,24 @@ def test_recommendations_are_the_best_unrated_movies(spark, folder):
         assert [p for *_, p in found] == sorted((p for *_, p in found), reverse=True)
 
 
+def test_recommended_movies_are_worth_more_than_what_users_could_pick(spark, folder):
+    clean, movies = queries.clean_ratings(spark, folder), queries.clean_movies(spark, folder)
+    able = users.rating_totals(clean).where("n_ratings >= 20").join(movies, "movie_id", "left_semi").collect()
+    worth = {r.movie_id: r.rating_sum / r.n_ratings for r in able}
+    rated, picked = defaultdict(set), defaultdict(list)
+    for user, movie in clean.select("user_id", "movie_id").collect():
+        rated[user].add(movie)
+    for r in queries.recommend_movies(spark, folder).collect():
+        picked[r.user_id].append(worth[r.movie_id])
+    gained, possible = [], []
+    for user, own in rated.items():
+        left = sorted((w for m, w in worth.items() if m not in own), reverse=True)
+        if len(left) > 10:
+            gained.append(np.mean(picked[user]) - np.mean(left))
+            possible.append(np.mean(left[:10]) - np.mean(left))
+    assert len(gained) > 100 and np.mean(gained) >= 0.5 * np.mean(possible) > 0
+
+
 def test_nobody_to_predict_or_recommend_for(spark, folder):
     clean, movies = queries.clean_ratings(spark, folder), queries.clean_movies(spark, folder)
     assert users.recommend_movies(clean.limit(0), movies).count() == 0
