@@ -4,9 +4,9 @@ Words are counted exactly.  Counts of word pairs are rounded down to powers of t
 is put into the filter once for every level up to its own; probing the levels one after the
 other gives the count back.  A pair that is not there falls back on the frequency of its word.
 
-The counts are spread over buckets of the hash range.  Workers get them in parts of at most
-``PART_BYTES``.  With several parts the texts pass once for each, and what a part has found
-travels with them.
+The counts are spread over buckets of the hash range and broadcast in parts of about
+``PART_BYTES``, so that neither the driver nor a worker holds more at a time.  Workers look up a
+stretch of texts in one part after the other.
 """
 
 from __future__ import annotations
@@ -23,16 +23,20 @@ from pyspark.sql import functions as F
 from marquee.llm.words import LOWER, as_bytes, chunks, mixed, pack, word_hashes
 from marquee.sources.storage import materialised
 
-PART_BYTES = 256 << 20  # of counts broadcast at a time
+PART_BYTES = 64 << 20  # of counts that the driver or a worker holds at a time
 ENTRY_BITS = 8  # of the filter for each pair and level
 PROBES = 4  # bits set for each pair and level; about one in forty absent pairs seems present
 PAIR_WEIGHT = 0.2  # of the pair's own frequency against that of its word alone
 
-PIECE_BYTES = 1 << 20  # of texts scored at a time, beside a part
+HELD_BYTES = 32 << 20  # of texts looked up in each part before the next is opened
+PIECE_BYTES = 1 << 20  # of texts handled at a time
+MANY = 255  # counts from here on are stored apart from the others, which take one byte
 
 _END = np.uint64(0x5DEECE66D1234567)  # stands after the last word of a text, and before the first
 _SENT = "bucket long, words binary, word_counts binary, pairs binary, pair_counts binary"
-_MERGED = "bucket long, n_tokens long, n_words long, words binary, word_counts binary, filter binary"
+_PARTS = ("words", "few", "many", "filter")
+_MERGED = f"bucket long, n_tokens long, n_words long, {', '.join(f'{c} binary' for c in _PARTS)}"
+ADDED = ("n_tokens", "n_known", "base_score", "score")
 _RESULT = "struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double>"
 
 
@@ -46,11 +50,17 @@ class LanguageModel(NamedTuple):
 
 
 class Part(NamedTuple):
-    """Counts of the buckets from ``first`` on; ``begin`` has where each one's filter begins."""
+    """Counts of some buckets, with the words in order.
 
-    first: int
+    ``many`` has the counts of the words at ``many_at``, where ``few`` is ``MANY``.  ``slots`` has each
+    bucket's place in the part, or -1, and ``begin`` where the filter of each place begins.
+    """
+
+    slots: np.ndarray
     words: np.ndarray
-    counts: np.ndarray
+    few: np.ndarray
+    many_at: np.ndarray
+    many: np.ndarray
     begin: np.ndarray
     filter: np.ndarray
 
@@ -113,8 +123,8 @@ def build_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def find_levels(part: Part, bits: int, pairs: np.ndarray) -> np.ndarray:
     """The level of each pair, 0 for those that are not in the part's filters."""
-    at = _bucket(pairs, bits) - part.first
-    left = np.flatnonzero((at >= 0) & (at < len(part.begin) - 1))
+    at = part.slots[_bucket(pairs, bits)]
+    left = np.flatnonzero(at >= 0)
     begin = part.begin[at[left]]
     size = (part.begin[at[left] + 1] - begin) * 8
     levels = np.zeros(len(pairs), np.uint8)
@@ -128,6 +138,18 @@ def find_levels(part: Part, bits: int, pairs: np.ndarray) -> np.ndarray:
     return levels
 
 
+def find_counts(part: Part, tokens: np.ndarray) -> np.ndarray:
+    """The exact count of each token, 0 for those that the part lacks."""
+    if not len(part.words):
+        return np.zeros(len(tokens), "<u8")
+    distinct, at = np.unique(tokens, return_inverse=True)
+    place = np.minimum(np.searchsorted(part.words, distinct), len(part.words) - 1)
+    counts = np.where(part.words[place] == distinct, part.few[place], 0).astype("<u8")
+    often = counts == MANY
+    counts[often] = part.many[np.searchsorted(part.many_at, place[often])]
+    return counts[at]
+
+
 def _merge(table: pa.Table) -> pa.Table:
     words, counts = _summed(table, "word")
     filled = build_filter(*_summed(table, "pair"))
@@ -135,9 +157,9 @@ def _merge(table: pa.Table) -> pa.Table:
         "bucket": [table.column("bucket")[0].as_py()],
         "n_tokens": [int(counts.sum())],
         "n_words": [len(words)],
-        "words": pa.array([words.tobytes()], pa.binary()),
-        "word_counts": pa.array([counts.astype("<u8").tobytes()], pa.binary()),
-        "filter": pa.array([filled.tobytes()], pa.binary()),
+    } | {
+        name: pa.array([x.tobytes()], pa.binary())
+        for name, x in zip(_PARTS, (words, np.minimum(counts, MANY).astype("u1"), counts[counts >= MANY].astype("<u8"), filled))
     })
 
 
@@ -152,28 +174,26 @@ def train(docs: DataFrame) -> LanguageModel:
     return LanguageModel(buckets, bits, n_tokens or 0, n_words or 0)
 
 
-def _collected(buckets: DataFrame, first: int) -> Part:
-    """One column at a time, so that the driver holds little beside the part itself."""
-    parts = {}
-    for name, kind in (("words", "<u8"), ("word_counts", "<u8"), ("filter", "u1")):
-        blobs = [r[name] for r in sorted(buckets.select("bucket", name).collect())]
-        begin = np.cumsum([0, *map(len, blobs)])
-        parts[name] = np.frombuffer(b"".join(blobs), kind)
-    return Part(first, parts["words"], parts["word_counts"], begin, parts["filter"])
+def _parts(model: LanguageModel) -> Iterator[list[tuple]]:
+    """The model's buckets, as many at a time as ``PART_BYTES`` allows; the driver fetches them one task after the other."""
+    part, size = [], 0
+    for row in model.buckets.select("bucket", *_PARTS).toLocalIterator():
+        n = sum(map(len, row[1:]))
+        if part and size + n > PART_BYTES:
+            yield part
+            part, size = [], 0
+        part.append(tuple(row))
+        size += n
+    yield part
 
 
-def _parts(model: LanguageModel) -> Iterator[Part]:
-    """The model's counts, as many buckets at a time as ``PART_BYTES`` allows."""
-    size = sum(F.octet_length(c) for c in ("words", "word_counts", "filter"))
-    sizes = dict(sorted(tuple(r) for r in model.buckets.select("bucket", size).collect()))
-    groups: list[list[int]] = [[]]
-    for bucket, n in sizes.items():
-        if groups[-1] and sum(sizes[b] for b in groups[-1]) + n > PART_BYTES:
-            groups.append([])
-        groups[-1].append(bucket)
-    for group in groups:
-        chosen = F.col("bucket").between(group[0], group[-1]) if group else F.lit(False)
-        yield _collected(model.buckets.filter(chosen), group[0] if group else 0)
+def open_part(buckets: list[tuple], bits: int) -> Part:
+    """Arrays over the buckets that are broadcast together."""
+    buckets = sorted(buckets)
+    slots = np.full(1 << bits, -1)
+    slots[[b[0] for b in buckets]] = np.arange(len(buckets))
+    words, few, many, filled = (np.frombuffer(b"".join(b[i] for b in buckets), kind) for i, kind in enumerate(("<u8", "u1", "<u8", "u1"), 1))
+    return Part(slots, words, few, np.flatnonzero(few == MANY), many, np.cumsum([0, *(len(b[4]) for b in buckets)]), filled)
 
 
 def _probabilities(model: tuple[int, int], counts: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,38 +206,33 @@ def _probabilities(model: tuple[int, int], counts: np.ndarray, levels: np.ndarra
     return np.log10(alone), np.log10(joint)
 
 
-def _scorer(shared: Broadcast, bits: int, totals: tuple[int, int], last: bool):
-    """Arrow function over texts and what earlier parts found: a count and a level for each token."""
-
-    def run(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        part = shared.value
-        for texts, found in columns:
-            out = []
-            for piece in chunks([pa.RecordBatch.from_arrays([texts, found], names=["text", "found"])], "text", PIECE_BYTES):
-                tokens, pairs, begin = _tokens(as_bytes(piece.column("text")))
-                distinct, at = np.unique(tokens, return_inverse=True)
-                place = np.minimum(np.searchsorted(part.words, distinct), max(len(part.words) - 1, 0))
-                known = part.words[place] == distinct if len(part.words) else np.zeros(len(distinct), bool)
-                counts = np.where(known, part.counts[place] if len(part.words) else 0, 0)[at].astype("<u8")
-                levels = find_levels(part, bits, pairs)
-                earlier = b"".join(x or b"" for x in piece.column("found").to_pylist())
-                if earlier:
-                    past = np.frombuffer(earlier, [("count", "<u8"), ("level", "u1")])
-                    counts, levels = np.maximum(counts, past["count"]), np.maximum(levels, past["level"])
-                if not last:
-                    records = np.empty(len(counts), [("count", "<u8"), ("level", "u1")])
-                    records["count"], records["level"] = counts, levels
-                    out += [x.tobytes() for x in np.split(records, begin[1:])]
-                    continue
-                alone, joint = _probabilities(totals, counts, levels)
-                sums = [np.add.reduceat(x, begin) for x in ((counts > 0).astype(np.int64), alone, joint)]
-                lengths = np.diff(np.append(begin, len(tokens)))
-                out += [dict(zip(("n_tokens", "n_known", "base_score", "score"), row)) for row in zip(lengths.tolist(), *(x.tolist() for x in sums))]
-            kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-            yield pa.array(out, kind if last else pa.binary())
-
-    run.__annotations__ = {"columns": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, _RESULT if last else "binary")
+def _scorer(parts: list[Broadcast], bits: int, totals: tuple[int, int]):
+    """Arrow function over texts; a worker opens one part at a time."""
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        opened, part = -1, None
+        for texts in columns:
+            rows = [np.zeros((4, 0))]
+            for held in chunks([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", HELD_BYTES):
+                pieces = [_tokens(as_bytes(piece.column("text"))) for piece in chunks([held], "text", PIECE_BYTES) if piece.num_rows]
+                found = [(np.zeros(len(tokens), "<u8"), np.zeros(len(tokens), "u1")) for tokens, *_ in pieces]
+                for i, shared in enumerate(parts):
+                    if i != opened:
+                        part = None  # before the next takes its place
+                        opened, part = i, open_part(shared.value, bits)
+                        vars(shared).pop("_value", None)  # which the broadcast would keep beside it
+                    for (tokens, pairs, _), (counts, levels) in zip(pieces, found):
+                        np.maximum(counts, find_counts(part, tokens), out=counts)
+                        np.maximum(levels, find_levels(part, bits, pairs), out=levels)
+                for (tokens, _, begin), (counts, levels) in zip(pieces, found):
+                    sums = [np.add.reduceat(x, begin) for x in ((counts > 0).astype(np.int64), *_probabilities(totals, counts, levels))]
+                    rows.append(np.array([np.diff(np.append(begin, len(tokens))), *sums]))
+            columns_out = np.concatenate(rows, axis=1)
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+            yield pa.StructArray.from_arrays([pa.array(c).cast(kind) for c, kind in zip(columns_out, kinds)], list(ADDED))
+
+    run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, _RESULT).asNondeterministic()
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -225,16 +240,10 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``n_known`` counts the tokens that the model has seen.  ``base_score`` is the logarithm
     (base 10) of the text's probability from exact word counts, each with one added, and
-    ``score`` that of the two-word model.  Columns of these names are replaced.
+    ``score`` that of the two-word model.  Columns of these names are replaced.  Repeated rows are
+    scored alike; in learning, each counts.
     """
-    names = ("n_tokens", "n_known", "base_score", "score")
-    out = docs.drop(*names).withColumn("_found", F.lit(None).cast("binary"))
-    shared = None
-    for part in map(docs.sparkSession.sparkContext.broadcast, _parts(model)):
-        if shared is not None:
-            found = _scorer(shared, model.bits, (model.n_tokens, model.n_words), False)
-            out = materialised(out.withColumn("_found", found("text", "_found")))
-        shared = part
-    final = _scorer(shared, model.bits, (model.n_tokens, model.n_words), True)
-    out = out.withColumn("_found", final("text", "_found"))
-    return out.withColumns({name: F.col(f"_found.{name}") for name in names}).drop("_found")
+    parts = [docs.sparkSession.sparkContext.broadcast(part) for part in _parts(model)]
+    found = _scorer(parts, model.bits, (model.n_tokens, model.n_words))("text")
+    out = docs.drop(*ADDED).withColumn("_found", found)
+    return out.withColumns({name: F.col(f"_found.{name}") for name in ADDED}).drop("_found")

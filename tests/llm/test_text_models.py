@@ -156,7 +156,7 @@ def test_base_scores_are_exact_in_one_part_or_several(spark, monkeypatch):
     model = language_model.train(docs.filter("doc_id % 3 <> 0"))
     assert (model.n_tokens, model.n_words) == (total, len(counts))
     scores = []
-    for size in (1 << 28, 400_000):
+    for size in (1 << 28, 400_000, 1000):
         monkeypatch.setattr(language_model, "PART_BYTES", size)
         got = {r.doc_id: r for r in language_model.score(docs, model).collect()}
         for i, own in tokens.items():
@@ -165,6 +165,8 @@ def test_base_scores_are_exact_in_one_part_or_several(spark, monkeypatch):
             assert got[i].base_score == pytest.approx(base) and got[i].score < 0
         scores.append([got[i].score for i in sorted(got)])
     assert scores[0] == pytest.approx(scores[1])
+    assert scores[0] == pytest.approx(scores[2])
+    assert len([*language_model._parts(model)]) > 3
 
 
 def test_counts_beyond_32_bits(spark, monkeypatch):
@@ -189,7 +191,7 @@ def test_filter_gives_levels_back():
     pairs = np.unique(rng.integers(0, 1 << 63, 60_000, dtype=np.uint64) * np.uint64(2))
     counts = rng.geometric(0.3, len(pairs) // 2)
     bits = language_model.build_filter(pairs[::2][: len(counts)], counts)
-    part = language_model.Part(0, np.zeros(0, "<u8"), np.zeros(0, "<u4"), np.array([0, len(bits)]), bits)
+    part = language_model.open_part([(0, b"", b"", b"", bits.tobytes())], 1)
     # Two buckets, of which the part has the lower one: one filter serves its half of the hashes.
     low = pairs < np.uint64(1 << 63)
     levels = language_model.find_levels(part, 1, pairs)
