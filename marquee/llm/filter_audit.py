@@ -26,7 +26,7 @@ from marquee.sources.storage import materialised
 
 FILTERS = "ABCDE"  # short, repetitive, shouting, signs, repeated elsewhere
 
-RANGE_BYTES = 32 << 20  # of different texts that may share a prefix before it is lengthened
+RANGE_BYTES = 32 << 20  # of text that may share a prefix before it is lengthened, or a task's share if that is less
 HELD_BYTES = 32 << 20  # of text in the trie of a task that collects its own copies
 PREFIX = 8  # bytes at first; each step takes four times as many
 
@@ -159,15 +159,15 @@ def _prefix(length: int) -> Column:
     return F.xxhash64(F.substring("text", 1, length))
 
 
-def _full_prefixes(texts: DataFrame) -> tuple[int, list[DataFrame]]:
-    """Bytes of all texts, and for each prefix length the prefixes with too many different ones."""
+def _full_prefixes(texts: DataFrame, tasks: int) -> tuple[int, list[DataFrame]]:
+    """Bytes of all texts, and for each prefix length the prefixes with too much different text for one task."""
     total, full, length = 0, [], PREFIX
     while True:
         size = F.sum(F.octet_length("text"))
         differ = F.min("digest") != F.max("digest")
         sizes = materialised(texts.groupBy(_prefix(length).alias("prefix")).agg(size.alias("size"), differ.alias("differ")))
         total = total or sizes.agg(F.sum("size")).first()[0] or 0
-        more = sizes.filter((F.col("size") > RANGE_BYTES) & F.col("differ")).select("prefix")
+        more = sizes.filter((F.col("size") > min(RANGE_BYTES, total // tasks)) & F.col("differ")).select("prefix")
         if more.isEmpty():
             return total, full
         full.append(more)
@@ -178,18 +178,18 @@ def _full_prefixes(texts: DataFrame) -> tuple[int, list[DataFrame]]:
 def first_of_text(docs: DataFrame) -> DataFrame:
     """The smallest doc_id of every different text, with a digest of the text: doc_id, digest.
 
-    Rows without an id come after all others.  The prefixes that are broadcast each hold more than
-    ``RANGE_BYTES`` of text, which bounds their number.
+    Rows without an id come after all others.  The prefixes that are broadcast each hold more than a
+    task's share of the text or ``RANGE_BYTES``, which bounds their number.
     """
     raw = F.coalesce("text", F.lit(""))
     texts = docs.select(raw.cast("binary").alias("text"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(raw).alias("digest"))
-    total, full = _full_prefixes(texts)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total, full = _full_prefixes(texts, tasks)
     dealt = texts.mapInArrow(_collapse, "text binary, doc_id long, digest long").withColumn("range", _prefix(PREFIX))
     for i, prefixes in enumerate(full, 1):
         longer = F.when(F.col("prefix").isNotNull(), _prefix(PREFIX * 4**i)).otherwise(F.col("range"))
         dealt = dealt.join(F.broadcast(prefixes), F.col("range") == F.col("prefix"), "left").withColumn("range", longer).drop("prefix")
-    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // RANGE_BYTES)
-    return dealt.repartition(tasks, "range").select("text", "doc_id", "digest").mapInArrow(_first, "doc_id long, digest long")
+    return dealt.repartition(max(tasks, total // RANGE_BYTES), "range").select("text", "doc_id", "digest").mapInArrow(_first, "doc_id long, digest long")
 
 
 def _alone(limits: Limits):
