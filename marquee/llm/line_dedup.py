@@ -2,9 +2,13 @@
 
 Short runs of lines are hashed, and of every few neighbouring hashes the smallest is a
 fingerprint, so that every longer run in common has a fingerprint in common.  Each fingerprint
-is also hashed together with the lines next to it, which covers the ends of a run.  Passages of many words in fewer lines, and whole texts of fewer
-lines than a run, are fingerprints as well.  The first position of each hash is joined with all later
-ones, and the later lines go.  All steps are Spark's own expressions.
+is also hashed together with the lines next to it, which covers the ends of a run.  Passages of
+many words in fewer lines, and whole texts of fewer lines than a run, are fingerprints as well.  The
+first position of each hash is joined with all later ones, and the later lines go.  All steps are
+Spark's own expressions.
+
+A run is kept as one number, its first line and its length, until it is hashed: repeats among
+numbers are found in linear time, so texts may have any number of lines.
 """
 
 from __future__ import annotations
@@ -17,66 +21,84 @@ WINDOW = 3  # neighbouring runs of which one is a fingerprint; at most RUN, so t
 LONG = 50  # words that make a passage long, however few lines it has
 
 
-def _run(lines: Column, at: Column, n: Column) -> Column:
-    return F.struct(F.xxhash64(F.slice(lines, at + 1, n)).alias("hash"), at.alias("at"), n.alias("n"))
+_LENGTHS = 1 << 16  # more than the lines in any hashed run
+
+
+def _place(at: Column, n: Column | int) -> Column:
+    """A run as one number; an earlier run is a smaller one."""
+    return at.cast("long") * _LENGTHS + n
+
+
+def _first_line(place: Column) -> Column:
+    return F.floor(place / _LENGTHS).cast("int")
+
+
+def _length(place: Column) -> Column:
+    return (place % _LENGTHS).cast("int")
+
+
+def _hash(lines: Column, at: Column, n: Column) -> Column:
+    return F.xxhash64(F.slice(lines, at + 1, n))
 
 
 def _fingerprints(lines: Column, run: int, window: int) -> Column:
-    """Structs (hash, at, n) of the runs with the smallest hash of their window.
+    """Places of the runs with the smallest hash of their window.
 
     ``lines`` are hashes of lines.  Texts with fewer runs than a window have one fingerprint,
     and a text with fewer lines than a run is one itself.
     """
     n = F.least(F.size(lines), F.lit(run))
-    runs = F.transform(F.when(n > 0, F.sequence(F.lit(0), F.size(lines) - n)), lambda i: _run(lines, i, n))
+    starts = F.when(n > 0, F.sequence(F.lit(0), F.size(lines) - n))
+    runs = F.transform(starts, lambda i: F.struct(_hash(lines, i, n).alias("hash"), _place(i, n).alias("place")))
     # The runs are bound to a variable, else each window would hash the whole text again.
-    return F.transform(
+    smallest = F.transform(
         F.array(runs),
-        lambda r: F.array_distinct(
-            F.transform(F.sequence(F.lit(0), F.greatest(F.size(r) - window, F.lit(0))), lambda i: F.array_min(F.slice(r, i + 1, window)))
+        lambda r: F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(r) - window, F.lit(0))), lambda i: F.array_min(F.slice(r, i + 1, window))["place"]
         ),
     )[0]
+    return F.array_distinct(smallest)
 
 
-def _long_passages(lines: Column, words: Column, most: int) -> Column:
-    """Structs (hash, at, n) of runs of up to ``most`` lines that have ``LONG`` words.
+def _long_passages(lines: Column, words: Column, most: int, long: int) -> Column:
+    """Places of the runs of up to ``most`` lines that have ``long`` words.
 
     Only those that would be too short without their first or without their last line.  They
     cover every longer run of up to ``most`` lines.
     """
 
     def enough(at: Column, n: int) -> Column:
-        return sum((F.get(words, at + k) for k in range(n)), F.lit(0)) >= LONG
+        return sum((F.get(words, at + k) for k in range(n)), F.lit(0)) >= long
 
     def of_length(n: int) -> Column:
         starts = F.when(F.size(lines) >= n, F.sequence(F.lit(0), F.size(lines) - n))
         least = F.filter(starts, lambda i: enough(i, n) & ~(enough(i, n - 1) & enough(i + 1, n - 1)))
-        return F.coalesce(F.transform(least, lambda i: _run(lines, i, F.lit(n))), F.array())
+        return F.coalesce(F.transform(least, lambda i: _place(i, n)), F.array().cast("array<bigint>"))
 
     return F.concat(*map(of_length, range(1, most + 1)))
 
 
-def _with_neighbours(lines: Column, runs: Column, reach: int) -> Column:
+def _with_neighbours(lines: Column, places: Column, reach: int) -> Column:
     """The runs, and each with up to ``reach`` lines more before it or after it."""
     more = [(0, 0), *((k, 0) for k in range(1, reach + 1)), *((0, k) for k in range(1, reach + 1))]
 
-    def grown(r: Column) -> Column:
-        wider = F.array(*(F.struct((r["at"] - before).alias("at"), (r["n"] + before + after).alias("n")) for before, after in more))
-        return F.filter(wider, lambda w: (w["at"] >= 0) & (w["at"] + w["n"] <= F.size(lines)))
+    def grown(place: Column) -> Column:
+        wider = F.array(*(place - before * _LENGTHS + before + after for before, after in more))
+        return F.filter(wider, lambda w: (w >= 0) & (_first_line(w) + _length(w) <= F.size(lines)))
 
-    places = F.array_distinct(F.flatten(F.transform(runs, grown)))
-    return F.transform(places, lambda w: _run(lines, w["at"], w["n"]))
+    return F.flatten(F.transform(places, grown))
 
 
-def repeated_runs(lines: DataFrame, run: int = RUN, window: int = WINDOW) -> DataFrame:
+def repeated_runs(lines: DataFrame, run: int = RUN, window: int = WINDOW, long: int = LONG) -> DataFrame:
     """Runs of lines that occur earlier: doc_id, text_key, first and upto as line numbers.
 
-    ``lines`` has doc_id, text_key and the arrays ``hashes`` and ``words`` (their number in each line).  Earlier means in a smaller
-    doc_id, or further up in the same text.
+    ``lines`` has doc_id, text_key and the arrays ``hashes`` and ``words`` (their number in each
+    line).  Earlier means in a smaller doc_id, or further up in the same text.
     """
     hashes = F.col("hashes")
     fingerprints = _with_neighbours(hashes, _fingerprints(hashes, run, window), window - 1)
-    runs = F.array_union(fingerprints, _long_passages(hashes, F.col("words"), run + window - 2))
+    places = F.array_union(fingerprints, _long_passages(hashes, F.col("words"), run + window - 2, long))
+    runs = F.transform(places, lambda p: F.struct(_hash(hashes, _first_line(p), _length(p)).alias("hash"), _first_line(p).alias("at"), _length(p).alias("n")))
     found = lines.select("doc_id", "text_key", F.explode(runs).alias("f"))
     places = found.select(F.col("f.hash").alias("hash"), F.struct("doc_id", F.col("f.at").alias("at"), "text_key").alias("place"), F.col("f.n").alias("n_lines"))
     firsts = places.groupBy(F.col("hash").alias("of")).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -87,15 +109,16 @@ def repeated_runs(lines: DataFrame, run: int = RUN, window: int = WINDOW) -> Dat
     return later.select("place.doc_id", "place.text_key", F.col("place.at").alias("first"), (F.col("place.at") + F.col("n_lines")).alias("upto")).distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, run: int = RUN, window: int = WINDOW) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, run: int = RUN, window: int = WINDOW, long: int = LONG) -> DataFrame:
     """Texts of ``docs`` (doc_id, text) without the runs of lines that occur earlier.
 
     Returns doc_id, n_lines, n_removed and kept_text.  Lines are equal if they are so without
     outer spaces, tabs and carriage returns.  Every repeated run of ``run + window - 1`` lines
-    or ``LONG`` words is found, others of at least ``run`` lines where they have a fingerprint.
-    A text of fewer than ``run`` lines also goes if it equals an earlier text.  Runs are judged on the input, and the first of equal lines always stays.  A null text has no lines,
-    an empty one a single empty line.  Rows without an id keep all lines, and rows that share
-    an id do not count as each other's repeats.
+    or ``long`` words is found, others of at least ``run`` lines where they have a fingerprint.
+    A text of fewer than ``run`` lines also goes if it equals an earlier text.  Runs are judged on
+    the input, and the first of equal lines always stays.  A null text has no lines, an empty one a
+    single empty line.  Rows without an id keep all lines, and rows that share an id do not count
+    as each other's repeats.
     """
     if not 1 <= window <= run:
         raise ValueError("window must be between 1 and run")
@@ -103,7 +126,7 @@ def remove_repeated_lines(docs: DataFrame, run: int = RUN, window: int = WINDOW)
     hashes = F.transform("lines", lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r"))))
     words = F.transform("lines", lambda line: F.regexp_count(line, F.lit(r"\S+")))
     spans = (
-        repeated_runs(rows.filter("doc_id is not null").select("doc_id", "text_key", hashes.alias("hashes"), words.alias("words")), run, window)
+        repeated_runs(rows.filter("doc_id is not null").select("doc_id", "text_key", hashes.alias("hashes"), words.alias("words")), run, window, long)
         .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
         .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", F.col("upto") - 1)))).alias("gone"))
     )

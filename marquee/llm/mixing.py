@@ -155,9 +155,11 @@ def mixing_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as the plan takes it, numbered by ``copy``."""
-    plan = mixing_plan(docs, seed).select(F.col("doc_id").alias("id"), F.col("source").alias("of"), "copies").filter("copies > 0")
-    rows = docs.drop("id", "of", "copies", "copy")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of"))
-    taken = rows.join(plan, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return taken.select(*rows.columns, "copy")
+    """The mixed corpus: each row of ``docs`` as often as the plan takes it, numbered by ``copy``.
+
+    Only a column named ``copy`` is replaced.
+    """
+    plan = mixing_plan(docs, seed).filter("copies > 0")
+    rows = docs.drop("copy").select(F.struct("*").alias("document"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & F.col("document.source").eqNullSafe(F.col("source"))
+    return rows.join(plan, same).select("document.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -243,3 +244,40 @@ def test_pipeline_keeps_clean_documents_once(spark, data_root, tmp_path):
             assert docs.count() == docs.select("doc_id").distinct().count() and docs.exceptAll(before).count() == 0
     assert docs.filter("n_words <> 'own' or hits <> 1").count() == 0
     assert docs.groupBy("doc_id").agg(F.countDistinct("text").alias("n")).filter("n > 1").count() == 0
+
+
+def test_lines_of_a_very_long_text(spark):
+    """One text of a hundred thousand made-up lines, of which the last thousand repeat the first."""
+    lines = [f"entry {i}" for i in range(99_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines + lines[:1000]))], "doc_id long, text string")
+    begun = time.monotonic()
+    row = line_dedup.remove_repeated_lines(docs).first()
+    assert time.monotonic() - begun < 60
+    assert (row.n_lines, row.n_removed, row.kept_text) == (100_000, 1000, "\n".join(lines))
+
+
+@pytest.mark.parametrize("long", [10, 50])
+def test_passages_count_as_long_from_a_number_of_words(spark, long):
+    line = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, f"a\n{line}\nb\nc"), (2, f"d\n{line}\ne\nf")], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(docs, long=long).collect()}
+    assert got == {1: 0, 2: int(long == 10)}
+
+
+def test_pipeline_stages_with_clashing_columns_and_a_table_delivered_twice(spark, data_root):
+    """Every stage keeps extra columns whose names operators use themselves, and no row stays doubled."""
+    path = folder(data_root, "sf0.001")
+    extra = {c: F.lit(f"own {c}") for c in ("id", "of", "copies", "copy", "text_sha256", "document", "digest", "kept", "component_id", "own_id")}
+    once = spark.read.parquet(f"{path}/documents.parquet").withColumns(extra)
+    docs = once.union(once)
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        last = i == len(corpus_pipeline.STAGES) - 1
+        after = stage(spark, docs, path)
+        assert set(after.columns) == set(docs.columns)
+        after = after.checkpoint()
+        assert after.count() > 0
+        own = [r for r in after.select(*(c for c in extra if not (last and c == "copy"))).distinct().collect()]
+        assert len(own) == 1 and all(v == f"own {c}" for c, v in own[0].asDict().items())
+        if 0 < i and not last:
+            assert after.count() == after.select("doc_id").distinct().count()
+        docs = after
