@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, exact_dedup, mixing, near_dedup, quality_ranking
 from marquee.llm.queries import quality_labels
-from marquee.sources.storage import new_run_folder
+from marquee.sources.storage import materialised, new_run_folder
 
 
 SHINGLE = 5  # words; shorter ones also link texts that merely share their phrases
@@ -24,16 +24,27 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, the one with the largest id."""
-    gone = exact_dedup.exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("id"), "text_sha256")
-    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("id")) & (digest == F.col("text_sha256")), "left_anti")
+    """Of documents with the same text, the one with the largest id; of rows that repeat both, one."""
+    texts = exact_dedup.exact_duplicates(docs).groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    crowded = materialised(texts.filter("not kept or n > 1"))
+    rows = docs.select(F.struct("*").alias("document"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
+    once = rows.join(crowded, same, "left_anti")
+    repeated = crowded.filter("kept")
+    if not repeated.isEmpty():
+        copies = rows.join(repeated, same, "left_semi").withColumn("own_id", F.col("document.doc_id"))
+        once = once.unionByName(copies.dropDuplicates(["own_id", "digest"]).drop("own_id"))
+    return once.select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id; rows without an id stay."""
-    gone = near_dedup.near_duplicates(docs, length=SHINGLE).filter("not kept").select(F.col("doc_id").alias("id"))
-    return docs.join(gone, docs["doc_id"] == F.col("id"), "left_anti")
+    """Of each group of near copies, the document with the smallest id; rows without an id stay.
+
+    Texts under one id go only if all of them do.
+    """
+    groups = near_dedup.near_duplicates(docs, length=SHINGLE).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    rows = docs.select(F.struct("*").alias("document"))
+    return rows.join(groups.filter("not kept"), F.col("document.doc_id") == F.col("doc_id"), "left_anti").select("document.*")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
