@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import LOWER, as_bytes, chunks, mixed, pack, word_hashes
+from marquee.llm.words import LOWER, as_bytes, bucket_count, chunks, mixed, pack, word_hashes
 from marquee.sources.storage import materialised
 
 PART_BYTES = 64 << 20  # of counts that the driver or a worker holds at a time
@@ -168,7 +168,7 @@ def train(docs: DataFrame) -> LanguageModel:
 
     ASCII letters count as lower case.  Null counts as empty; an empty text is its end alone.
     """
-    bits = (2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    bits = (bucket_count(docs, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) - 1).bit_length()
     buckets = materialised(docs.select("text").mapInArrow(_count(bits), _SENT).groupBy("bucket").applyInArrow(_merge, _MERGED))
     n_tokens, n_words = buckets.agg(F.sum("n_tokens"), F.sum("n_words")).first()
     return LanguageModel(buckets, bits, n_tokens or 0, n_words or 0)

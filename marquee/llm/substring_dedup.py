@@ -23,6 +23,7 @@ from marquee.llm.words import (
     CHUNK_BYTES,
     Packed,
     as_bytes,
+    bucket_count,
     chunks,
     pack,
     packed_lines,
@@ -218,7 +219,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``first`` is the word with which the run's first window begins and ``n`` its windows.
     Rows without an id take no part.  ``row_key`` tells rows that share an id apart by text.
     """
-    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs, BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sent = _keyed(docs).filter("doc_id is not null and text is not null").mapInArrow(_send(buckets, window, min(SHINGLE, window)), _SENT)
     return sent.groupBy("bucket").applyInArrow(_match(window), _SPANS)
 

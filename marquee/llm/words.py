@@ -14,9 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CHUNK_BYTES = 4 << 20  # of text handled at a time; one longer text is a chunk of its own
 
+BUCKET_BYTES = 8 << 20  # of text behind each group that a task loads whole
+
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))  # A-Z to a-z, in UTF-8
 PLAIN = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER)  # and other ASCII signs to spaces
 
@@ -65,6 +69,12 @@ def word_lists(text: bytes, size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
         begin = end
 
 
+def bucket_count(docs: DataFrame, least: int) -> int:
+    """Buckets to deal the words of all texts to: ``least``, or more to keep each near ``BUCKET_BYTES`` of text."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(least, -(-total // BUCKET_BYTES))
+
+
 def character_spans(text: bytes, table: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of a UTF-8 text once ``table`` has made all other bytes spaces.
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
-from marquee.llm import decontamination, exact_dedup, mixing, near_dedup, queries, substring_dedup
+from marquee.llm import decontamination, exact_dedup, mixing, near_dedup, queries, substring_dedup, words
 from tests.llm import brute
 
 COLUMNS = "doc_id long, text string, source string"
@@ -227,3 +230,55 @@ def test_empty_tables(spark):
     assert decontamination.find_benchmark(docs, benchmark).count() == 0
     assert near_dedup.near_duplicates(docs).count() == 0
     assert mixing.mixing_plan(docs).count() == 0 and mixing.mix(docs).count() == 0
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 13])
+def test_items_are_found_as_by_comparing_every_window(window):
+    """Made-up texts of few different words, so that windows overlap in many ways."""
+    rng = random.Random(window)
+    for _ in range(60):
+        items = [(str(i % 5), " ".join(rng.choices("abc", k=rng.randrange(40))).encode()) for i in range(7)]
+        finder = decontamination.build_finder(items, window)
+        words = rng.choices("abcd", k=80) if rng.random() < 0.5 else (rng.choices("ab", k=9) + items[0][1].decode().split() + ["d"] + items[1][1].decode().split())
+        found = decontamination.find_items(" ".join(words).encode(), finder)
+        got = {(h["item_id"], i) for h in found["hits"] for i in range(h["first"], h["upto"])}
+        want = set()
+        for item_id, text in items:
+            own = text.decode().split()
+            n = min(window, len(own))
+            windows = {tuple(own[i : i + n]) for i in range(len(own) - n + 1)} if own else set()
+            want |= {(item_id, j) for i in range(len(words) - n + 1) if tuple(words[i : i + n]) in windows for j in range(i, i + n)}
+        assert got == want and found["n_words"] == len(words)
+
+
+def test_a_large_benchmark_needs_bounded_memory():
+    """Sixteen million bytes of made-up items, the most that one automaton gets, in a process of its own."""
+    code = """
+import random, resource
+from marquee.llm import decontamination
+rng = random.Random(1)
+words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 10))) for _ in range(50_000)]
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+items = [(str(i), " ".join(rng.choices(words, k=100)).encode()) for i in range(decontamination.PART_BYTES // 650)]
+finder = decontamination.build_finder(items, 13)
+assert decontamination.find_items(items[7][1], finder)["hits"][0]["upto"] == 100
+print(sum(len(t) for _, t in items) >> 20, (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) >> 10)
+"""
+    run = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, cwd=os.path.dirname(os.path.dirname(os.path.dirname(__file__))), check=True)
+    size, used = map(int, run.stdout.split())
+    assert size >= 14 and used < 1000
+
+
+def test_benchmark_items_without_an_id_are_left_out(spark):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "one two"), ("x", "three")], "item_id string, text string")
+    row = decontamination.find_benchmark(docs, benchmark).first()
+    assert [h.item_id for h in row.hits] == ["x"] and row.n_hit == 1
+
+
+def test_buckets_grow_with_the_text(spark, rows, docs, monkeypatch):
+    monkeypatch.setattr(words, "BUCKET_BYTES", 50)
+    total = sum(len((text or "").encode()) for _, text, _ in rows)
+    assert words.bucket_count(docs, 1) == -(-total // 50)
+    cut = by_id(substring_dedup.remove_repeated_passages(docs), "n_words", "n_removed", "kept_text")
+    assert {i: (n, gone, brute.sha(text)) for i, (n, gone, text) in cut.items()} == brute.shared_passages(rows)
