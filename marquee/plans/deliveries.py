@@ -4,6 +4,9 @@ Two tables only grow: the silver ratings, stored with their ``ts``, and the deli
 the movies.  A delivery appends the rows that they lack.  A run stopped half-way leaves whole
 files of valid rows, so running it again adds just the rest.  All other tables follow from these
 two and are written anew.
+
+Votes and sums are kept per movie and year.  A delivery sums the years that it touches again and
+leaves the other years' ratings unread.
 """
 
 from __future__ import annotations
@@ -15,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.operators.cleaning import clean_movies, distinct_ratings, valid_rating, with_rating_day
+from marquee.operators.movie_stats import rating_totals
 from marquee.plans.layered_job import LayeredPaths, store_gold
-from marquee.sources.storage import materialised
-from marquee.sources.tables import RAW_MOVIES, RAW_RATINGS, SILVER_RATINGS, YEAR_PARTITION, read_table, write_table
+from marquee.sources.storage import materialised, path_exists
+from marquee.sources.tables import RAW_MOVIES, RAW_RATINGS, SILVER_RATINGS, YEAR_PARTITION, read_partitioned, read_table, write_table
 
+YEARLY_TOTALS = "movie_id long, n_ratings long, rating_sum double, rating_year int"
 STORED_RATINGS = StructType([*SILVER_RATINGS.fields, RAW_RATINGS["ts"]])
 
 
@@ -28,15 +33,36 @@ def _without_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> Data
     return rows.join(known, reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys)), "left_anti")
 
 
-def _add_ratings(spark: SparkSession, ratings: DataFrame, path: str) -> None:
-    """Append new clean ratings; only the years of the delivery are read, and only they get files."""
+def _of_years(spark: SparkSession, path: str, years: list[int | None]) -> DataFrame:
+    """Stored ratings of some years, of which None stands for ratings without a time."""
+    year = F.col(YEAR_PARTITION)
+    wanted = year.isin([y for y in years if y is not None])
+    return read_table(spark, path, STORED_RATINGS).where(wanted | year.isNull() if None in years else wanted)
+
+
+def _add_ratings(spark: SparkSession, ratings: DataFrame, path: str) -> list[int | None]:
+    """Append new clean ratings and return the years of the delivery; only they are read and get files."""
     spark.createDataFrame([], STORED_RATINGS).write.mode("ignore").partitionBy(YEAR_PARTITION).parquet(path)
     rows = materialised(with_rating_day(distinct_ratings(ratings.where(valid_rating()))))
     years = [r[0] for r in rows.select(YEAR_PARTITION).distinct().collect()]
-    year = F.col(YEAR_PARTITION)
-    stored = read_table(spark, path, STORED_RATINGS).where(year.isin([y for y in years if y is not None]) | year.isNull())
-    new = _without_stored(rows, stored, RAW_RATINGS.fieldNames())
+    new = _without_stored(rows, _of_years(spark, path, years), RAW_RATINGS.fieldNames())
     new.hint("rebalance", YEAR_PARTITION).write.mode("append").partitionBy(YEAR_PARTITION).parquet(path)
+    return years
+
+
+def sum_years(spark: SparkSession, paths: LayeredPaths, years: list[int | None] | None = None) -> DataFrame:
+    """Totals per movie over all years, after summing the ratings of ``years`` again, or of all if None.
+
+    The first run sums all years.
+    """
+    known = path_exists(spark, f"{paths.rating_totals}/_SUCCESS")
+    every = years is None or not known
+    ratings = read_partitioned(spark, paths.silver_ratings, SILVER_RATINGS) if every else _of_years(spark, paths.silver_ratings, years)
+    yearly = rating_totals(ratings, ["movie_id", YEAR_PARTITION]).hint("rebalance", YEAR_PARTITION)
+    mode = "static" if every else "dynamic"
+    yearly.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(YEAR_PARTITION).parquet(paths.rating_totals)
+    stored = spark.read.schema(YEARLY_TOTALS).parquet(paths.rating_totals)
+    return stored.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
 
 
 def _add_movies(spark: SparkSession, movies: DataFrame, path: str) -> None:
@@ -54,7 +80,7 @@ def add_delivery(spark: SparkSession, ratings: DataFrame, movies: DataFrame, roo
     be continued.
     """
     paths = LayeredPaths(root)
-    _add_ratings(spark, ratings, paths.silver_ratings)
+    years = _add_ratings(spark, ratings, paths.silver_ratings)
     _add_movies(spark, movies, paths.movie_versions)
     write_table(clean_movies(read_table(spark, paths.movie_versions, RAW_MOVIES)), paths.silver_movies)
-    store_gold(spark, paths)
+    store_gold(spark, paths, sum_years(spark, paths, years))

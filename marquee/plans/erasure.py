@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marquee.plans.deliveries import sum_years
 from marquee.plans.layered_job import LayeredPaths, store_gold
 from marquee.sources.storage import path_exists
 from marquee.sources.tables import YEAR_PARTITION, write_table
@@ -83,6 +84,7 @@ def erase_users(spark: SparkSession, root: str, users: Iterable[int]) -> DataFra
     for name in ("silver_ratings", "silver_tags", "rejected_ratings"):
         by = YEAR_PARTITION if name == "silver_ratings" else None
         erase_rows(spark, tables[name], chosen, f"{root.rstrip('/')}/erasure/{name}", by)
-    store_gold(spark, paths)
+    known = path_exists(spark, paths.rating_totals)  # where deliveries are added
+    store_gold(spark, paths, sum_years(spark, paths) if known else None)
     rows = [(name, before[name], spark.read.parquet(path).count()) for name, path in tables.items()]
     return spark.createDataFrame(rows, "table_name string, n_before long, n_after long")

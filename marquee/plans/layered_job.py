@@ -71,6 +71,10 @@ class LayeredPaths:
     def silver_ratings(self) -> str:
         return self._at("silver", "ratings")
 
+    @property
+    def rating_totals(self) -> str:
+        return self._at("silver", "rating_totals")
+
     @property
     def silver_movies(self) -> str:
         return self._at("silver", "movies")
@@ -96,13 +100,17 @@ class LayeredPaths:
         return self._at("gold", "top_by_genre")
 
 
-def store_gold(spark: SparkSession, paths: LayeredPaths) -> None:
-    """Replace the three gold tables by what the stored silver tables give."""
-    silver_ratings = read_partitioned(spark, paths.silver_ratings, SILVER_RATINGS)
+def store_gold(spark: SparkSession, paths: LayeredPaths, totals: DataFrame | None = None) -> None:
+    """Replace the three gold tables by what the stored silver tables give.
+
+    ``totals`` per movie are taken from the silver ratings unless they are known already.
+    """
     silver_movies = read_table(spark, paths.silver_movies, SILVER_MOVIES)
+    if totals is None:
+        totals = rating_totals(read_partitioned(spark, paths.silver_ratings, SILVER_RATINGS))
 
     # The fact table is reduced once; the three gold tables share the per-movie totals.
-    totals = materialised(rating_totals(silver_ratings))
+    totals = materialised(totals)
     write_table(top_movies_from_totals(totals, silver_movies, ordered=False), paths.top_movies)
     write_table(
         genre_popularity_from_totals(totals, silver_movies, ordered=False), paths.genre_stats

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections import Counter
 
 from marquee.plans.layered_job import run_layered_job
 from marquee.sources import csv_lines
@@ -95,3 +96,14 @@ def test_files_and_lines_give_the_same_rows(spark, scratch):
     got = sorted(map(tuple, read_movies_csv(spark, f"{path}/movies.csv").collect()))
     assert [(i, t) for i, t, _ in got][2] == (3, '"' * 20_000)
     assert got == sorted(map(tuple, parsed.collect()))
+
+
+def test_files_and_lines_convert_values_alike(spark, tmp_path):
+    """Made-up values that Spark's own conversion would take for numbers."""
+    values = ["+5", "4.0f", "Infinity", " 4.5", "1e3", "NaN", "7", "-1", "4.5", ""]
+    texts = ["userId,movieId,rating,timestamp", *(f"{a},{b},{a},{b}" for a in values for b in values)]
+    path = tmp_path / "ratings.csv"
+    path.write_text("\n".join(texts) + "\n")
+    lines = spark.createDataFrame([(i, "ratings.csv", i, text) for i, text in enumerate(texts, 1)], "line_id long, file string, line_no long, text string")
+    found = [Counter(map(str, df.select("user_id", "movie_id", "rating", "ts").collect())) for df in (read_ratings_csv(spark, str(path)), csv_lines.parse_ratings_csv(lines))]
+    assert found[0] == found[1] and sum(found[0].values()) == len(values) ** 2

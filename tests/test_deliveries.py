@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from marquee.operators import cleaning, genres, movie_stats
-from marquee.plans import deliveries, queries
+from marquee.plans import deliveries, erasure, queries
 from marquee.plans.layered_job import LayeredPaths
 from marquee.sources import csv_lines as csv
 from marquee.sources import tables as t
@@ -57,3 +57,25 @@ def test_deliveries_in_any_order_repeated_or_resumed(spark, data_root, tmp_path,
             deliveries.add_delivery(spark, old[0].where("user_id % 2 = 0"), old[1], two)
     deliveries.add_delivery(spark, *old, two)
     assert stored(spark, two) == want
+
+
+def test_a_delivery_leaves_the_ratings_of_other_years_unread(spark, tmp_path):
+    """The first year's ratings are moved away before the second delivery, which still counts them."""
+    root, year = f"{tmp_path}/tables", 366 * 86_400
+    movies = spark.createDataFrame([(1, "One (1970)", "Drama")], t.RAW_MOVIES)
+    first, second = (spark.createDataFrame([(u, 1, 4.0, at) for u in users], t.RAW_RATINGS) for users, at in ((range(30), 5), (range(40), year)))
+    deliveries.add_delivery(spark, first, movies, root)
+    away = f"{root}/silver/ratings/rating_year=1970"
+    os.rename(away, f"{tmp_path}/away")
+    deliveries.add_delivery(spark, second, movies, root)
+    assert [r.n_ratings for r in t.read_table(spark, LayeredPaths(root).top_movies, t.TOP_MOVIES).collect()] == [70]
+    os.rename(f"{tmp_path}/away", away)
+    erasure.erase_users(spark, _with_other_tables(spark, root), [0, 35])
+    deliveries.add_delivery(spark, second.limit(0), movies, root)
+    assert [r.n_ratings for r in t.read_table(spark, LayeredPaths(root).top_movies, t.TOP_MOVIES).collect()] == [67]
+
+
+def _with_other_tables(spark, root):
+    t.write_table(spark.createDataFrame([], t.SILVER_TAGS), LayeredPaths(root).silver_tags)
+    t.write_table(spark.createDataFrame([], t.RAW_RATINGS), LayeredPaths(root).rejected_ratings)
+    return root
