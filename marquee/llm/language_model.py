@@ -28,7 +28,7 @@ ENTRY_BITS = 8  # of the filter for each pair and level
 PROBES = 4  # bits set for each pair and level; about one in forty absent pairs seems present
 PAIR_WEIGHT = 0.2  # of the pair's own frequency against that of its word alone
 
-HELD_BYTES = 32 << 20  # of texts looked up in each part before the next is opened
+HELD_BYTES = 8 << 20  # of texts looked up in each part before the next is opened
 PIECE_BYTES = 1 << 20  # of texts handled at a time
 MANY = 255  # counts from here on are stored apart from the others, which take one byte
 
