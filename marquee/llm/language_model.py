@@ -86,8 +86,9 @@ def _count(bits: int):
             if not piece.num_rows:
                 continue
             columns = [pa.array(np.arange(1 << bits))]
-            for hashes in _tokens(as_bytes(piece.column("text")))[:2]:
-                distinct, counts = np.unique(hashes, return_counts=True)
+            tokens = [_tokens(as_bytes(p.column("text")))[:2] for p in chunks([piece], "text", PIECE_BYTES) if p.num_rows]
+            for hashes in zip(*tokens):
+                distinct, counts = np.unique(np.concatenate(hashes), return_counts=True)
                 cuts = np.searchsorted(_bucket(distinct, bits), np.arange(1, 1 << bits))
                 for values in (distinct, counts.astype("<u4")):
                     columns.append(pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary()))
