@@ -6,8 +6,10 @@ are similar, so sets that agree in a whole band of registers are candidates.  Ca
 hang together form a cluster.  Inside a cluster the likelihood of the registers, given both set
 sizes, estimates each similarity; pairs that may reach the bound are confirmed on the sets.
 
-Texts with equal sets are one class and compared once.  A large cluster is divided into blocks,
-and every two blocks meet in a task of bounded size that returns a few links, not all pairs.
+Texts with equal sets are one class and compared once.  A large cluster is divided into blocks
+that meet in tasks of bounded size, each of which returns a few links, not all pairs.  First every
+block meets one and the same block, which joins most of the copies of one text.  Only texts left
+apart from the largest group then meet all others.
 """
 
 from __future__ import annotations
@@ -58,6 +60,15 @@ def shingle_sets(texts: list[bytes], length: int = 2) -> tuple[np.ndarray, np.nd
     return values[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
+def _places(seed: np.ndarray, turn: int) -> np.ndarray:
+    """The register that each element visits at a turn; over all turns it visits each of them once."""
+    place = np.full(len(seed), turn, np.uint64)
+    for bits in (8, 24, 40):
+        place = place * (seed >> np.uint64(bits) | np.uint64(1)) + (seed >> np.uint64(bits + 8)) & np.uint64(REGISTERS - 1)
+        place ^= place >> np.uint64(4)
+    return place.astype(np.int64)
+
+
 def sketches(values: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """One row of registers per set.
 
@@ -68,18 +79,15 @@ def sketches(values: np.ndarray, begin: np.ndarray) -> np.ndarray:
     least = np.full((n, REGISTERS), np.inf)
     owner = np.repeat(np.arange(n), np.diff(begin))
     seed = mixed(values)
-    register = (seed & np.uint64(REGISTERS - 1)).astype(np.int64)
-    stride = ((seed >> np.uint64(16)) | np.uint64(1)).astype(np.int64)
     point = np.zeros(len(values))
     for taken in range(REGISTERS):
         draw = mixed(seed + np.uint64((taken + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
         point = point - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)) / (REGISTERS - taken)
         low = point < least.max(1)[owner]
-        owner, seed, register, stride, point = (x[low] for x in (owner, seed, register, stride, point))
+        owner, seed, point = owner[low], seed[low], point[low]
         if not len(owner):
             break
-        np.minimum.at(least.reshape(-1), owner * REGISTERS + register, point)
-        register = (register + stride) & (REGISTERS - 1)
+        np.minimum.at(least.reshape(-1), owner * REGISTERS + _places(seed, taken), point)
     with np.errstate(divide="ignore"):
         levels = 8000 - np.log(least) / np.log(SPACING)
     return np.clip(np.floor(np.nan_to_num(levels, neginf=0)), 0, 65535).astype(np.uint16)
@@ -117,16 +125,19 @@ def _describe(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
 
 def _linked(bound: float, length: int):
-    """Links between the sets of each cluster in one task: enough of them to connect all."""
+    """Links between the sets of each cluster in one task: enough of them to connect all.
+
+    Sets of one ``known`` group are connected already.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.select(["cluster", "doc_id", "text"]).sort_by([("cluster", "ascending"), ("doc_id", "ascending")])
+        table = table.select(["cluster", "known", "doc_id", "text"]).sort_by([("cluster", "ascending"), ("doc_id", "ascending")])
         cluster, ids = table.column("cluster").to_numpy(), table.column("doc_id").to_numpy()
         values, begin = shingle_sets(as_bytes(table.column("text").combine_chunks()), length)
         registers, sizes = sketches(values, begin), np.diff(begin)
         _, local = np.unique(values, return_inverse=True)
         marked = np.zeros(local.max(initial=-1) + 1, bool)
-        group, ends = np.arange(len(ids)), np.searchsorted(cluster, cluster, "right")
+        group, ends = table.column("known").to_numpy().copy(), np.searchsorted(cluster, cluster, "right")
         left, right = [], []
         for a in range(len(ids)):
             rest = np.arange(a + 1, ends[a])
@@ -184,10 +195,45 @@ def _candidate_clusters(classes: DataFrame) -> DataFrame:
     return connected_components(bands.join(hubs, F.col("band") == F.col("of")).select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
 
 
-def _meetings(block: Column, blocks: Column) -> Column:
-    """Pairs of blocks in which a block takes part; a single block meets itself."""
-    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda o: (o != block) | (blocks == 1))
-    return F.transform(others, lambda o: F.struct(F.least(o, block).alias("i"), F.greatest(o, block).alias("j")))
+def _blocks(chosen: Column) -> Column:
+    """Blocks that the chosen members of a cluster fill."""
+    return F.greatest(F.ceil(F.sum(F.when(chosen, F.col("n"))) / BLOCK_SHINGLES), F.ceil(F.count_if(chosen) / BLOCK_DOCUMENTS))
+
+
+def _first_meetings(placed: DataFrame) -> DataFrame:
+    """Tasks in which each member of a cluster first meets others: node, cluster, known, n, blocks, tasks.
+
+    Small clusters share tasks.  In a large one each block meets the first, so that the work
+    grows no faster than the cluster.
+    """
+    shared = F.lit((placed.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1)
+    sizes = placed.groupBy("cluster").agg(_blocks(F.lit(True)).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    others = F.sequence(F.lit(1).cast("long"), F.greatest(F.col("blocks") - 1, F.lit(1)))
+    tasks = (
+        F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("cluster"), shared)))
+        .when(block == 0, F.transform(others, lambda o: F.xxhash64("cluster", o)))
+        .otherwise(F.array(F.xxhash64("cluster", block)))
+    )
+    return placed.join(sizes, "cluster").select("node", "cluster", F.col("node").alias("known"), "n", "blocks", tasks.alias("tasks"))
+
+
+def _later_meetings(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Tasks in which members of large clusters that are not yet in its largest group meet all others."""
+    groups = connected_components(links).select("node", "component")
+    found = materialised(members.join(groups, "node", "left").select("node", "cluster", F.coalesce("component", "node").alias("known"), "n"))
+    counts = found.groupBy("cluster", "known").agg(F.count(F.lit(1)).alias("members"))
+    largest = counts.groupBy("cluster").agg(F.max_by("known", F.struct("members", "known")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+    split = found.join(largest.filter("groups > 1"), "cluster")
+    apart = F.col("known") != F.col("largest")
+    sizes = split.groupBy("cluster").agg(_blocks(apart).alias("few"), _blocks(~apart).alias("many"))
+    number = F.xxhash64("node")
+    block = F.when(apart, F.pmod(number, F.col("few"))).otherwise(F.col("few") + F.pmod(number, F.col("many")))
+    others = F.filter(
+        F.sequence(F.lit(0).cast("long"), F.col("few") + F.col("many") - 1), lambda o: (o != F.col("block")) & (F.least(o, "block") < F.col("few"))
+    )
+    tasks = F.transform(others, lambda o: F.xxhash64("cluster", F.least(o, "block"), F.greatest(o, "block")))
+    return split.join(sizes, "cluster").withColumn("block", block).select("node", "cluster", "known", tasks.alias("tasks"))
 
 
 def near_duplicates(docs: DataFrame, bound: float = 0.8, length: int = 2) -> DataFrame:
@@ -212,15 +258,17 @@ def near_duplicates(docs: DataFrame, bound: float = 0.8, length: int = 2) -> Dat
 
     sizes = representatives.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
     placed = materialised(clusters.join(sizes, F.col("node") == F.col("doc_id")).select("node", F.col("component").alias("cluster"), "n"))
-    tasks = F.lit((placed.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1)
-    blocks = placed.groupBy("cluster").agg(
-        F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS)).alias("blocks")
-    )
-    meeting = F.explode(_meetings(F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks")))
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), tasks)).otherwise(F.xxhash64("cluster", "meeting.i", "meeting.j"))
-    compared = placed.join(blocks, "cluster").withColumn("meeting", meeting).select("node", "cluster", task.alias("task"))
-    texts = narrow.join(compared, F.col("doc_id") == F.col("node")).select("task", "cluster", "doc_id", "text")
-    links = texts.groupBy("task").applyInArrow(_linked(bound, length), "a long, b long")
+
+    def links_among(members: DataFrame) -> DataFrame:
+        texts = narrow.join(members, F.col("doc_id") == F.col("node"))
+        dealt = texts.select(F.explode("tasks").alias("task"), "cluster", "known", "doc_id", "text")
+        return materialised(dealt.groupBy("task").applyInArrow(_linked(bound, length), "a long, b long"))
+
+    members = _first_meetings(placed)
+    links = links_among(members)
+    large = materialised(members.filter("blocks > 1").select("node", "cluster", "n"))
+    if not large.isEmpty():
+        links = links.union(links_among(_later_meetings(large, links)))
     components = connected_components(links)
 
     named = classes.join(components, F.col("class_id") == F.col("node"), "left").select(*key, F.coalesce("component", "class_id").alias("component_id"))

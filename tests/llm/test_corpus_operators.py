@@ -125,6 +125,37 @@ def test_a_large_group_of_edited_copies_in_several_blocks(spark, monkeypatch):
     assert got == want and 1 < sum(kept for *_, kept in want.values()) < 150
 
 
+def test_work_grows_with_the_copies_of_a_text(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 20)
+
+    def sent(n):
+        members = near_dedup._first_meetings(spark.range(n).selectExpr("id as node", "0L as cluster", "100L as n")).cache()
+        star = spark.range(1, n).selectExpr("id as a", "0L as b")
+        assert near_dedup._later_meetings(members.select("node", "cluster", "n"), star).count() == 0
+        return members.selectExpr("sum(size(tasks))").first()[0]
+
+    assert sent(4000) < 12 * sent(400)
+
+
+def test_only_texts_apart_from_the_largest_group_meet_the_others(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 20)
+    members = spark.range(300).selectExpr("id as node", "0L as cluster", "100L as n")
+    meetings = near_dedup._later_meetings(members, spark.range(1, 270).selectExpr("id as a", "0L as b")).collect()
+    tasks = {r.node: set(r.tasks) for r in meetings}
+    assert all(tasks[a] & tasks[b] for a in range(270, 300) for b in range(300))
+    assert sum(map(len, tasks.values())) < 300 * 6
+
+
+def test_short_texts_meet_as_often_as_long_ones():
+    rng = np.random.default_rng(1)
+    sets = rng.integers(0, 1 << 63, (20_000, 5)).astype(np.uint64)
+    begin = np.arange(len(sets) + 1)
+    five, four = near_dedup.sketches(sets.reshape(-1), begin * 5), near_dedup.sketches(sets[:, :4].reshape(-1), begin * 4)
+    bands = near_dedup.REGISTERS // near_dedup.BAND
+    same = (five == four)[:, : bands * near_dedup.BAND].reshape(len(sets), bands, near_dedup.BAND)
+    assert (~same.all(2).any(1)).sum() <= 1
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.node: r.component for r in near_dedup.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
