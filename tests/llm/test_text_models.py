@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import chat_format, language_model, line_dedup, queries
+from marquee.llm import chat_format, language_model, line_dedup, quality_ranking, queries
 from tests.llm import brute
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -203,6 +203,18 @@ def test_filter_gives_levels_back():
     assert (levels[1::2][low[1::2]] > 0).mean() < 0.05
 
 
+def test_quality_is_learned_from_words_too(spark):
+    """Made-up texts that differ in some of their words only, not in signs, capitals or lengths."""
+    rng = random.Random(4)
+    common = [f"{a}{b}" for a in "bcdfghklmn" for b in ("alo", "eru", "ino", "ota")]
+    kinds = [["offer", "cheap", "bonus", "click"], ["study", "river", "paper", "state"]]
+    rows = [(i, " ".join(rng.choice(kinds[i % 2] if rng.random() < 0.1 else common) for _ in range(60)), i % 2) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    ranking = quality_ranking.fit_quality(docs, docs.filter("doc_id < 800").select("doc_id", "quality"))
+    scored = docs.filter("doc_id >= 800").select("quality", quality_ranking.quality_score("text", ranking).alias("score"))
+    assert sum((r.score >= quality_ranking.ACCEPTED) == r.quality for r in scored.collect()) > 0.97 * 400
+
+
 @pytest.mark.parametrize(("query", "label", "least"), [(queries.score_toxicity, "toxic", 0.7), (queries.score_quality, "quality", 0.9)])
 def test_classifiers_on_documents_held_out(spark, data_root, query, label, least):
     labels = spark.read.parquet(folder(data_root, "sf0.1") + "/labels.parquet")
