@@ -39,6 +39,7 @@ SPACING = 1.001
 MARGIN = 0.125  # five standard deviations of an estimate near 0.8
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 500_000
+BROADCAST_MEETINGS = 1_000_000  # of later meetings; with more, all texts are shuffled to meet them
 
 
 def shingle_sets(texts: list[bytes], length: int = 2) -> tuple[np.ndarray, np.ndarray]:
@@ -233,7 +234,9 @@ def _later_meetings(members: DataFrame, links: DataFrame) -> DataFrame:
         F.sequence(F.lit(0).cast("long"), F.col("few") + F.col("many") - 1), lambda o: (o != F.col("block")) & (F.least(o, "block") < F.col("few"))
     )
     tasks = F.transform(others, lambda o: F.xxhash64("cluster", F.least(o, "block"), F.greatest(o, "block")))
-    return split.join(sizes, "cluster").withColumn("block", block).select("node", "cluster", "known", tasks.alias("tasks"))
+    meetings = materialised(split.join(sizes, "cluster").withColumn("block", block).select("node", "cluster", "known", tasks.alias("tasks")))
+    held = meetings.agg(F.sum(F.size("tasks") + 3)).first()[0] or 0
+    return F.broadcast(meetings) if held <= BROADCAST_MEETINGS else meetings
 
 
 def near_duplicates(docs: DataFrame, bound: float = 0.8, length: int = 2) -> DataFrame:

@@ -111,8 +111,10 @@ def test_near_duplicates_over_a_table(spark, data_root):
     assert got == brute.near_components(whole(spark, data_root))
 
 
-def test_a_large_group_of_edited_copies_in_several_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("sent", [0, 1_000_000])
+def test_a_large_group_of_edited_copies_in_several_blocks(spark, monkeypatch, sent):
     """Made-up copies whose pairwise similarity lies on both sides of the bound."""
+    monkeypatch.setattr(near_dedup, "BROADCAST_MEETINGS", sent)
     monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 20)
     rng = np.random.default_rng(2)
     base = [f"w{i}" for i in range(150)]
