@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from marquee.llm.words import LOWER, as_bytes, bucket_count, chunks, mixed, pack, word_hashes
 from marquee.sources.storage import materialised
 
-PART_BYTES = 64 << 20  # of counts that the driver or a worker holds at a time
+PART_BYTES = 32 << 20  # of counts that the driver or a worker holds at a time
 ENTRY_BITS = 8  # of the filter for each pair and level
 PROBES = 4  # bits set for each pair and level; about one in forty absent pairs seems present
 PAIR_WEIGHT = 0.2  # of the pair's own frequency against that of its word alone
 
 HELD_BYTES = 8 << 20  # of texts looked up in each part before the next is opened
-PIECE_BYTES = 1 << 20  # of texts handled at a time
+PIECE_BYTES = 256 << 10  # of texts handled at a time
 MANY = 255  # counts from here on are stored apart from the others, which take one byte
 
 _END = np.uint64(0x5DEECE66D1234567)  # stands after the last word of a text, and before the first

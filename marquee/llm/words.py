@@ -118,9 +118,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def _powers(base: int, n: int) -> np.ndarray:
     """1, base, base^2, ... modulo 2^64, kept for later calls."""
     if len(_POWERS.get(base, ())) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 1024), base, np.uint64)
+        steps = np.full(max(n, min(2 * n, CHUNK_BYTES + 1024)), base, np.uint64)  # with room, so that it seldom grows
         steps[0] = 1
-        _POWERS[base] = np.cumprod(steps)
+        _POWERS[base] = np.cumprod(steps, out=steps)
     return _POWERS[base]
 
 
