@@ -65,6 +65,16 @@ def test_similar_movies_of_users_with_very_many(spark, monkeypatch):
     check_similar(rows, movies, similar.similar_movies(ratings, titles, k=5).collect(), 5, 0.9)
 
 
+def test_movies_with_one_fan_who_likes_many(spark, monkeypatch):
+    """Each pair that is taken stands for two, which is as many as both movies have fans."""
+    monkeypatch.setattr(similar, "NEIGHBOURS", 2)
+    ratings = spark.createDataFrame([(1, m, 5.0) for m in range(9)], CLEAN)
+    titles = spark.createDataFrame([(m, f"Movie {m}") for m in range(9)], "movie_id long, title_clean string")
+    got = similar.similar_movies(ratings, titles, k=3, min_votes=1).collect()
+    assert sorted((r.movie_id, r.rank) for r in got) == [(m, i) for m in range(9) for i in (1, 2, 3)]
+    assert {(r.n_shared, r.similarity) for r in got} == {(1, 1.0)}
+
+
 def test_factors_explain_ratings(spark, folder):
     clean = queries.clean_ratings(spark, folder)
     factors = queries.taste_factors(spark, folder)
