@@ -11,8 +11,6 @@ leaves the other years' ratings unread.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,31 +19,28 @@ from marquee.operators.cleaning import clean_movies, distinct_ratings, valid_rat
 from marquee.operators.movie_stats import rating_totals
 from marquee.plans.layered_job import LayeredPaths, store_gold
 from marquee.sources.storage import materialised, path_exists
-from marquee.sources.tables import RAW_MOVIES, RAW_RATINGS, SILVER_RATINGS, YEAR_PARTITION, read_partitioned, read_table, write_table
+from marquee.sources.tables import (
+    RAW_MOVIES,
+    RAW_RATINGS,
+    SILVER_RATINGS,
+    YEAR_PARTITION,
+    of_years,
+    read_partitioned,
+    read_table,
+    without_stored,
+    write_table,
+)
 
 YEARLY_TOTALS = "movie_id long, n_ratings long, rating_sum double, rating_year int"
 STORED_RATINGS = StructType([*SILVER_RATINGS.fields, RAW_RATINGS["ts"]])
 
 
-def _without_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys ``stored`` lacks; nulls are equal."""
-    known = stored.select(*(F.col(c).alias(f"_{c}") for c in keys))
-    return rows.join(known, reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys)), "left_anti")
-
-
-def _of_years(spark: SparkSession, path: str, years: list[int | None]) -> DataFrame:
-    """Stored ratings of some years, of which None stands for ratings without a time."""
-    year = F.col(YEAR_PARTITION)
-    wanted = year.isin([y for y in years if y is not None])
-    return read_table(spark, path, STORED_RATINGS).where(wanted | year.isNull() if None in years else wanted)
-
-
 def _add_ratings(spark: SparkSession, ratings: DataFrame, path: str) -> list[int | None]:
     """Append new clean ratings and return the years of the delivery; only they are read and get files."""
     spark.createDataFrame([], STORED_RATINGS).write.mode("ignore").partitionBy(YEAR_PARTITION).parquet(path)
     rows = materialised(with_rating_day(distinct_ratings(ratings.where(valid_rating()))))
     years = [r[0] for r in rows.select(YEAR_PARTITION).distinct().collect()]
-    new = _without_stored(rows, _of_years(spark, path, years), RAW_RATINGS.fieldNames())
+    new = without_stored(rows, of_years(spark, path, STORED_RATINGS, years), RAW_RATINGS.fieldNames())
     new.hint("rebalance", YEAR_PARTITION).write.mode("append").partitionBy(YEAR_PARTITION).parquet(path)
     return years
 
@@ -57,7 +52,7 @@ def sum_years(spark: SparkSession, paths: LayeredPaths, years: list[int | None]
     """
     known = path_exists(spark, f"{paths.rating_totals}/_SUCCESS")
     every = years is None or not known
-    ratings = read_partitioned(spark, paths.silver_ratings, SILVER_RATINGS) if every else _of_years(spark, paths.silver_ratings, years)
+    ratings = read_partitioned(spark, paths.silver_ratings, SILVER_RATINGS) if every else of_years(spark, paths.silver_ratings, STORED_RATINGS, years)
     yearly = rating_totals(ratings, ["movie_id", YEAR_PARTITION]).hint("rebalance", YEAR_PARTITION)
     mode = "static" if every else "dynamic"
     yearly.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(YEAR_PARTITION).parquet(paths.rating_totals)
@@ -68,7 +63,7 @@ def sum_years(spark: SparkSession, paths: LayeredPaths, years: list[int | None]
 def _add_movies(spark: SparkSession, movies: DataFrame, path: str) -> None:
     spark.createDataFrame([], RAW_MOVIES).write.mode("ignore").parquet(path)
     columns = RAW_MOVIES.fieldNames()
-    new = _without_stored(movies.select(*columns).distinct(), read_table(spark, path, RAW_MOVIES), columns)
+    new = without_stored(movies.select(*columns).distinct(), read_table(spark, path, RAW_MOVIES), columns)
     new.write.mode("append").parquet(path)
 
 

@@ -7,13 +7,11 @@ their batch id), so a restart after a stop resumes without losing or repeating
 rows.
 
 Exact repeats are removed across the whole stream however far apart they
-arrive, which needs every distinct raw row in the streaming state; no row is
-dropped for arriving late, so no watermark is used.  Streaming repeat removal
-has no partial step of its own, so each reading task first collapses repeats
-inside its Arrow batches; a row repeated across a large share of a batch then
-reaches its state partition once per batch, not once per copy.  For large streams set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
-the state lives off the JVM heap.
+arrive; no row is dropped for arriving late, so no watermark is used.  The
+distinct ratings are kept as a table on storage, partitioned by year, and each
+batch adds what its years lack.  Memory therefore does not grow with the
+stream.  ``clean_rating_stream`` keeps them in the streaming state instead, for
+queries that need a streaming DataFrame.
 
 Aggregates keep totals per movie, or per genre and movie for genre
 popularity: each batch publishes its updated ``(key, n_ratings, rating_sum)``
@@ -30,23 +28,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from marquee.operators.cleaning import RATING_HI, RATING_LO, valid_rating, with_rating_day
+from marquee.operators.cleaning import RATING_HI, RATING_LO, distinct_ratings, valid_rating, with_rating_day
 from marquee.operators import genres
 from marquee.operators.genres import explode_genres
-from marquee.operators.joins import MAX_BROADCAST_ROWS, salted_join
-from marquee.operators.movie_stats import eligible_from_totals, top_movies_ranked_from_totals
+from marquee.operators.joins import MAX_BROADCAST_ROWS, join_catalogue, salted_join
+from marquee.operators.movie_stats import eligible_from_totals, rating_totals, top_movies_ranked_from_totals
 from marquee.functions import rounded_mean
 from marquee.sources.storage import materialised
 from marquee.sources.csv_lines import RATINGS_CSV, parse_ratings_csv, rejects_of_file
-from marquee.sources.tables import RAW_RATINGS, SILVER_RATINGS, YEAR_PARTITION
+from marquee.sources.tables import RATINGS_BY_GENRE, RAW_RATINGS, SILVER_RATINGS, YEAR_PARTITION, of_years, without_stored
 
 # Rows published by the per-movie totals stream, one folder per micro-batch id.
 CHANGELOG = "movie_id bigint, n_ratings bigint, rating_sum double, batch_id bigint"
 GENRE_CHANGELOG = (
     "genre string, movie_id bigint, n_ratings bigint, rating_sum double, batch_id bigint"
 )
+# Distinct clean ratings of a stream, with the time that tells repeats apart and the batch that brought them.
+STREAMED_RATINGS = StructType([*SILVER_RATINGS.fields, RAW_RATINGS["ts"], StructField("batch_id", LongType())])
 DAY_CHANGELOG = "rating_date date, movie_id bigint, n_ratings bigint, rating_sum double, batch_id bigint"
 TRENDING = "span_end date, rank int, movie_id bigint, title_clean string, n_ratings bigint, batch_id bigint"
 
@@ -122,19 +122,70 @@ def append_to_files(
 
 
 def grouped_for_year_files(stream: DataFrame, spread: int | None = None) -> DataFrame:
-    """Rows of each micro-batch grouped by year and one of ``spread`` hash buckets.
+    """Rows of a batch grouped by year and one of ``spread`` hash buckets.
 
-    A partitioned file sink writes one file per task and year.  Straight after
-    repeat removal every state partition holds rows of every year, so a batch
-    would write a file per state partition and year; grouped, it writes about
+    A partitioned write makes one file per task and year.  Straight after
+    repeat removal every partition holds rows of every year, so a batch
+    would write a file per partition and year; grouped, it writes about
     ``spread`` files per year, and a year holding a large share of the rows is
     still written by ``spread`` tasks.  By default that is an eighth of the session's
     shuffle partitions, which are sized for the batches, and at least 4.
     """
+    partitions = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if spread is None:
-        spread = max(4, int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
+        spread = max(4, partitions // 8)
     bucket = F.pmod(F.xxhash64("user_id", "movie_id", "rating", "rating_date"), F.lit(spread))
-    return stream.repartition(YEAR_PARTITION, bucket)
+    return stream.repartition(partitions, YEAR_PARTITION, bucket)
+
+
+def add_new_ratings(batch: DataFrame, batch_id: int, path: str, year_writers: int | None = None) -> DataFrame:
+    """Store the clean ratings of a raw batch that the table at ``path`` lacks, and return them.
+
+    A batch run again after a stop finds what it had stored, adds the rest and returns the same
+    rows.  Only the years of the batch are read.
+    """
+    spark = batch.sparkSession
+    valid = batch.where(valid_rating())
+    new = with_rating_day(distinct_ratings(valid)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    years = [r[0] for r in with_rating_day(valid.select("ts")).select(YEAR_PARTITION).distinct().collect()]
+    known = of_years(spark, path, STREAMED_RATINGS, years)
+    if not known.isEmpty():
+        new = without_stored(new, known, RAW_RATINGS.fieldNames())
+    grouped_for_year_files(new, year_writers).write.mode("append").partitionBy(YEAR_PARTITION).parquet(path)
+    return of_years(spark, path, STREAMED_RATINGS, years).where(F.col("batch_id") == batch_id)
+
+
+def for_new_ratings(
+    raw: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    then: Callable[[DataFrame, int], None] | None = None,
+    year_writers: int | None = None,
+) -> StreamingQuery:
+    """Add arriving ratings to the table at ``path`` and call ``then`` with each batch's new ones.
+
+    ``then`` also gets the number of the batch, and must replace what it wrote for that number before.
+    """
+    raw.sparkSession.createDataFrame([], STREAMED_RATINGS).write.mode("ignore").partitionBy(YEAR_PARTITION).parquet(path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = add_new_ratings(batch, batch_id, path, year_writers)
+        if then is not None:
+            then(new, batch_id)
+
+    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if available_now:
+        _run(query)
+    return query
+
+
+def _beside(checkpoint: str) -> str:
+    """Where a stream keeps its distinct ratings if they are not its result."""
+    return f"{checkpoint.rstrip('/')}_ratings"
 
 
 def stream_clean_ratings(
@@ -147,10 +198,8 @@ def stream_clean_ratings(
     year_writers: int | None = None,
 ) -> StreamingQuery:
     """Clean arriving raw ratings into a year-partitioned silver folder."""
-    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS, max_files))
-    return append_to_files(
-        grouped_for_year_files(cleaned, year_writers), output, checkpoint, YEAR_PARTITION, available_now
-    )
+    raw = read_stream(spark, source, RAW_RATINGS, max_files)
+    return for_new_ratings(raw, output, checkpoint, available_now, year_writers=year_writers)
 
 
 def stream_parse_ratings_csv(
@@ -178,48 +227,39 @@ def stream_parse_ratings_csv(
 
 
 def publish_updates(
-    totals: DataFrame,
+    raw: DataFrame,
+    totals_of: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    schema: str,
     changelog: str,
     checkpoint: str,
     available_now: bool = True,
-    compact: Callable[[SparkSession, str], int] | None = None,
     compact_every: int = 0,
     then: Callable[[SparkSession, int], None] | None = None,
 ) -> StreamingQuery:
-    """Run an update-mode aggregate, writing each batch's updated rows to ``changelog/batch_id=N``.
+    """Keep totals of arriving ratings, writing each batch's updated rows to ``changelog/batch_id=N``.
 
-    A batch replayed after a failure replaces its own folder, so it leaves one copy.
-    With ``compact`` and a positive ``compact_every``, every ``compact_every``-th
+    ``totals_of`` gives ``n_ratings`` and ``rating_sum`` by ``keys``, here of a batch's new ratings,
+    which are added to the latest totals.  A batch replayed after a failure replaces its own folder,
+    so it leaves one copy.  With a positive ``compact_every``, every ``compact_every``-th
     batch also writes a snapshot after publishing, so reads of a long-running
     stream stay bounded by the keys and the batches since the last snapshot.
     ``then`` runs after each published batch, to derive tables from it.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+    def publish(new: DataFrame, batch_id: int) -> None:
+        session, totals = new.sparkSession, totals_of(new)
+        if has_earlier(session, changelog, batch_id):
+            before = _latest(session, changelog, schema, keys, batch_id).drop("batch_id").withColumnsRenamed({"n_ratings": "_n", "rating_sum": "_sum"})
+            n, total = (F.col(c) + F.coalesce(old, F.lit(0)) for c, old in (("n_ratings", "_n"), ("rating_sum", "_sum")))
+            totals = totals.join(before, keys, "left").select(*keys, n.alias("n_ratings"), total.alias("rating_sum"))
+        totals.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
         if then is not None:
-            then(batch.sparkSession, batch_id)
-        if compact is not None and compact_every > 0 and (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, changelog)
+            then(session, batch_id)
+        if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            compact_changelog(session, changelog, schema, keys)
 
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        _run(query)
-    return query
-
-
-def _totals_of(stream: DataFrame, keys: list[str]) -> DataFrame:
-    return stream.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.sum(F.col("rating").cast("double")).alias("rating_sum"),
-    )
+    return for_new_ratings(raw, _beside(checkpoint), checkpoint, available_now, publish)
 
 
 def stream_movie_totals(
@@ -232,11 +272,8 @@ def stream_movie_totals(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep per-movie totals of clean ratings, publishing each batch's updated rows."""
-    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS, max_files))
-    totals = _totals_of(cleaned, ["movie_id"])
-    return publish_updates(
-        totals, changelog, checkpoint, available_now, compact_movie_totals, compact_every
-    )
+    raw = read_stream(spark, source, RAW_RATINGS, max_files)
+    return publish_updates(raw, rating_totals, ["movie_id"], CHANGELOG, changelog, checkpoint, available_now, compact_every)
 
 
 def _join_to_catalogue(
@@ -269,14 +306,18 @@ def stream_genre_totals(
     """Keep totals per genre and movie against a fixed clean catalogue, publishing updates.
 
     The catalogue is materialised once, so micro-batches join to a stored copy
-    instead of recomputing it.  The state holds one row per genre and movie.
+    instead of recomputing it.  A batch is summed by movie before it meets the genres.
     """
     catalogue = materialised(movies.select("movie_id", "genres"))
-    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS, max_files))
-    expanded = explode_genres(_join_to_catalogue(cleaned, catalogue, max_broadcast_rows))
-    totals = _totals_of(expanded, ["genre", "movie_id"])
+    raw = read_stream(spark, source, RAW_RATINGS, max_files)
+
+    def totals_of(new: DataFrame) -> DataFrame:
+        known = join_catalogue(rating_totals(new), catalogue, strategy="broadcast", max_broadcast_rows=max_broadcast_rows)
+        sums = (F.sum(c).alias(c) for c in ("n_ratings", "rating_sum"))
+        return explode_genres(known).groupBy("genre", "movie_id").agg(*sums)
+
     return publish_updates(
-        totals, changelog, checkpoint, available_now, compact_genre_totals, compact_every
+        raw, totals_of, ["genre", "movie_id"], GENRE_CHANGELOG, changelog, checkpoint, available_now, compact_every
     )
 
 
@@ -327,11 +368,21 @@ def _snapshots(changelog: str) -> str:
     return f"{changelog.rstrip('/')}_snapshots"
 
 
-def _latest(spark: SparkSession, changelog: str, schema: str, keys: list[str]) -> DataFrame:
-    """Latest published row per key: newest snapshot plus the batches published after it."""
+def has_earlier(spark: SparkSession, changelog: str, batch_id: int) -> bool:
+    """Whether a batch before ``batch_id`` has published anything."""
+    return any(n < batch_id for n in _subfolder_values(spark, changelog, "batch_id="))
+
+
+def _latest(spark: SparkSession, changelog: str, schema: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Latest published row per key: newest snapshot plus the batches published after it.
+
+    With ``before``, only what was published before that batch.
+    """
     log = spark.read.schema(schema).parquet(changelog)
     # A snapshot whose write did not commit is passed over for an older one or the full log.
     done = _subfolder_values(spark, _snapshots(changelog), "upto=", committed_only=True)
+    if before is not None:
+        log, done = log.where(F.col("batch_id") < before), [n for n in done if n < before]
     if done:
         upto = done[-1]
         snapshot = spark.read.schema(schema).parquet(f"{_snapshots(changelog)}/upto={upto}")
@@ -392,17 +443,19 @@ def stream_ratings_by_genre(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Expand arriving clean ratings by the genres of a fixed clean catalogue.
+    """Expand arriving clean ratings by the genres of a fixed clean catalogue, into ``output/batch_id=N``.
 
     The catalogue is materialised once, so micro-batches join to a stored copy.
     """
     catalogue = materialised(movies.select("movie_id", "genres"))
-    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS, max_files))
-    joined = _join_to_catalogue(cleaned, catalogue, max_broadcast_rows)
-    expanded = explode_genres(joined).select(
-        "movie_id", "user_id", "rating", "rating_date", "rating_year", "genres", "genre"
-    )
-    return append_to_files(expanded, output, checkpoint, available_now=available_now)
+
+    def expand(new: DataFrame, batch_id: int) -> None:
+        joined = _join_to_catalogue(new, catalogue, max_broadcast_rows)
+        expanded = explode_genres(joined).select(*RATINGS_BY_GENRE.fieldNames())
+        expanded.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    raw = read_stream(spark, source, RAW_RATINGS, max_files)
+    return for_new_ratings(raw, _beside(checkpoint), checkpoint, available_now, expand)
 
 
 def _span_ends(days: int):
@@ -413,9 +466,11 @@ def _span_ends(days: int):
 def trending_movies(daily: DataFrame, movies: DataFrame, days: int = 7, k: int = 10, spans: DataFrame | None = None) -> DataFrame:
     """The ``k`` most rated movies of every span of ``days`` days, or only of ``spans`` (span_end).
 
-    ``daily`` has one row per day and movie.  Ties go to the smaller id.
+    ``daily`` has one row per day and movie.  Ties go to the smaller id.  The days of a movie are brought
+    together before they are counted in several spans, so that each is sent once.
     """
-    counted = daily.select(_span_ends(days).alias("span_end"), "movie_id", "n_ratings")
+    partitions = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = daily.select("rating_date", "movie_id", "n_ratings").repartition(partitions, "movie_id").select(_span_ends(days).alias("span_end"), "movie_id", "n_ratings")
     if spans is not None:
         counted = counted.join(spans, "span_end", "left_semi")
     totals = counted.groupBy("span_end", "movie_id").agg(F.sum("n_ratings").alias("n_ratings"))
@@ -440,25 +495,29 @@ def stream_trending_movies(
 ) -> StreamingQuery:
     """Keep the most rated movies of every span of ``days`` days current while ratings arrive.
 
-    The state counts ratings by day and movie.  Each batch then publishes the lists of the spans that it
+    Ratings are counted by day and movie.  Each batch then publishes the lists of the spans that it
     changed, however old they are, under ``output/spans``.
     """
     catalogue = materialised(movies.select("movie_id", "title_clean"))
-    cleaned = clean_rating_stream(read_stream(spark, source, RAW_RATINGS, max_files))
     keys, changelog = ["rating_date", "movie_id"], f"{output}/days"
 
     def publish_spans(session: SparkSession, batch_id: int) -> None:
-        changed = session.read.parquet(f"{changelog}/batch_id={batch_id}").select(_span_ends(days).alias("span_end")).distinct()
+        changed = None  # the first batch changes every span that there is
+        if has_earlier(session, changelog, batch_id):
+            dates = session.read.parquet(f"{changelog}/batch_id={batch_id}").select("rating_date").distinct()
+            changed = dates.select(_span_ends(days).alias("span_end")).distinct()
         daily = _latest(session, changelog, DAY_CHANGELOG, keys)
         top = trending_movies(daily, catalogue, days, k, changed)
         top.write.mode("overwrite").parquet(f"{output}/spans/batch_id={batch_id}")
 
     return publish_updates(
-        _totals_of(cleaned.where(F.col("rating_date").isNotNull()), keys),
+        read_stream(spark, source, RAW_RATINGS, max_files),
+        lambda new: rating_totals(new.where(F.col("rating_date").isNotNull()), keys),
+        keys,
+        DAY_CHANGELOG,
         changelog,
         checkpoint,
         available_now,
-        lambda session, path: compact_changelog(session, path, DAY_CHANGELOG, keys),
         compact_every,
         publish_spans,
     )
