@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from collections import defaultdict
 
 import numpy as np
@@ -90,3 +91,13 @@ def test_exports_are_read_by_format_name(spark, folder):
     assert near.exceptAll(want).count() == 0 and want.exceptAll(near).count() == 0
     typed = queries.scan_by_format(spark, folder, "parquet")
     assert typed.dtypes == stored.dtypes and typed.count() == stored.count()
+
+
+def test_csv_by_format_is_compressed_unless_told_otherwise(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    for options, end in (({}, ".csv.gz"), ({"compression": "none"}, ".csv")):
+        output = tempfile.mkdtemp(dir=scratch)
+        read = queries.scan_by_format(spark, folder, output=output, **options)
+        names = [n for n in os.listdir(f"{output}/csv") if n.startswith("part-")]
+        assert names and all(n.partition(".")[2] == end.partition(".")[2] for n in names)
+        assert read.count() == queries.ratings_by_genre(spark, folder).count()
