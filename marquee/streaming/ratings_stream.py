@@ -10,7 +10,9 @@ Exact repeats are removed across the whole stream however far apart they
 arrive; no row is dropped for arriving late, so no watermark is used.  The
 distinct ratings are kept as a table on storage, partitioned by year, and each
 batch adds what its years lack.  Memory therefore does not grow with the
-stream.  ``clean_rating_stream`` keeps them in the streaming state instead, for
+stream.  Where that table is not the result itself, its years share a bounded
+number of folders, since faulty times can give thousands of years.
+``clean_rating_stream`` keeps the ratings in the streaming state instead, for
 queries that need a streaming DataFrame.
 
 Aggregates keep totals per movie, or per genre and movie for genre
@@ -25,10 +27,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from marquee.operators.cleaning import RATING_HI, RATING_LO, distinct_ratings, valid_rating, with_rating_day
 from marquee.operators import genres
@@ -38,7 +40,7 @@ from marquee.operators.movie_stats import eligible_from_totals, rating_totals, t
 from marquee.functions import rounded_mean
 from marquee.sources.storage import materialised
 from marquee.sources.csv_lines import RATINGS_CSV, parse_ratings_csv, rejects_of_file
-from marquee.sources.tables import RATINGS_BY_GENRE, RAW_RATINGS, SILVER_RATINGS, YEAR_PARTITION, of_years, without_stored
+from marquee.sources.tables import RATINGS_BY_GENRE, RAW_RATINGS, SILVER_RATINGS, YEAR_PARTITION, is_any_of, read_table, without_stored
 
 # Rows published by the per-movie totals stream, one folder per micro-batch id.
 CHANGELOG = "movie_id bigint, n_ratings bigint, rating_sum double, batch_id bigint"
@@ -47,6 +49,9 @@ GENRE_CHANGELOG = (
 )
 # Distinct clean ratings of a stream, with the time that tells repeats apart and the batch that brought them.
 STREAMED_RATINGS = StructType([*SILVER_RATINGS.fields, RAW_RATINGS["ts"], StructField("batch_id", LongType())])
+# Where the ratings are kept beside a result, all years share so many folders.
+YEAR_GROUP, YEAR_GROUPS = "year_group", 32
+GROUPED_RATINGS = StructType([*STREAMED_RATINGS.fields, StructField(YEAR_GROUP, IntegerType())])
 DAY_CHANGELOG = "rating_date date, movie_id bigint, n_ratings bigint, rating_sum double, batch_id bigint"
 TRENDING = "span_end date, rank int, movie_id bigint, title_clean string, n_ratings bigint, batch_id bigint"
 
@@ -121,8 +126,8 @@ def append_to_files(
     return query
 
 
-def grouped_for_year_files(stream: DataFrame, spread: int | None = None) -> DataFrame:
-    """Rows of a batch grouped by year and one of ``spread`` hash buckets.
+def grouped_for_year_files(stream: DataFrame, spread: int | None = None, by: str = YEAR_PARTITION) -> DataFrame:
+    """Rows of a batch grouped by year, or the column ``by``, and one of ``spread`` hash buckets.
 
     A partitioned write makes one file per task and year.  Straight after
     repeat removal every partition holds rows of every year, so a batch
@@ -135,24 +140,31 @@ def grouped_for_year_files(stream: DataFrame, spread: int | None = None) -> Data
     if spread is None:
         spread = max(4, partitions // 8)
     bucket = F.pmod(F.xxhash64("user_id", "movie_id", "rating", "rating_date"), F.lit(spread))
-    return stream.repartition(partitions, YEAR_PARTITION, bucket)
+    return stream.repartition(partitions, by, bucket)
 
 
-def add_new_ratings(batch: DataFrame, batch_id: int, path: str, year_writers: int | None = None) -> DataFrame:
+def year_group() -> Column:
+    """The folder that a rating's year shares with others; null without a year."""
+    return F.pmod(YEAR_PARTITION, F.lit(YEAR_GROUPS))
+
+
+def add_new_ratings(
+    batch: DataFrame, batch_id: int, path: str, year_writers: int | None = None, by: str = YEAR_PARTITION
+) -> DataFrame:
     """Store the clean ratings of a raw batch that the table at ``path`` lacks, and return them.
 
-    A batch run again after a stop finds what it had stored, adds the rest and returns the same
-    rows.  Only the years of the batch are read.
+    The table is partitioned ``by`` year or by group of years, and only those of the batch are read.
+    A batch run again after a stop finds what it had stored, adds the rest and returns the same rows.
     """
-    spark = batch.sparkSession
+    spark, schema = batch.sparkSession, GROUPED_RATINGS if by == YEAR_GROUP else STREAMED_RATINGS
     valid = batch.where(valid_rating())
-    new = with_rating_day(distinct_ratings(valid)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    years = [r[0] for r in with_rating_day(valid.select("ts")).select(YEAR_PARTITION).distinct().collect()]
-    known = of_years(spark, path, STREAMED_RATINGS, years)
-    if not known.isEmpty():
-        new = without_stored(new, known, RAW_RATINGS.fieldNames())
-    grouped_for_year_files(new, year_writers).write.mode("append").partitionBy(YEAR_PARTITION).parquet(path)
-    return of_years(spark, path, STREAMED_RATINGS, years).where(F.col("batch_id") == batch_id)
+    new = with_rating_day(distinct_ratings(valid)).withColumns({"batch_id": F.lit(batch_id).cast("bigint"), YEAR_GROUP: year_group()})
+    own = F.lit(True)
+    if not read_table(spark, path, schema).isEmpty():
+        own = is_any_of(by, [r[0] for r in with_rating_day(valid.select("ts")).withColumn(YEAR_GROUP, year_group()).select(by).distinct().collect()])
+        new = without_stored(new, read_table(spark, path, schema).where(own), RAW_RATINGS.fieldNames())
+    grouped_for_year_files(new.select(*schema.fieldNames()), year_writers, by).write.mode("append").partitionBy(by).parquet(path)
+    return read_table(spark, path, schema).where(own & (F.col("batch_id") == batch_id))
 
 
 def for_new_ratings(
@@ -162,15 +174,18 @@ def for_new_ratings(
     available_now: bool = True,
     then: Callable[[DataFrame, int], None] | None = None,
     year_writers: int | None = None,
+    by: str = YEAR_PARTITION,
 ) -> StreamingQuery:
     """Add arriving ratings to the table at ``path`` and call ``then`` with each batch's new ones.
 
-    ``then`` also gets the number of the batch, and must replace what it wrote for that number before.
+    The table is partitioned ``by`` year or by group of years.  ``then`` also gets the number of the
+    batch, and must replace what it wrote for that number before.
     """
-    raw.sparkSession.createDataFrame([], STREAMED_RATINGS).write.mode("ignore").partitionBy(YEAR_PARTITION).parquet(path)
+    schema = GROUPED_RATINGS if by == YEAR_GROUP else STREAMED_RATINGS
+    raw.sparkSession.createDataFrame([], schema).write.mode("ignore").partitionBy(by).parquet(path)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        new = add_new_ratings(batch, batch_id, path, year_writers)
+        new = add_new_ratings(batch, batch_id, path, year_writers, by)
         if then is not None:
             then(new, batch_id)
 
@@ -259,7 +274,7 @@ def publish_updates(
         if compact_every > 0 and (batch_id + 1) % compact_every == 0:
             compact_changelog(session, changelog, schema, keys)
 
-    return for_new_ratings(raw, _beside(checkpoint), checkpoint, available_now, publish)
+    return for_new_ratings(raw, _beside(checkpoint), checkpoint, available_now, publish, by=YEAR_GROUP)
 
 
 def stream_movie_totals(
@@ -455,7 +470,7 @@ def stream_ratings_by_genre(
         expanded.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     raw = read_stream(spark, source, RAW_RATINGS, max_files)
-    return for_new_ratings(raw, _beside(checkpoint), checkpoint, available_now, expand)
+    return for_new_ratings(raw, _beside(checkpoint), checkpoint, available_now, expand, by=YEAR_GROUP)
 
 
 def _span_ends(days: int):
