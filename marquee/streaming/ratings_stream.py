@@ -402,6 +402,8 @@ def _latest(spark: SparkSession, changelog: str, schema: str, keys: list[str], b
         upto = done[-1]
         snapshot = spark.read.schema(schema).parquet(f"{_snapshots(changelog)}/upto={upto}")
         log = snapshot.unionByName(log.where(F.col("batch_id") > upto))
+    elif len(_subfolder_values(spark, changelog, "batch_id=")) == 1:
+        return log.select(*keys, "n_ratings", "rating_sum", "batch_id")  # a batch has each key once
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct("n_ratings", "rating_sum", "batch_id"), F.col("batch_id")).alias("t")
     )
@@ -478,14 +480,28 @@ def _span_ends(days: int):
     return F.explode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda i: F.date_add("rating_date", i)))
 
 
+def _contenders(daily: DataFrame, days: int, k: int) -> DataFrame:
+    """``daily`` without the days on which a movie can't be among the ``k`` most rated of any span.
+
+    The k-th most ratings of a movie on a day are reached by k movies in every span that holds the day.  A
+    movie with fewer in all days that share a span with it is behind them.  Few movies are left to be
+    counted in several spans, and those with all their days that matter.
+    """
+    order = Window.partitionBy("rating_date").orderBy(F.desc("n_ratings"))
+    least = daily.select("rating_date", "n_ratings").withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    least = least.where(F.col("place") == k).select("rating_date", F.col("n_ratings").alias("least"))
+    near = Window.partitionBy("movie_id").orderBy(F.unix_date("rating_date")).rangeBetween(1 - days, days - 1)
+    around = daily.select("rating_date", "movie_id", "n_ratings", F.sum("n_ratings").over(near).alias("around"))
+    # One row for each day of the calendar at most.
+    return around.join(F.broadcast(least), "rating_date", "left").where(F.col("around") >= F.coalesce("least", F.lit(0)))
+
+
 def trending_movies(daily: DataFrame, movies: DataFrame, days: int = 7, k: int = 10, spans: DataFrame | None = None) -> DataFrame:
     """The ``k`` most rated movies of every span of ``days`` days, or only of ``spans`` (span_end).
 
-    ``daily`` has one row per day and movie.  Ties go to the smaller id.  The days of a movie are brought
-    together before they are counted in several spans, so that each is sent once.
+    ``daily`` has one row per day and movie.  Ties go to the smaller id.
     """
-    partitions = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = daily.select("rating_date", "movie_id", "n_ratings").repartition(partitions, "movie_id").select(_span_ends(days).alias("span_end"), "movie_id", "n_ratings")
+    counted = _contenders(daily, days, k).select(_span_ends(days).alias("span_end"), "movie_id", "n_ratings")
     if spans is not None:
         counted = counted.join(spans, "span_end", "left_semi")
     totals = counted.groupBy("span_end", "movie_id").agg(F.sum("n_ratings").alias("n_ratings"))
