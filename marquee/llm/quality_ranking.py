@@ -3,7 +3,8 @@
 In a Bradley-Terry model every document has a score, and the probability that it is preferred
 to another is the logistic function of the difference of their scores.  The score is a sum over
 traits of the text, so pairs of a good and a bad document teach it through the logistic loss on
-the differences of their traits.  The bound between good and bad is a quantile of the scores.
+the differences of their traits.  The bound between good and bad is a quantile of the scores: as large
+a share of the labelled documents lies below it as is labelled bad.
 
 One of the traits is a score of the words themselves, without signs and capitals, which is learned
 from pairs in the same way.  Each half of the sample is judged by what the other half taught, so
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.labelled import best_bound, labelled_sample
+from marquee.llm.labelled import labelled_sample
 from marquee.llm.words import PLAIN, as_bytes, chunks, pack, word_hashes
 
 SAMPLE_ROWS = 20_000  # labelled documents to learn from, at most
@@ -123,6 +124,11 @@ def _one_hot(steps: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def quality_bound(scores: np.ndarray, good: np.ndarray) -> float:
+    """The quantile of the scores below which as large a share lies as is not ``good``."""
+    return float(np.quantile(scores, 1 - good.mean(), method="midpoint"))
+
+
 def learn(rows: np.ndarray, good: np.ndarray, seed: int = 0) -> Ranking:
     """Weights that rank good documents above bad ones, by Newton steps on random pairs.
 
@@ -141,14 +147,14 @@ def learn(rows: np.ndarray, good: np.ndarray, seed: int = 0) -> Ranking:
         slope = differences.T @ wrong / PAIRS - 1e-3 * weights
         bend = (differences * (wrong * (1 - wrong))[:, None]).T @ differences / PAIRS + 1e-3 * np.eye(width)
         weights += np.linalg.solve(bend, slope)
-    return Ranking(ranking.steps, weights, best_bound(steps @ weights, good))
+    return Ranking(ranking.steps, weights, quality_bound(steps @ weights, good))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Ranking:
     """Learn from ``labels`` (doc_id, quality 0 or 1) of ``docs`` (doc_id, text).
 
     At most ``sample_rows`` labelled documents are used; only their traits and the buckets of their
-    words reach the Spark driver.  The bound is the quantile of their scores that parts good from bad with fewest errors.
+    words reach the Spark driver.  The bound is a quantile of their scores.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -215,6 +215,15 @@ def test_quality_is_learned_from_words_too(spark):
     assert sum((r.score >= quality_ranking.ACCEPTED) == r.quality for r in scored.collect()) > 0.97 * 400
 
 
+def test_as_many_texts_are_below_the_quality_bound_as_are_labelled_bad():
+    """Made-up traits that tell nothing about the labels: with fewest errors in mind, all texts would be good."""
+    rng = np.random.default_rng(2)
+    rows, good = rng.random((5000, 3)), rng.random(5000) < 0.8
+    ranking = quality_ranking.learn(rows, good)
+    below = ranking.weights[quality_ranking._steps(ranking, rows)].sum(1) < ranking.bound
+    assert below.mean() == pytest.approx(1 - good.mean(), abs=0.01)
+
+
 @pytest.mark.parametrize(("query", "label", "least"), [(queries.score_toxicity, "toxic", 0.7), (queries.score_quality, "quality", 0.9)])
 def test_classifiers_on_documents_held_out(spark, data_root, query, label, least):
     labels = spark.read.parquet(folder(data_root, "sf0.1") + "/labels.parquet")
