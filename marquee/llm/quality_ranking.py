@@ -7,8 +7,10 @@ the differences of their traits.  The bound between good and bad is a quantile o
 a share of the labelled documents lies below it as is labelled bad.
 
 One of the traits is a score of the words themselves, without signs and capitals, which is learned
-from pairs in the same way.  Each half of the sample is judged by what the other half taught, so
+from pairs in the same way.  Each half of the documents is judged by what the other half taught, so
 that words seen by chance in one document do not count for more than they are worth.
+
+All labelled documents are dealt to lessons, and what the lessons teach is averaged.
 """
 
 from __future__ import annotations
@@ -22,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.labelled import labelled_sample
+from marquee.llm.labelled import labelled_texts, mean_of_lessons
 from marquee.llm.words import PLAIN, as_bytes, chunks, pack, word_hashes
 
-SAMPLE_ROWS = 20_000  # labelled documents to learn from, at most
-PAIRS = 40_000
+LESSON_ROWS = 20_000  # labelled documents in a lesson, about
+PAIRS = 40_000  # of each lesson
 QUANTILES = (0.01, 0.03, 0.06, 0.12, 0.25, 0.5, 0.7, 0.8, 0.85, 0.9, 0.93, 0.95, 0.97, 0.99)  # where each trait is cut into steps
 WORD_BUCKETS = 1 << 13  # that all words are hashed to
 WORD_STEPS = 60  # of the gradient, in learning from words
@@ -150,11 +152,11 @@ def learn(rows: np.ndarray, good: np.ndarray, seed: int = 0) -> Ranking:
     return Ranking(ranking.steps, weights, quality_bound(steps @ weights, good))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Ranking:
+def fit_quality(docs: DataFrame, labels: DataFrame, lesson_rows: int = LESSON_ROWS) -> Ranking:
     """Learn from ``labels`` (doc_id, quality 0 or 1) of ``docs`` (doc_id, text).
 
-    At most ``sample_rows`` labelled documents are used; only their traits and the buckets of their
-    words reach the Spark driver.  The bound is a quantile of their scores.
+    Every labelled document is used, in lessons of about ``lesson_rows``, to which only the traits of the
+    texts and the buckets of their words are sent.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,17 +166,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
             words = pa.array([buckets[a:b].tobytes() for a, b in zip(begin, begin[1:])], pa.binary())
             found = pa.array([traits(text) for text in texts], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), piece.column("label"), found, words], names=["doc_id", "label", "traits", "words"]
+                [piece.column("doc_id"), piece.column("label"), piece.column("lesson"), found, words],
+                names=["doc_id", "label", "lesson", "traits", "words"],
             )
 
-    sample = labelled_sample(docs, labels, "quality", sample_rows)
-    rows = sample.mapInArrow(describe, "doc_id long, label int, traits array<double>, words binary").collect()
-    rows.sort()
-    good = np.array([r.label > 0 for r in rows], bool)
-    begin = np.concatenate(([0], np.cumsum([len(r.words) // 2 for r in rows]))).astype(np.int64)
-    words, scores = _judge_words(np.frombuffer(b"".join(r.words for r in rows), np.uint16), begin, good)
-    found = np.array([r.traits for r in rows]).reshape(len(rows), len(traits(b"")))
-    return learn(np.column_stack((found, scores)), good)._replace(words=words)
+    def teach(lesson: pa.Table) -> np.ndarray:
+        lesson = lesson.sort_by([(c, "ascending") for c in ("doc_id", "label", "words")])
+        good, words = lesson["label"].to_numpy() > 0, lesson["words"].to_pylist()
+        begin = np.concatenate(([0], np.cumsum([len(w) // 2 for w in words]))).astype(np.int64)
+        weights, scores = _judge_words(np.frombuffer(b"".join(words), np.uint16), begin, good)
+        found = lesson["traits"].combine_chunks().flatten().to_numpy().reshape(len(good), -1)
+        ranking = learn(np.column_stack((found, scores)), good)
+        return np.concatenate((ranking.steps.ravel(), ranking.weights, [ranking.bound], weights))
+
+    examples = labelled_texts(docs, labels, "quality", lesson_rows)
+    described = examples.mapInArrow(describe, "doc_id long, label int, lesson long, traits array<double>, words binary")
+    learned = mean_of_lessons(described, teach, np.float64)
+    n_traits = len(traits(b"")) + 1
+    if not len(learned):
+        return learn(np.zeros((0, n_traits)), np.zeros(0, bool))
+    steps, weights, bound, words = np.split(learned, np.cumsum([n_traits * len(QUANTILES), n_traits * (len(QUANTILES) + 1), 1]))
+    return Ranking(steps.reshape(n_traits, -1), weights, float(bound[0]), words)
 
 
 def quality_score(text: Column | str, ranking: Ranking) -> Column:

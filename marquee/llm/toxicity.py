@@ -2,9 +2,10 @@
 
 Every word has the sum of the embeddings of three hashes: of the word and of two beginnings of
 it, so that inflected forms resemble each other.  Filters of one to three words slide over the
-text, the strongest answer of each filter counts, and a logistic layer weighs them.  The network is
-trained in numpy on a bounded sample.  Its threshold is calibrated for each language, which is
-told from the function words of the text itself.
+text, the strongest answer of each filter counts, and a logistic layer weighs them.  Networks that
+start alike are trained on lessons, to which all labelled texts are dealt, and averaged.  The threshold
+is calibrated over all labelled texts for each language, which is told from the function words of the
+text itself.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.labelled import best_bound, labelled_sample
+from marquee.llm.labelled import labelled_texts, mean_of_lessons
 from marquee.llm.words import LOWER, as_bytes, chunks, pack, stem_hashes, word_hashes
 
-SAMPLE_ROWS = 5_000  # labelled documents to learn from, at most
+LESSON_ROWS = 5_000  # labelled documents that one network learns from, about
 TABLE = 1 << 18  # embeddings that all words share by their hashes
 CLEAREST = 20_000  # embeddings that start with what they tell about the kinds; others start without an opinion
 STEMS = (None, 5, 8)  # the whole word, and its first bytes
@@ -29,6 +30,7 @@ FILTERS = 8  # of each width
 DIMENSIONS = 8
 EPOCHS = 4
 BATCH = 32
+MOST_CERTAIN = 50.0  # beyond this, answers of the network are taken as equal
 PAD = max(WIDTHS) - 1  # empty places before every text, so that no window spans two texts
 
 # Frequent function words by language.
@@ -129,7 +131,7 @@ def _step(net: Network, seen: list[np.ndarray], rows: np.ndarray, begin: np.ndar
 
 
 def learn(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Network:
-    """Train the network; without texts of both kinds it calls nothing toxic.
+    """Train a network on texts of both kinds; its thresholds are still to be set.
 
     The first dimension of the clearest embeddings starts as how well their words tell the kinds
     apart (the log-odds of their documents over the standard error), the others start at random.
@@ -159,9 +161,6 @@ def learn(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Network:
     size = FILTERS * len(WIDTHS)
     limits = np.full(len(FUNCTION_WORDS) + 1, np.inf)
     net = Network(embedding, filters, np.full(size, -0.5), np.full(size, 4 / size), np.array([-1.0]), limits)
-    if not n_bad or not n_good:
-        net.thresholds[:] = 20.0
-        return net
     seen = [np.zeros_like(x) for x in (net.embedding, *net.filters, net.offset, net.weight, net.bias)]
 
     def batch(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,23 +172,78 @@ def learn(texts: list[bytes], toxic: np.ndarray, seed: int = 0) -> Network:
         for i in range(0, len(texts), BATCH):
             chosen = shuffled[i : i + BATCH]
             _step(net, seen, *batch(chosen), toxic[chosen], n_bad / len(texts))
-    logits = np.concatenate([_logits(net, *batch(part)) for part in np.array_split(np.arange(len(texts)), -(-len(texts) // 256))])
-    spoken = languages(hashes, counts)
-    net.thresholds[:] = best_bound(logits, toxic)
-    for i in range(len(limits)):
-        own = spoken == i
-        if toxic[own].sum() >= 30:
-            net.thresholds[i] = best_bound(logits[own], toxic[own])
     return net
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network:
+def best_bound(scores: np.ndarray, positive: np.ndarray, negative: np.ndarray) -> float:
+    """The bound that parts the positive texts above from the negative ones below with fewest errors.
+
+    Each of the ascending ``scores`` has numbers of positive and negative texts.  The bound lies in the
+    middle between the two scores beside it.
+    """
+    errors = np.concatenate(([0], np.cumsum(positive))) + np.concatenate((np.cumsum(negative[::-1])[::-1], [0]))
+    best = np.flatnonzero(errors == errors.min())
+    cut = best[len(best) // 2]
+    return float(np.concatenate((scores[:1] - 1, scores, scores[-1:] + 1))[cut : cut + 2].mean())
+
+
+def _judge(net: Network, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """What the network answers to each text, and the text's language."""
+    hashes, counts = _hashes(texts)
+    return np.clip(_logits(net, *_places(hashes, counts)), -MOST_CERTAIN, MOST_CERTAIN), languages(hashes, counts)
+
+
+def _set_thresholds(net: Network, examples: DataFrame) -> None:
+    """Calibrate on all ``examples``, whose answers Spark counts in steps of a hundredth."""
+    shared = examples.sparkSession.sparkContext.broadcast(net)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in chunks(batches, "text"):
+            answers, spoken = _judge(shared.value, as_bytes(piece.column("text")))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(spoken, pa.int32()), pa.array(np.round(answers * 100), pa.int32()), piece.column("label")], names=["language", "step", "label"]
+            )
+
+    toxic = F.count_if(F.col("label") > 0)
+    judged = examples.select("text", "label").mapInArrow(run, "language int, step int, label int").groupBy("language", "step")
+    rows = judged.agg(toxic.alias("bad"), (F.count(F.lit(1)) - toxic).alias("good")).collect()
+    language, step, bad, good = np.array(rows, np.int64).T
+
+    def bound(own: np.ndarray) -> float:
+        steps, at = np.unique(step[own], return_inverse=True)
+        return best_bound(steps / 100, np.bincount(at, bad[own]), np.bincount(at, good[own]))
+
+    net.thresholds[:] = bound(language >= 0)
+    for i in range(len(net.thresholds)):
+        if bad[language == i].sum() >= 30:
+            net.thresholds[i] = bound(language == i)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, lesson_rows: int = LESSON_ROWS) -> Network:
     """Learn from ``labels`` (doc_id, toxic 0 or 1) of ``docs`` (doc_id, text).
 
-    At most ``sample_rows`` labelled documents are used, each with its whole text.
+    Every labelled document is used with its whole text, in lessons of about ``lesson_rows``.  Without
+    texts of both kinds the network calls nothing toxic.
     """
-    rows = sorted(labelled_sample(docs.dropna(subset=["text"]), labels, "toxic", sample_rows).collect())
-    return learn([r.text.encode() for r in rows], np.array([r.label > 0 for r in rows], bool))
+    examples = labelled_texts(docs, labels, "toxic", lesson_rows).dropna(subset=["text"])
+
+    def teach(lesson: pa.Table) -> np.ndarray:
+        lesson = lesson.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        net = learn(as_bytes(lesson["text"].combine_chunks()), lesson["label"].to_numpy() > 0)
+        met = net.embedding.any(1, keepdims=True)  # a lesson says nothing about words that it lacks
+        return np.concatenate([x.ravel() for x in (np.where(met, net.embedding, np.float32("nan")), *net.filters, net.offset, net.weight, net.bias)])
+
+    size = FILTERS * len(WIDTHS)
+    shapes = [(TABLE + 1, DIMENSIONS), *((w, DIMENSIONS, FILTERS) for w in WIDTHS), (size,), (size,), (1,)]
+    ends = np.cumsum([np.prod(shape) for shape in shapes])
+    learned = mean_of_lessons(examples, teach, np.float32)
+    known = len(learned) > 0
+    parts = np.split(learned if known else np.zeros(ends[-1], np.float32), ends[:-1])
+    embedding, *filters, offset, weight, bias = (part.reshape(shape) for part, shape in zip(parts, shapes))
+    net = Network(embedding, filters, offset, weight, bias, np.full(len(FUNCTION_WORDS) + 1, 20.0))
+    if known:
+        _set_thresholds(net, examples)
+    return net
 
 
 def toxicity_score(docs: DataFrame, network: Network) -> Column:
@@ -204,9 +258,8 @@ def toxicity_score(docs: DataFrame, network: Network) -> Column:
         for texts in columns:
             scores = [np.zeros(0)]
             for piece in chunks([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
-                hashes, counts = _hashes(as_bytes(piece.column("text")))
-                above = _logits(net, *_places(hashes, counts)) - net.thresholds[languages(hashes, counts)]
-                scores.append(1 / (1 + np.exp(-np.clip(above, -50, 50))))
+                answers, spoken = _judge(net, as_bytes(piece.column("text")))
+                scores.append(1 / (1 + np.exp(net.thresholds[spoken] - answers)))
             yield pa.array(np.concatenate(scores))
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import chat_format, language_model, line_dedup, quality_ranking, queries
+from marquee.llm import chat_format, language_model, line_dedup, quality_ranking, queries, toxicity
 from tests.llm import brute
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -224,6 +224,16 @@ def test_as_many_texts_are_below_the_quality_bound_as_are_labelled_bad():
     assert below.mean() == pytest.approx(1 - good.mean(), abs=0.01)
 
 
+def test_classifiers_learn_from_every_labelled_text(spark):
+    """Made-up texts with a word of their own each, in lessons of about fifty."""
+    docs = spark.createDataFrame([(i, f"own{i}word some text", i % 2) for i in range(300)], "doc_id long, text string, label int")
+    own = [f"own{i}word".encode() for i in range(300)]
+    network = toxicity.fit_toxicity(docs, docs.select("doc_id", F.col("label").alias("toxic")), 50)
+    assert network.embedding[toxicity._rows(toxicity._hashes(own)[0][:, 0])].any(1).all()
+    ranking = quality_ranking.fit_quality(docs, docs.select("doc_id", F.col("label").alias("quality")), 50)
+    assert ranking.words[[quality_ranking.word_buckets([word])[0][0] for word in own]].all()
+
+
 @pytest.mark.parametrize(("query", "label", "least"), [(queries.score_toxicity, "toxic", 0.7), (queries.score_quality, "quality", 0.9)])
 def test_classifiers_on_documents_held_out(spark, data_root, query, label, least):
     labels = spark.read.parquet(folder(data_root, "sf0.1") + "/labels.parquet")
