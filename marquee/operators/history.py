@@ -12,6 +12,7 @@ from marquee.operators.cleaning import distinct_ratings, valid_rating
 from marquee.operators.tags import WHITE_SPACE
 
 GAP_SECONDS = 1800
+TASK_ROWS = 500_000  # ratings that one task puts in order of time, about; a user's stay together
 TIED = 1e-9  # shifts that differ by less are equal
 
 
@@ -41,9 +42,11 @@ def rating_history(raw: DataFrame) -> DataFrame:
 def rating_sessions(raw: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """Sittings of every user: ratings of which each comes less than ``gap`` seconds after the one before.
 
-    A session is named by its start, which each of its ratings finds by looking back.
+    A session is named by its start, which each of its ratings finds by looking back.  The users are
+    dealt to more tasks the more ratings there are, so that the memory of a task doesn't grow with them.
     """
-    timed = timed_ratings(raw).where(F.col("ts").isNotNull())
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // TASK_ROWS))
+    timed = timed_ratings(raw).where(F.col("ts").isNotNull()).repartition(tasks, "user_id")
     order = Window.partitionBy("user_id").orderBy("ts")
     before = F.lag("ts").over(order)
     started = timed.withColumn("start", F.when(before.isNull() | (F.col("ts") - before >= gap), F.col("ts")))

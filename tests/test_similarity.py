@@ -132,3 +132,12 @@ def test_titles_with_an_article_at_the_end(spark):
     titles = ["Harbor, The", " the  HARBOR", "Harbor , The", "A, B, An", ", the", "Café", "Café", " "]
     keys = [r[0] for r in spark.createDataFrame([(t,) for t in titles], "t string").select(similar.title_key("t")).collect()]
     assert keys == ["the harbor", "the harbor", "the harbor ", "an a, b", "the ", "café", "café", ""]
+
+
+def test_more_ratings_are_put_in_order_by_more_tasks(spark, monkeypatch):
+    raw = spark.createDataFrame([(i % 40, i, 3.0, i * 1000) for i in range(400)], RAW_RATINGS)
+    whole = sorted(history.rating_sessions(raw).collect())
+    monkeypatch.setattr(history, "TASK_ROWS", 10)
+    spread = history.rating_sessions(raw)
+    assert spread.rdd.getNumPartitions() == 40
+    assert sorted(spread.collect()) == whole
