@@ -14,6 +14,7 @@ from marquee.operators.tags import WHITE_SPACE
 GAP_SECONDS = 1800
 TASK_ROWS = 500_000  # ratings that one task puts in order of time, about; a user's stay together
 TIED = 1e-9  # shifts that differ by less are equal
+PAIR_GROUPS = 1_000_000  # groups over which pairs of user and movie are dealt
 
 
 def timed_ratings(raw: DataFrame) -> DataFrame:
@@ -96,12 +97,19 @@ def latest_tags(raw_ratings: DataFrame, raw_tags: DataFrame) -> DataFrame:
     joined with all tags of its movie.  A tag of the same second counts as earlier; of several at one
     time, the last in code point order is taken.  Ratings without a time get no tag, and blank tags
     or those without a time are ignored.
+
+    Most pairs of user and movie have a single rating, so many pairs share a group that is put in
+    order, pair after pair.  A rating that finds the tag of another pair has none.
     """
     seen = F.col("ts").isNotNull() & F.col("tag").rlike(f"[^{WHITE_SPACE}]")
     tags = raw_tags.where(seen).select(
         "user_id", "movie_id", "ts", F.lit(None).cast("float").alias("rating"), F.struct(F.col("ts").alias("tagged_at"), "tag").alias("given")
     )
     ratings = timed_ratings(raw_ratings).withColumn("given", F.lit(None).cast("struct<tagged_at: bigint, tag: string>"))
-    order = Window.partitionBy("user_id", "movie_id").orderBy("ts", F.col("rating").isNotNull(), "given")
-    events = ratings.unionByName(tags).withColumn("given", F.last("given", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return events.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating", "ts", "given.tag", "given.tagged_at")
+    group = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(PAIR_GROUPS))
+    order = Window.partitionBy(group).orderBy("user_id", "movie_id", "ts", F.col("rating").isNotNull(), "given")
+    tag = F.when(F.col("given").isNotNull(), F.struct("user_id", "movie_id", "given"))
+    events = ratings.unionByName(tags).withColumn("last", F.last(tag, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    own = (F.col("last.user_id") == F.col("user_id")) & (F.col("last.movie_id") == F.col("movie_id"))
+    found = events.where(F.col("rating").isNotNull()).withColumn("given", F.when(own, F.col("last.given")))
+    return found.select("user_id", "movie_id", "rating", "ts", "given.tag", "given.tagged_at")

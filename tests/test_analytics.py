@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from marquee.operators import cleaning, genres, movie_stats
-from marquee.sources.tables import RAW_MOVIES, RAW_RATINGS
+from marquee.operators import cleaning, genres, history, movie_stats
+from marquee.sources.tables import RAW_MOVIES, RAW_RATINGS, RAW_TAGS
 
 
 def _clean(spark, ratings, movies):
@@ -162,3 +162,12 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_pairs_put_in_order_together_keep_their_tags_apart(spark, monkeypatch):
+    monkeypatch.setattr(history, "PAIR_GROUPS", 1)
+    ratings = [(1, 1, 4.0, 4), (1, 1, 4.0, 10), (1, 1, 3.0, None), (1, 2, 4.0, 11), (2, 1, 4.0, 12), (2, 2, 1.0, 20)]
+    tags = [(1, 1, "a", 5), (1, 1, "b", 5), (2, 1, "late", 13), (2, 2, "c", 20), (None, 2, "nobody", 1), (1, None, "nothing", 1)]
+    found = history.latest_tags(spark.createDataFrame(ratings, RAW_RATINGS), spark.createDataFrame(tags, RAW_TAGS))
+    given = {(1, 1, 10): ("b", 5), (2, 2, 20): ("c", 20)}
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(repr((*r, *given.get((r[0], r[1], r[3]), (None, None)))) for r in ratings)
