@@ -102,3 +102,17 @@ def test_the_query_reports_every_table(spark, data_root):
     rows = queries.forget_users(spark, os.path.join(data_root, "sf0.001")).collect()
     counts = {r.table_name: r.n_before - r.n_after for r in rows}
     assert len(counts) == 6 and counts["silver_ratings"] > 0
+
+
+def test_years_that_keep_rows_are_replaced_together(spark, scratch, monkeypatch):
+    """The user has rated alone in the last year, and no time is known of two ratings."""
+    root, year = f"{scratch}/{uuid.uuid4().hex}", 366 * 86_400
+    raw = [(u, 1, 4.0, at) for u in (1, 2) for at in (5, year, 2 * year, None)] + [(1, 1, 4.0, 9 * year)]
+    write_partitioned(cleaning.clean_ratings(spark.createDataFrame(raw, RAW_RATINGS)), f"{root}/silver/ratings")
+    written = []
+    monkeypatch.setattr(erasure, "write_table", lambda df, path: written.append(path) or write_table(df, path))
+    erasure.erase_rows(spark, f"{root}/silver/ratings", [1], f"{root}/erasure/ratings", "rating_year")
+    assert [p for p in written if "/silver/" in p] == [f"{root}/silver/ratings/rating_year=1979"]
+    assert sorted(map(repr, spark.read.parquet(f"{root}/silver/ratings").select("user_id", "rating_year").toLocalIterator())) == sorted(
+        f"Row(user_id=2, rating_year={y})" for y in (1970, 1971, 1972, None)
+    )
