@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.operators.cleaning import clean_movies, distinct_ratings, valid_rating, with_rating_day
+from marquee.operators.joins import MAX_BROADCAST_ROWS
 from marquee.operators.movie_stats import rating_totals
 from marquee.plans.layered_job import LayeredPaths, store_gold
-from marquee.sources.storage import materialised, path_exists
+from marquee.sources.storage import path_exists, stored
 from marquee.sources.tables import (
     RAW_MOVIES,
     RAW_RATINGS,
@@ -38,9 +39,11 @@ STORED_RATINGS = StructType([*SILVER_RATINGS.fields, RAW_RATINGS["ts"]])
 def _add_ratings(spark: SparkSession, ratings: DataFrame, path: str) -> list[int | None]:
     """Append new clean ratings and return the years of the delivery; only they are read and get files."""
     spark.createDataFrame([], STORED_RATINGS).write.mode("ignore").partitionBy(YEAR_PARTITION).parquet(path)
-    rows = materialised(with_rating_day(distinct_ratings(ratings.where(valid_rating()))))
+    new = rows = stored(with_rating_day(distinct_ratings(ratings.where(valid_rating()))), "delivered")
     years = [r[0] for r in rows.select(YEAR_PARTITION).distinct().collect()]
-    new = without_stored(rows, of_years(spark, path, STORED_RATINGS, years), RAW_RATINGS.fieldNames())
+    known = of_years(spark, path, STORED_RATINGS, years)
+    if not known.isEmpty():
+        new = without_stored(rows, known, RAW_RATINGS.fieldNames(), few=rows.count() <= MAX_BROADCAST_ROWS)
     new.hint("rebalance", YEAR_PARTITION).write.mode("append").partitionBy(YEAR_PARTITION).parquet(path)
     return years
 
@@ -56,8 +59,8 @@ def sum_years(spark: SparkSession, paths: LayeredPaths, years: list[int | None]
     yearly = rating_totals(ratings, ["movie_id", YEAR_PARTITION]).hint("rebalance", YEAR_PARTITION)
     mode = "static" if every else "dynamic"
     yearly.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(YEAR_PARTITION).parquet(paths.rating_totals)
-    stored = spark.read.schema(YEARLY_TOTALS).parquet(paths.rating_totals)
-    return stored.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
+    summed = spark.read.schema(YEARLY_TOTALS).parquet(paths.rating_totals)
+    return summed.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
 
 
 def _add_movies(spark: SparkSession, movies: DataFrame, path: str) -> None:

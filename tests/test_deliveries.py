@@ -79,3 +79,14 @@ def _with_other_tables(spark, root):
     t.write_table(spark.createDataFrame([], t.SILVER_TAGS), LayeredPaths(root).silver_tags)
     t.write_table(spark.createDataFrame([], t.RAW_RATINGS), LayeredPaths(root).rejected_ratings)
     return root
+
+
+def test_a_small_delivery_is_compared_without_a_shuffle_of_the_stored_ratings(spark):
+    old, new = (spark.createDataFrame(r, t.RAW_RATINGS) for r in ([(1, 1, 4.0, 5), (1, 2, 4.0, None)], [(1, 1, 4.0, 5), (1, 2, 4.0, None), (1, 1, 4.0, None)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = t.without_stored(new, old, t.RAW_RATINGS.fieldNames(), few=True)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert "LeftSemi, BuildRight" in plan and [tuple(r) for r in left.collect()] == [(1, 1, 4.0, None)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
